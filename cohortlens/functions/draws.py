@@ -9,28 +9,27 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from numpy.typing import ArrayLike
 
+_WORD = 2**64 - 1
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(16)])
 
 
-def uniform(*keys: ArrayLike) -> np.ndarray:
+def uniform(*keys: np.ndarray | int) -> np.ndarray:
     """One number in [0, 1) per combination of the integer keys, which are broadcast together."""
-    state = np.zeros(1, np.uint64)
+    state = 0
     for key in keys:
-        state = _splitmix64(state + np.atleast_1d(key).astype(np.uint64))
-    return (state >> np.uint64(11)) * 2.0**-53
+        wrapped = key.astype(np.uint64) if isinstance(key, np.ndarray) else int(key) & _WORD
+        state = _splitmix64(state + wrapped)
+    return (state >> 11) * 2.0**-53
 
 
-def bootstrap_counts(*keys: ArrayLike) -> np.ndarray:
+def bootstrap_counts(*keys: np.ndarray | int) -> np.ndarray:
     """How often each row occurs in a resample: a Poisson count of mean 1."""
     return np.searchsorted(_POISSON_CDF, uniform(*keys), side="right")
 
 
-def _splitmix64(state: np.ndarray) -> np.ndarray:
-    state += np.uint64(0x9E3779B97F4A7C15)
-    state ^= state >> np.uint64(30)
-    state *= np.uint64(0xBF58476D1CE4E5B9)
-    state ^= state >> np.uint64(27)
-    state *= np.uint64(0x94D049BB133111EB)
-    return state ^ (state >> np.uint64(31))
+def _splitmix64(state: np.ndarray | int) -> np.ndarray | int:
+    state = (state + 0x9E3779B97F4A7C15) & _WORD
+    state = ((state ^ (state >> 30)) * 0xBF58476D1CE4E5B9) & _WORD
+    state = ((state ^ (state >> 27)) * 0x94D049BB133111EB) & _WORD
+    return state ^ (state >> 31)

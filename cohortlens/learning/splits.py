@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from cohortlens.models.trees import Trees
+from cohortlens.models.trees import Trees, gather
 
 BINS = 32
 # A tree splits at most this many nodes per level, its largest. That bounds both the histograms
@@ -72,89 +72,144 @@ class Level(NamedTuple):
     slots: np.ndarray
 
 
+class Histogram(NamedTuple):
+    """The non-empty cells of (open node, candidate input, bin), with the sums up to each bin."""
+
+    cells: np.ndarray
+    signal: np.ndarray
+    size: np.ndarray
+
+    @classmethod
+    def of_block(cls, packed: np.ndarray) -> Histogram:
+        """From one block's ``Sample.sums``."""
+        cells = np.flatnonzero(packed != 0)
+        return cls(cells, *unpack((packed.reshape(-1, BINS) @ _RUNNING_SUM).take(cells)))
+
+    @classmethod
+    def of_blocks(cls, sums: np.ndarray) -> Histogram:
+        """From the total of several blocks' unpacked ``Sample.sums``."""
+        cells = np.flatnonzero(sums.any(axis=0))
+        return cls(cells, *(part.cumsum(axis=-1).take(cells) for part in sums))
+
+
+def unpack(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Separate signal and size."""
+    signal = np.floor(packed / SUM_LIMIT)
+    return signal, packed - signal * SUM_LIMIT
+
+
 class Sample:
     """The rows of one block that some trees learn from, tracked down to their open nodes."""
 
-    def __init__(self, bins: np.ndarray, rows: np.ndarray, trees: np.ndarray, signal: np.ndarray, size: np.ndarray):
+    def __init__(
+        self,
+        bins: np.ndarray,
+        rows: np.ndarray,
+        trees: np.ndarray,
+        signal: np.ndarray,
+        size: np.ndarray,
+    ):
         self.bins, self.rows, self.nodes = bins, rows, trees
         self.amounts = signal * SUM_LIMIT + size
 
     def descend(self, level: Level) -> None:
-        values = self.bins.ravel().take(self.rows * self.bins.shape[1] + level.input_nos.take(self.nodes))
-        slots = level.slots.take(2 * self.nodes + (values > level.cuts.take(self.nodes)))
-        kept = np.flatnonzero(slots >= 0)
-        self.rows, self.nodes, self.amounts = self.rows.take(kept), slots.take(kept), self.amounts.take(kept)
-
-    def histogram(self, candidates: np.ndarray) -> np.ndarray:
-        """Signal and size up to each bin, per open node and each of its candidate inputs."""
-        packed = self._packed_sums(candidates).reshape(-1, BINS) @ _RUNNING_SUM
-        sums = np.empty((2, *packed.shape))
-        np.floor(packed / SUM_LIMIT, out=sums[0])
-        np.subtract(packed, sums[0] * SUM_LIMIT, out=sums[1])
-        return sums.reshape(2, *candidates.shape, BINS)
-
-    def _packed_sums(self, candidates: np.ndarray) -> np.ndarray:
+        self._keep(level.slots.take(self._children(level)))
+
+    def sums(self, candidates: np.ndarray) -> np.ndarray:
+        """Signal and size, packed together, per open node, candidate input and bin."""
         sums = np.empty((*candidates.shape, BINS))
         row_starts, node_starts = self.rows * self.bins.shape[1], self.nodes * BINS
         for position, input_nos in enumerate(candidates.T):
-            cells = node_starts + self.bins.ravel().take(row_starts + input_nos.take(self.nodes))
-            sums[:, position] = np.bincount(cells, self.amounts, len(candidates) * BINS).reshape(-1, BINS)
+            cells = node_starts + gather(self.bins, row_starts + gather(input_nos, self.nodes))
+            own = np.bincount(cells, self.amounts, len(candidates) * BINS)
+            sums[:, position] = own.reshape(-1, BINS)
         return sums
 
+    def _children(self, level: Level) -> np.ndarray:
+        cells = self.rows * self.bins.shape[1] + gather(level.input_nos, self.nodes)
+        return 2 * self.nodes + (gather(self.bins, cells) > gather(level.cuts, self.nodes))
+
+    def _keep(self, nodes: np.ndarray) -> None:
+        self.rows, self.nodes, self.amounts = self._placed(nodes)
+
+    def _placed(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        kept = np.flatnonzero(places >= 0)
+        return gather(self.rows, kept), gather(places, kept), gather(self.amounts, kept)
+
 
 class SharedInputsSample(Sample):
-    """A sample for one tree whose nodes all try the same inputs.
+    """A sample for trees whose nodes all try the same inputs.
 
-    Of two open siblings only the smaller is summed; the other is their parent's remainder.
+    Once a level's sums are known, only the smaller of two children is summed; the larger one has
+    what remains of their parent.
     """
 
-    _cells = _parent_sums = _twins = None
+    _cells = _sums = None
 
     def descend(self, level: Level) -> None:
-        super().descend(level)
-        self._twins = level.slots.reshape(-1, 2)
-
-    def _packed_sums(self, candidates: np.ndarray) -> np.ndarray:
-        count, tried = candidates.shape
-        rows, nodes, amounts = self.rows, self.nodes, self.amounts
-        if self._parent_sums is None:
-            self._cells = self.bins.take(candidates[0], axis=1) + np.arange(0, tried * BINS, BINS, np.int32)
-            parents = smaller = larger = nodes[:0]
-        else:
-            parents = np.flatnonzero(self._twins.min(axis=1) >= 0)
-            sizes, left = np.bincount(nodes, minlength=count), self._twins[parents, 0]
-            left_is_larger = sizes[left] > sizes[left + 1]
-            smaller, larger = left + left_is_larger, left + ~left_is_larger
-            sizes[larger] = 0
-            summed = np.flatnonzero(sizes.take(nodes))
-            rows, nodes, amounts = rows.take(summed), nodes.take(summed), amounts.take(summed)
+        children = self._children(level)
+        if self._sums is not None:
+            twins = level.slots.reshape(-1, 2)
+            parents = np.flatnonzero(twins.max(axis=1) >= 0)
+            sizes = np.bincount(children, minlength=twins.size).reshape(-1, 2)
+            smaller = 2 * parents + sizes[parents].argmin(axis=1)
+            places = np.full(twins.size, -1)
+            places[smaller] = np.arange(len(parents))
+            lesser = self._sum_rows(*self._placed(places.take(children)), len(parents))
+            # Closed children have slot -1 and land in a spare last row.
+            sums = np.empty((level.slots.max() + 2, lesser.shape[1]))
+            sums[level.slots[smaller]] = lesser
+            sums[level.slots[smaller ^ 1]] = self._sums[parents] - lesser
+            self._sums = sums[:-1]
+        self._keep(level.slots.take(children))
+
+    def sums(self, candidates: np.ndarray) -> np.ndarray:
+        if self._sums is None:
+            offsets = np.arange(0, candidates.shape[1] * BINS, BINS, np.int32)
+            self._cells = self.bins.take(candidates[0], axis=1) + offsets
+            self._sums = self._sum_rows(self.rows, self.nodes, self.amounts, len(candidates))
+        return self._sums.reshape(*candidates.shape, BINS)
+
+    def _sum_rows(
+        self, rows: np.ndarray, nodes: np.ndarray, amounts: np.ndarray, count: int
+    ) -> np.ndarray:
+        tried = self._cells.shape[1]
         sums = np.zeros((count, tried * BINS))
-        step = max(_CELLS_AT_ONCE, 2 * sums.size) // tried
+        step = max(_CELLS_AT_ONCE // tried, BINS)
+        order = np.argsort(nodes.astype(np.int16), kind="stable")
         for first in range(0, len(rows), step):
-            part = slice(first, first + step)
-            cells = self._cells.take(rows[part], axis=0) + nodes[part, None] * (tried * BINS)
-            sums += np.bincount(cells.ravel(), amounts[part].repeat(tried), sums.size).reshape(sums.shape)
-        if len(parents):
-            sums[larger] = self._parent_sums[parents] - sums[smaller]
-        self._parent_sums = sums
+            part = order[first : first + step]
+            low, high = nodes[part[0]], nodes[part[-1]]
+            cells = self._cells.take(rows.take(part), axis=0)
+            if high > low:
+                cells += ((nodes.take(part) - low) * sums.shape[1]).astype(np.int32)[:, None]
+            touched = sums[low : high + 1].ravel()
+            touched += np.bincount(cells.ravel(), amounts.take(part).repeat(tried), len(touched))
         return sums
 
 
-def best_splits(rule: SplitRule, candidates: np.ndarray, histogram: np.ndarray) -> Splits:
-    """Choose each node's split from a ``Sample.histogram``, or from the sum of several."""
-    left, total = histogram.reshape(2, len(candidates), -1), histogram[:, :, 0, -1]
-    best, merits = np.empty(len(candidates), np.intp), np.empty(len(candidates))
-    step = max(1, _CELLS_AT_ONCE // left.shape[2])
-    for first in range(0, len(candidates), step):
-        part = slice(first, first + step)
-        right = total[:, part, None] - left[:, part]
-        merit = rule.merit(*left[:, part]) + rule.merit(*right)
-        merit *= np.minimum(left[1, part], right[1]) >= rule.min_size
-        best[part], merits[part] = merit.argmax(axis=1), merit.max(axis=1)
-    nodes = np.arange(len(candidates))
-    chosen = left[:, nodes, best]
-    gains = (merits - rule.merit(*total)) * rule.gain_unit
-    return Splits(candidates[nodes, best // BINS], best % BINS, gains, np.stack([chosen, total - chosen], axis=2))
+def best_splits(rule: SplitRule, candidates: np.ndarray, histogram: Histogram) -> Splits:
+    """Choose each open node's split; the first of equally good ones."""
+    cells, signal, size = histogram
+    count, per_node = len(candidates), candidates.shape[1] * BINS
+    splits = Splits(*np.zeros((2, count), np.intp), np.zeros(count), np.zeros((2, count, 2)))
+    bounds = np.searchsorted(cells, np.arange(count + 1) * per_node)
+    nodes = np.flatnonzero(bounds[1:] > bounds[:-1])
+    if len(nodes):
+        starts, lasts = bounds[nodes], bounds[nodes + 1] - 1
+        lengths, totals = lasts - starts + 1, (signal[lasts], size[lasts])
+        right_signal, right_size = totals[0].repeat(lengths) - signal, totals[1].repeat(lengths) - size
+        merit = rule.merit(signal, size) + rule.merit(right_signal, right_size)
+        merit *= np.minimum(size, right_size) >= rule.min_size
+        highest = np.maximum.reduceat(merit, starts)
+        winners = np.flatnonzero(merit == highest.repeat(lengths))
+        best = winners[np.searchsorted(winners, starts)]
+        splits.input_nos[nodes] = candidates.take(cells[best] // BINS)
+        splits.cuts[nodes] = cells[best] % BINS
+        splits.gains[nodes] = (highest - rule.merit(*totals)) * rule.gain_unit
+        splits.sums[:, nodes, 0] = signal[best], size[best]
+        splits.sums[:, nodes, 1] = right_signal[best], right_size[best]
+    return splits
 
 
 class Growth:

@@ -53,6 +53,7 @@ class TrainingSet:
         )
         self._summary = collect_summary(summary, "folds")
         self.size = sum(row.n for row in self._summary)
+        self.folds = sorted({row.fold_no for row in self._summary})
         self.has_both_labels = len({row.label for row in self._summary}) == 2
         self.partitions = 1 + max((row.last_part for row in self._summary), default=0)
 

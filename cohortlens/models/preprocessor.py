@@ -59,7 +59,7 @@ class Preprocessor:
 
     def name_at(self, input_no: str) -> str:
         """SQL for the name of the input with this number."""
-        return f"{array(map(text, self.names))}[{input_no}]"
+        return f"get({array(map(text, self.names))}, {input_no})"
 
     def raw_values(self, fill: Fill) -> list[str]:
         """SQL for each input's value after filling and before scaling."""

@@ -63,6 +63,32 @@ def score_chosen(profiles: DataFrame, bundles: Sequence[Bundle], choice: str) ->
     return scored.selectExpr("*", "_scores[0] AS probability").drop("_scores")
 
 
+def probe_scores(
+    rows: DataFrame, bundles: Sequence[Bundle], probes: Mapping[str, Mapping[int, float]]
+) -> DataFrame:
+    """Score ``inputs`` under named probes, each of which sets some input numbers to fixed values.
+
+    Gives one row per row, model_name and probe; ``original`` is its probability in the first probe.
+    """
+    models = [bundle.model for bundle in bundles]
+
+    def probabilities(inputs: np.ndarray) -> np.ndarray:
+        columns = []
+        for changes in probes.values():
+            probed = inputs.copy()
+            probed[:, list(changes)] = list(changes.values())
+            columns += [model.probability(probed) for model in models]
+        return np.column_stack(columns)
+
+    scored = with_computed_vector(rows, "scores", probabilities, "inputs")
+    return scored.selectExpr("scores", "posexplode(scores) AS (number, probability)").selectExpr(
+        f"{array(text(bundle.name) for bundle in bundles)}[number % {len(models)}] AS model_name",
+        f"{array(map(text, probes))}[int(number div {len(models)})] AS probe",
+        "probability",
+        f"scores[number % {len(models)}] AS original",
+    )
+
+
 def with_probabilities(
     rows: DataFrame, models: Sequence[Classifier], inputs: str, name: str
 ) -> DataFrame:

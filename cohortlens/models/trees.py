@@ -12,6 +12,11 @@ import numpy as np
 _WALK_CELLS = 15_000
 
 
+def gather(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The entries at flat positions that are known to be valid, without the costly range check."""
+    return values.take(positions, mode="wrap")
+
+
 @dataclass(frozen=True, eq=False)
 class Trees:
     """The nodes of several trees.
@@ -77,10 +82,11 @@ class Trees:
 
     def descend(self, inputs: np.ndarray, rows: np.ndarray, nodes: np.ndarray, steps: int) -> np.ndarray:
         """Move each pair of a row of ``inputs`` and a node down by ``steps`` levels."""
-        cells, row_starts = inputs.ravel(), rows * inputs.shape[1]
+        row_starts = rows * inputs.shape[1]
         for _ in range(steps):
-            goes_right = cells.take(row_starts + self.input_no.take(nodes)) > self.threshold.take(nodes)
-            nodes = np.add(self.left.take(nodes), goes_right, dtype=np.intp)
+            values = gather(inputs, row_starts + gather(self.input_no, nodes))
+            goes_right = values > gather(self.threshold, nodes)
+            nodes = np.add(gather(self.left, nodes), goes_right, dtype=np.intp)
         return nodes
 
     def total(self, inputs: np.ndarray, trees: int | None = None, depth: int | None = None) -> np.ndarray:
@@ -94,5 +100,5 @@ class Trees:
             part = inputs[first : first + chunk]
             pairs = len(part) * len(roots)
             reached = self.descend(part, rows[:pairs], starts[:pairs], steps)
-            totals[first : first + chunk] = self.value.take(reached).reshape(len(part), -1).sum(axis=1)
+            totals[first : first + chunk] = gather(self.value, reached).reshape(len(part), -1).sum(axis=1)
         return totals

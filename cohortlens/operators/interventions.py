@@ -77,8 +77,8 @@ def recommend_remedies(students: DataFrame, bundle: Bundle) -> DataFrame:
     return score(trials.withColumns(changed), bundle, Fill.ZERO, "after").selectExpr(
         "student_id",
         "coalesce(rule_no, 0) AS rule_no",
-        f"{fields}[rule_no - 1] AS field_name",
-        f"coalesce({priorities}[rule_no - 1], 'OPTIMAL') AS priority",
+        f"get({fields}, rule_no - 1) AS field_name",
+        f"coalesce(get({priorities}, rule_no - 1), 'OPTIMAL') AS priority",
         f"CASE WHEN rule_no IS NOT NULL THEN {likelihood('after - before')} END AS uplift",
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from cohortlens.functions.sql import array, double, text
 from cohortlens.operators.frames import aggregate, collect_summary, cut_lineage
@@ -75,6 +75,12 @@ def describe(counts: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
     )
 
 
+def position_statistics(rows: DataFrame, vector: str, **measures: str) -> list[Row]:
+    """Aggregate each position of an array column, whose entries ``measures`` see as ``value``."""
+    cells = rows.selectExpr(f"posexplode_outer({vector}) AS (input_no, value)")
+    return sorted(collect_summary(aggregate(cells, ["input_no"], **measures), "inputs"))
+
+
 def sketch_quartiles(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Exact count, mean and range with approximate quartiles, shuffling only the sketches."""
     summaries = array(

@@ -32,6 +32,10 @@ COLLECT_BYTES = 64 << 20
 _shipped: weakref.WeakSet = weakref.WeakSet()
 _shipping = threading.Lock()
 
+# After freeing one large block, the C allocator keeps freed memory of up to that size for reuse.
+# Without this, every NumPy temporary in a task pays for fresh pages from the kernel.
+np.empty(30 << 20, np.uint8)
+
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, once per application."""
@@ -80,7 +84,8 @@ def with_computed_vector(
         return from_matrix(compute(*values))
 
     ship_package(rows.sparkSession)
-    vectorised = F.arrow_udf(apply, ArrayType(DoubleType()), F.ArrowUDFType.SCALAR)
+    # Catalyst would copy a deterministic function into later filters, and so compute it twice.
+    vectorised = F.arrow_udf(apply, ArrayType(DoubleType())).asNondeterministic()
     return rows.withColumn(name, vectorised(*map(F.expr, arguments)))
 
 

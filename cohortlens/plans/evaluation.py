@@ -9,16 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.fields import CATEGORIES, CATEGORY_FIELDS
 from cohortlens.functions.labels import IS_PLACED
 from cohortlens.functions.sql import double, one_of, text
-from cohortlens.models.bundles import Bundle, stored_bundles
+from cohortlens.models.bundles import Bundle, BundleError, stored_bundles
 from cohortlens.models.preprocessor import Fill
-from cohortlens.models.scoring import score_each
+from cohortlens.models.scoring import (
+    probe_scores,
+    score_each,
+    shared_preprocessor,
+    with_probabilities,
+)
 from cohortlens.operators import fairness, metrics
+from cohortlens.operators.frames import aggregate, cut_lineage, small_table
+from cohortlens.operators.profiling import position_statistics
+from cohortlens.session import concurrently
 from cohortlens.sources.storage import Workspace
 from cohortlens.sources.tables import distinct_students, labelled_students
 
 COMPARED_METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc", "average_precision", "brier")
 
 _MODEL = ["model_name"]
+_PROBE_RESULTS = (
+    "model_name string, probe string, first_input string, second_input string, n bigint, "
+    "valid_count bigint, mean_probability double, flipped bigint"
+)
 
 
 def compare_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -96,6 +108,45 @@ def fairness_disparity(spark: SparkSession, data_dir: str) -> DataFrame:
     return fairness.disparity(fairness.group_errors(in_groups, keys, CATEGORIES), keys)
 
 
+def robustness_probes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stress each served model with blanked and extreme inputs, and check that scores stay valid.
+
+    The two inputs that vary most are zeroed, and the first is set to three times its largest value.
+    """
+    bundles = stored_bundles(spark, data_dir)
+    preprocessor, models = shared_preprocessor(bundles), [bundle.model for bundle in bundles]
+    rows = preprocessor.transform(cut_lineage(labelled_students(spark, data_dir)))
+    alone = with_probabilities(rows.limit(1), models, "inputs", "scores").selectExpr(
+        "forall(scores, each -> each BETWEEN 0 AND 1) AS is_valid"
+    )
+    statistics, single = concurrently(
+        spark,
+        lambda: position_statistics(rows, "inputs", variance="var_samp(value)", top="max(value)"),
+        alone.first,
+    )
+    if single and not single.is_valid:
+        raise BundleError("A student who is scored alone gets no valid probability.")
+    if not statistics or statistics[0].variance is None:
+        return small_table(spark, [], _PROBE_RESULTS)
+    first, second = sorted(statistics, key=lambda row: -round(row.variance, 4))[:2]
+    probes = {
+        "unchanged": {},
+        "zeroed": {first.input_no: 0.0, second.input_no: 0.0},
+        "outlier": {first.input_no: 3 * first.top},
+    }
+    names = (preprocessor.names[row.input_no] for row in (first, second))
+    return aggregate(
+        probe_scores(rows, bundles, probes),
+        ["model_name", "probe"],
+        first_input=text(next(names)),
+        second_input=text(next(names)),
+        n="count(*)",
+        valid_count="count_if(probability >= 0 AND probability <= 1)",
+        mean_probability="avg(probability)",
+        flipped="count_if((probability >= 0.5D) != (original >= 0.5D))",
+    )
+
+
 def _scored(spark: SparkSession, data_dir: str, bundles: Sequence[Bundle]) -> DataFrame:
     return score_each(labelled_students(spark, data_dir), bundles, Fill.STORED)
 

@@ -60,6 +60,13 @@ class PreparedData:
         preprocessor = Preprocessor.from_json(workspace.load_json("preprocessor"))
         return cls(*map(workspace.load, ("train", "test", "class_weights")), preprocessor)
 
+    @classmethod
+    def obtain(cls, data_dir: str, workspace: Workspace, prepared_dir: str | None) -> PreparedData:
+        """Load from ``prepared_dir`` if one is given, else build in the subfolder ``prepared``."""
+        if prepared_dir:
+            return cls.load(Workspace(workspace.spark, prepared_dir))
+        return cls.build(labelled_students(workspace.spark, data_dir), workspace.within("prepared"))
+
     def rows(self, split_name: str) -> DataFrame:
         """One split with its ``inputs`` as an array, after checking them against the preprocessor."""
         table = {"train": self.train, "test": self.test}[split_name]

@@ -36,10 +36,15 @@ def write_batch(sinks: Sinks, batch: DataFrame, batch_id: int) -> None:
         store = table.upsert if isinstance(table, KeyedTable) else table.append
         store(sinks[table](batch), tag)
 
-    # Computing the whole batch once also commits its state, even if every table is skipped.
-    batch.persist().count()
-    try:
-        pending = [table for table in sinks if not table.has_commit(tag)]
-        concurrently(batch.sparkSession, *(partial(write, table) for table in pending))
-    finally:
-        batch.unpersist()
+    pending = [table for table in sinks if not table.has_commit(tag)]
+    if not pending:
+        # The batch must still be computed, so that the stream's state takes it in.
+        batch.write.format("noop").mode("append").save()
+    elif len(pending) == 1:
+        write(pending[0])
+    else:
+        batch.persist().count()
+        try:
+            concurrently(batch.sparkSession, *(partial(write, table) for table in pending))
+        finally:
+            batch.unpersist()
