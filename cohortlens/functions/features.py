@@ -55,7 +55,9 @@ def derived_features(maxima: Maxima) -> dict[str, str]:
         "academic_risk_adjusted": risk_adjusted,
         "soft_skills_scaled": soft,
         "total_skill_composite": f"(aptitude_test_score + technical_skill_score + {soft}) / 3D",
-        "technical_aptitude_ratio": "try_divide(technical_skill_score, aptitude_test_score + 1e-5D)",
+        "technical_aptitude_ratio": (
+            "try_divide(technical_skill_score, aptitude_test_score + 1e-5D)"
+        ),
         "skill_gap_tech_soft": f"technical_skill_score - {soft}",
         "skill_gap_apt_soft": f"aptitude_test_score - {soft}",
         "work_experience_years": "work_experience_months / 12D",

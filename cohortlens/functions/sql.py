@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 
-_PLAIN_DECIMAL = r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
+PLAIN_DECIMAL = r" *[+-]?[0-9]+(?:\.[0-9]+)? *"
 
 
 def double(value: float) -> str:
@@ -42,7 +42,7 @@ def ratio(numerator: str, divisor: str) -> str:
 def clamp(value: str, low: float, high: float) -> str:
     """``value`` held within its bounds. Unlike ``least`` and ``greatest``, this keeps nulls."""
     low, high = double(low), double(high)
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+    return f"if({value} < {low}, {low}, if({value} > {high}, {high}, {value}))"
 
 
 def sigmoid(log_odds: str) -> str:
@@ -59,7 +59,8 @@ def normal_cdf(z: str) -> str:
 
 def plain_decimal(cell: str) -> str:
     """The number in text such as `` -7.5``; null for anything else, exponents included."""
-    return f"CASE WHEN {cell} RLIKE {text(_PLAIN_DECIMAL)} THEN try_cast({cell} AS double) END"
+    whole_cell = text(rf"\A{PLAIN_DECIMAL}\z")
+    return f"CASE WHEN {cell} RLIKE {whole_cell} THEN try_cast({cell} AS double) END"
 
 
 def utc_date(timestamp: str) -> str:
@@ -69,5 +70,5 @@ def utc_date(timestamp: str) -> str:
 
 
 def computed_once(expression: str) -> str:
-    """Select a costly expression so that later filters use its result instead of repeating it."""
+    """Select a costly expression so that Catalyst cannot repeat it in later filters or lambdas."""
     return f"explode(array({expression}))"

@@ -198,7 +198,8 @@ def best_splits(rule: SplitRule, candidates: np.ndarray, histogram: Histogram) -
     if len(nodes):
         starts, lasts = bounds[nodes], bounds[nodes + 1] - 1
         lengths, totals = lasts - starts + 1, (signal[lasts], size[lasts])
-        right_signal, right_size = totals[0].repeat(lengths) - signal, totals[1].repeat(lengths) - size
+        right_signal = totals[0].repeat(lengths) - signal
+        right_size = totals[1].repeat(lengths) - size
         merit = rule.merit(signal, size) + rule.merit(right_signal, right_size)
         merit *= np.minimum(size, right_size) >= rule.min_size
         highest = np.maximum.reduceat(merit, starts)
@@ -242,18 +243,24 @@ class Growth:
             self._sums.append(splits.sums.sum(axis=2))
         sums = splits.sums[:, made].reshape(2, -1)
         self._sums.append(sums)
-        self._splits.append((self._nodes[made], splits.input_nos[made], splits.cuts[made], splits.gains[made]))
+        self._splits.append(
+            (self._nodes[made], splits.input_nos[made], splits.cuts[made], splits.gains[made])
+        )
         deeper = len(self.levels) + 1 < self.rule.max_depth
         children = np.flatnonzero(deeper & self.rule.can_split(*sums))
         if len(children) > WIDEST_LEVEL:
             trees = self._trees[made[children // 2]]
             by_size = children[np.lexsort((-sums[1, children], trees))]
-            children = np.sort(by_size[np.arange(len(trees)) - np.searchsorted(trees, trees) < WIDEST_LEVEL])
+            children = np.sort(
+                by_size[np.arange(len(trees)) - np.searchsorted(trees, trees) < WIDEST_LEVEL]
+            )
         parents, sides = made[children // 2], children % 2
         slots = np.full(2 * len(self._nodes), -1)
         slots[2 * parents + sides] = np.arange(len(children))
         self.levels.append(Level(splits.input_nos, splits.cuts.astype(np.uint8), slots))
-        self._open(self._node_count + children, self._trees[parents], 2 * self._positions[parents] + sides)
+        self._open(
+            self._node_count + children, self._trees[parents], 2 * self._positions[parents] + sides
+        )
         self._node_count += 2 * len(made)
 
     def trees(self) -> Trees:

@@ -91,7 +91,9 @@ def save_bundle(bundle: Bundle, root: Location, overwrite: bool = False) -> None
     """
     history = History(root / bundle.name)
     if history.commits and not overwrite:
-        raise FileExistsError(f"{history.location.path} holds a bundle; overwrite was not asked for.")
+        raise FileExistsError(
+            f"{history.location.path} holds a bundle; overwrite was not asked for."
+        )
     preprocessor = bundle.preprocessor.to_json()
     Maxima.from_mapping(preprocessor["maxima"])
     contents = (

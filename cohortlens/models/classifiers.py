@@ -84,7 +84,9 @@ class CalibratedModel:
 
     def probability(self, inputs: np.ndarray) -> np.ndarray:
         pairs = zip(self.members, self.sigmoids)
-        total = sum(sigmoid(slope * each.output(inputs) + offset) for each, (slope, offset) in pairs)
+        total = sum(
+            sigmoid(slope * each.output(inputs) + offset) for each, (slope, offset) in pairs
+        )
         return total / len(self.members)
 
 

@@ -66,8 +66,10 @@ class Preprocessor:
         numeric = _numeric_sources(self.maxima)
         values = []
         for each in self.inputs:
-            is_flag = each.category is not None
-            source = f"{each.source_field} = {text(each.category)}" if is_flag else numeric[each.source_field]
+            if each.category is None:
+                source = numeric[each.source_field]
+            else:
+                source = f"{each.source_field} = {text(each.category)}"
             filler = each.fill_value if fill is Fill.STORED else 0
             values.append(f"coalesce(double({source}), {double(filler)})")
         return values
@@ -141,7 +143,9 @@ def fit_preprocessors(
     for set_no in range(len(training_sets)):
         inputs = [_numeric_input(name, summary_of.get((set_no, name))) for name in numeric]
         for name in CATEGORIES:
-            seen = {row.value: row.n for row in levels if (row.set_no, row.field_name) == (set_no, name)}
+            seen = {
+                row.value: row.n for row in levels if (row.set_no, row.field_name) == (set_no, name)
+            }
             inputs += _category_inputs(name, seen)
         preprocessors.append(Preprocessor(maxima, tuple(inputs)))
     return preprocessors

@@ -22,8 +22,9 @@ def score(profiles: DataFrame, bundle: Bundle, fill: Fill, name: str = "probabil
     """Add one model's probability of placement as ``name``."""
     model, inputs = bundle.model, bundle.preprocessor.scaled_values(fill)
     if isinstance(model, LogisticModel):
-        terms = (f"{double(weight)} * {value}" for weight, value in zip(model.coefficients, inputs))
-        log_odds = " + ".join([double(model.intercept), *terms])
+        weights = array(map(double, model.coefficients))
+        terms = f"zip_with({array(inputs)}, {weights}, (value, weight) -> value * weight)"
+        log_odds = f"aggregate({terms}, {double(model.intercept)}, (total, term) -> total + term)"
         return profiles.selectExpr("*", f"{sigmoid(log_odds)} AS {name}")
     scored = with_probabilities(profiles, [model], array(inputs), "_scores")
     return scored.selectExpr("*", f"_scores[0] AS {name}").drop("_scores")
@@ -36,7 +37,7 @@ def score_each(profiles: DataFrame, bundles: Sequence[Bundle], fill: Fill) -> Da
 
 
 def score_inputs(rows: DataFrame, models: Mapping[str, Classifier], key: str) -> DataFrame:
-    """Turn each row's ``inputs`` into one row per model: its name as ``key``, and ``probability``."""
+    """Turn each row's ``inputs`` into a row per model, named in ``key``, with ``probability``."""
     scored = with_probabilities(rows, list(models.values()), "inputs", "_scores")
     per_model = array(
         f"named_struct('{key}', {text(name)}, 'probability', _scores[{number}])"
@@ -101,7 +102,7 @@ def with_probabilities(
 
 
 def shared_preprocessor(bundles: Sequence[Bundle]) -> Preprocessor:
-    """The preprocessor of bundles that are scored together, which must all expect the same inputs."""
+    """The preprocessor of bundles that are scored together and so must expect the same inputs."""
     if len({bundle.preprocessor for bundle in bundles}) != 1:
         names = [bundle.name for bundle in bundles]
         raise BundleError(f"The bundles {names} do not share one list of inputs.")

@@ -57,7 +57,9 @@ class Trees:
 
         def joined(name: str) -> np.ndarray:
             shift = name in ("roots", "left")
-            return np.concatenate([getattr(part, name) + shift * at for part, at in zip(parts, starts)])
+            return np.concatenate(
+                [getattr(part, name) + shift * at for part, at in zip(parts, starts)]
+            )
 
         return cls(*(joined(field.name) for field in fields(cls)))
 
@@ -78,9 +80,12 @@ class Trees:
         while (splits := self.is_split[nodes]).any():
             nodes, tree_nos = nodes[splits], tree_nos[splits]
             yield nodes, tree_nos
-            nodes, tree_nos = np.append(self.left[nodes], self.left[nodes] + 1), np.tile(tree_nos, 2)
+            left = self.left[nodes]
+            nodes, tree_nos = np.append(left, left + 1), np.tile(tree_nos, 2)
 
-    def descend(self, inputs: np.ndarray, rows: np.ndarray, nodes: np.ndarray, steps: int) -> np.ndarray:
+    def descend(
+        self, inputs: np.ndarray, rows: np.ndarray, nodes: np.ndarray, steps: int
+    ) -> np.ndarray:
         """Move each pair of a row of ``inputs`` and a node down by ``steps`` levels."""
         row_starts = rows * inputs.shape[1]
         for _ in range(steps):
@@ -89,7 +94,9 @@ class Trees:
             nodes = np.add(gather(self.left, nodes), goes_right, dtype=np.intp)
         return nodes
 
-    def total(self, inputs: np.ndarray, trees: int | None = None, depth: int | None = None) -> np.ndarray:
+    def total(
+        self, inputs: np.ndarray, trees: int | None = None, depth: int | None = None
+    ) -> np.ndarray:
         """Per row, the sum of the values reached, optionally in the first trees cut at a depth."""
         inputs, roots = np.ascontiguousarray(inputs), self.roots[:trees]
         steps = self.depth if depth is None else min(depth, self.depth)
@@ -100,5 +107,6 @@ class Trees:
             part = inputs[first : first + chunk]
             pairs = len(part) * len(roots)
             reached = self.descend(part, rows[:pairs], starts[:pairs], steps)
-            totals[first : first + chunk] = gather(self.value, reached).reshape(len(part), -1).sum(axis=1)
+            values = gather(self.value, reached).reshape(len(part), -1)
+            totals[first : first + chunk] = values.sum(axis=1)
         return totals

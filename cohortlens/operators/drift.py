@@ -38,7 +38,9 @@ def logged_scores(log: DataFrame) -> DataFrame:
 def check_window(window: int) -> None:
     """Refuse a window that is too short to judge or too long to count as recent."""
     if not FEWEST_PREDICTIONS <= window <= LARGEST_WINDOW:
-        raise ValueError(f"The window must be {FEWEST_PREDICTIONS} to {LARGEST_WINDOW}, not {window}.")
+        raise ValueError(
+            f"The window must be {FEWEST_PREDICTIONS} to {LARGEST_WINDOW}, not {window}."
+        )
 
 
 def most_recent(scores: DataFrame, keys: Sequence[str], window: int) -> DataFrame:
@@ -66,8 +68,9 @@ def assess(current: DataFrame, baselines: DataFrame, how: str = "inner") -> Data
     baseline is an ``error``; neither gets any measurement.
     """
     baselines = baselines.select("model_name", "baseline_mean", "baseline_histogram")
-    terms = f"zip_with({_shares('histogram')}, {_shares('baseline_histogram')}, (a, e) -> (a - e) * ln(a / e))"
-    measured = f"coalesce(n_predictions >= {FEWEST_PREDICTIONS} AND baseline_mean IS NOT NULL, false)"
+    actual, expected = _shares("histogram"), _shares("baseline_histogram")
+    terms = f"zip_with({actual}, {expected}, (a, e) -> (a - e) * ln(a / e))"
+    measured = f"n_predictions >= {FEWEST_PREDICTIONS} AND baseline_mean IS NOT NULL"
     numbers = {
         "n_predictions": "if(baseline_mean IS NULL, 0, coalesce(n_predictions, 0))",
         "current_mean": f"if({measured}, current_mean, 0D)",
@@ -88,7 +91,8 @@ def assess(current: DataFrame, baselines: DataFrame, how: str = "inner") -> Data
 
 def normal_baselines(baselines: DataFrame) -> DataFrame:
     """Rebuild ``baseline_histogram`` from mean and deviation, as a normal clipped to 0 and 1."""
-    inner = f"transform({array(map(double, TENTHS))}, edge -> {normal_cdf('(edge - baseline_mean) / baseline_std')})"
+    chance_below = normal_cdf("(edge - baseline_mean) / baseline_std")
+    inner = f"transform({array(map(double, TENTHS))}, edge -> {chance_below})"
     return baselines.selectExpr("model_name", "baseline_mean", f"{inner} AS below").selectExpr(
         "model_name",
         "baseline_mean",
@@ -100,8 +104,9 @@ def normal_baselines(baselines: DataFrame) -> DataFrame:
 def alert_spells(days: DataFrame) -> DataFrame:
     """Each model's maximal runs of consecutive alert days, from one assessed row per day."""
     with_latest = days.selectExpr("*", "max(log_date) OVER (PARTITION BY model_name) AS latest")
+    alerts_so_far = "row_number() OVER (PARTITION BY model_name ORDER BY log_date)"
     alerts = with_latest.where("drift_status = 'alert'").selectExpr(
-        "*", "date_sub(log_date, row_number() OVER (PARTITION BY model_name ORDER BY log_date)) AS spell"
+        "*", f"date_sub(log_date, {alerts_so_far}) AS spell"
     )
     spells = aggregate(
         alerts,
@@ -120,4 +125,5 @@ def _sum(values: str) -> str:
 
 
 def _shares(histogram: str) -> str:
-    return f"transform({histogram}, n -> greatest({ratio('n', _sum(histogram))}, {double(LEAST_SHARE)}))"
+    share = ratio("n", _sum(histogram))
+    return f"transform({histogram}, n -> greatest({share}, {double(LEAST_SHARE)}))"

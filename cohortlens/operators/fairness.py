@@ -36,7 +36,7 @@ def group_errors(scored: DataFrame, keys: Sequence[str], attributes: Sequence[st
 
 
 def disparity(errors: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The worst and best served group of each attribute in ``group_errors`` that has two or more."""
+    """From ``group_errors``, the worst and best served group of each attribute with two or more."""
     extremes = aggregate(
         errors.where("positives > 0"),
         [*keys, "attribute"],

@@ -34,6 +34,9 @@ SIGNIFICANCE = 0.05
 AUC_BUCKETS = 4096
 
 _LABEL_COUNTS = {"positives": "count_if(label = 1)", "negatives": "count_if(label = 0)"}
+# Aggregates over scores in descending order, where tp and fp are running totals.
+_PAIRS_IN_ORDER = "sum(negatives * (tp - positives / 2))"
+_AVERAGE_PRECISION = "try_divide(sum(positives * (tp / (tp + fp))), max(tp_total))"
 
 
 def confusion(scored: DataFrame, keys: Sequence[str], threshold: str = "0.5D") -> DataFrame:
@@ -66,23 +69,24 @@ def score_curve(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def summarise_curve(curve: DataFrame, keys: Sequence[str], threshold: str = "0.5D") -> DataFrame:
     """One row per group of a ``score_curve`` with every metric and the score distribution."""
-    rows, all_rows = "(positives + negatives)", "(tp_total + fp_total)"
+    rows, mean = "(positives + negatives)", "mass_total / (tp_total + fp_total)"
+    squared_errors = "positives * pow(1 - probability, 2) + negatives * pow(probability, 2)"
     both_labels = "max(tp_total) > 0 AND max(fp_total) > 0"
     summary = aggregate(
-        curve.selectExpr("*", f"{drift_bin('probability')} AS bin_no", f"probability >= {threshold} AS hit"),
+        curve.selectExpr(
+            "*", f"{drift_bin('probability')} AS bin_no", f"probability >= {threshold} AS hit"
+        ),
         keys,
         n=f"sum({rows})",
         tp="sum(if(hit, positives, 0))",
         fp="sum(if(hit, negatives, 0))",
         fn="sum(if(hit, 0, positives))",
         tn="sum(if(hit, 0, negatives))",
-        roc_auc="try_divide(sum(negatives * (tp - positives / 2)), max(double(tp_total) * fp_total))",
-        average_precision=(
-            f"CASE WHEN {both_labels} THEN sum(positives * (tp / (tp + fp))) / max(tp_total) END"
-        ),
-        brier=f"sum(positives * pow(1 - probability, 2) + negatives * pow(probability, 2)) / sum({rows})",
-        mean_probability=f"max(mass_total / {all_rows})",
-        std_probability=f"sqrt(sum({rows} * pow(probability - mass_total / {all_rows}, 2)) / sum({rows}))",
+        roc_auc=f"try_divide({_PAIRS_IN_ORDER}, max(double(tp_total) * fp_total))",
+        average_precision=f"CASE WHEN {both_labels} THEN {_AVERAGE_PRECISION} END",
+        brier=f"sum({squared_errors}) / sum({rows})",
+        mean_probability=f"max({mean})",
+        std_probability=f"sqrt(sum({rows} * pow(probability - {mean}, 2)) / sum({rows}))",
         histogram=drift_histogram("bin_no", rows),
     )
     return summary.selectExpr("*", *named(RATES))
@@ -110,9 +114,7 @@ def roc_curve(curve: DataFrame, keys: Sequence[str], chart_points: int = 30) ->
 
 def precision_recall_curve(curve: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The precision-recall points of a ``score_curve``, with prevalence and average precision."""
-    averages = aggregate(
-        curve, keys, average_precision="try_divide(sum(positives * (tp / (tp + fp))), max(tp_total))"
-    )
+    averages = aggregate(curve, keys, average_precision=_AVERAGE_PRECISION)
     points = curve.selectExpr(
         *keys,
         "point_no",
@@ -142,7 +144,7 @@ def bounded_roc_auc(scored: DataFrame, keys: Sequence[str], tolerance: float) ->
             keys,
             positives="sum(positives)",
             negatives="sum(negatives)",
-            roc_auc=f"try_divide(sum(negatives * (tp - positives / 2)), {pairs})",
+            roc_auc=f"try_divide({_PAIRS_IN_ORDER}, {pairs})",
             margin=f"try_divide(sum(if(tied, 0D, positives / 2 * negatives)), {pairs})",
         )
     )
@@ -231,6 +233,8 @@ def mcnemar(predictions: DataFrame, example: str, model: str) -> DataFrame:
     return (
         cells.selectExpr("*", f"{statistic} AS chi_square")
         .selectExpr("*", f"2 * {normal_cdf('-sqrt(chi_square)')} AS upper_tail")
-        .selectExpr("*", "round(upper_tail, 4) AS p_value", f"upper_tail < {SIGNIFICANCE} AS significant")
+        .selectExpr(
+            "*", "round(upper_tail, 4) AS p_value", f"upper_tail < {SIGNIFICANCE} AS significant"
+        )
         .drop("upper_tail")
     )

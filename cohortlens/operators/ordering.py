@@ -27,7 +27,7 @@ def running_totals(
     """Add, for each named amount, its sum up to each row and, as ``<name>_total``, over the group.
 
     ``keys`` must not be null and ``order`` must be unique within a group. Slices are balanced by
-    range partitioning, unless ``slice_no`` gives a well-spread expression that rises with the order.
+    range partitioning, unless ``slice_no`` is a well-spread expression that rises with the order.
     """
     if slice_no is None:
         ranged = rows.repartitionByRange(*keys, *order)
@@ -71,7 +71,9 @@ def rank_within(
 def number_in_given_order(rows: DataFrame, name: str) -> DataFrame:
     """Put a first column in front that numbers the rows from 1, without gaps, as they come."""
     marked = cut_lineage(
-        rows.selectExpr("*", "monotonically_increasing_id() AS _at", "spark_partition_id() AS _part")
+        rows.selectExpr(
+            "*", "monotonically_increasing_id() AS _at", "spark_partition_id() AS _part"
+        )
     )
     numbered = rank_within(marked, [], ["_at"], name, slice_no="_part")
     return numbered.select(name, *(f"`{column.replace('`', '``')}`" for column in rows.columns))

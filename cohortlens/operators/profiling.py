@@ -11,8 +11,9 @@ from cohortlens.functions.sql import array, double, text
 from cohortlens.operators.frames import aggregate, collect_summary, cut_lineage
 from cohortlens.operators.ordering import running_totals
 
-# A sketch of this accuracy misses a quantile's rank by at most 0.05% of the rows.
-SKETCH_ACCURACY = 2000
+# A KLL sketch of this size is off by less than 0.04% of the rows in 99 runs out of 100.
+SKETCH_SIZE = 8000
+_SKETCH_BRANCHES = 256
 
 
 def count_values(
@@ -63,7 +64,8 @@ def describe(counts: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
         below=array(value_at(f"({k} * (upto_total - 1)) div {parts}") for k in steps),
         above=array(value_at(f"({k} * (upto_total - 1) + {parts - 1}) div {parts}") for k in steps),
     )
-    edges = f"transform(below, (low, k) -> low + (above[k] - low) * (k * (n - 1) % {parts} / {parts}))"
+    fraction = f"(k * (n - 1) % {parts} / {parts})"
+    edges = f"transform(below, (low, k) -> low + (above[k] - low) * {fraction})"
     is_constant = f"below[0] = below[{parts}]"
     return summary.selectExpr(
         *keys,
@@ -82,28 +84,32 @@ def position_statistics(rows: DataFrame, vector: str, **measures: str) -> list[R
 
 
 def sketch_quartiles(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Exact count, mean and range with approximate quartiles, shuffling only the sketches."""
+    """Exact count, mean and range with approximate quartiles, shuffling only the sketches.
+
+    Sketches are merged in two steps, so that no task receives one from every partition.
+    """
     summaries = array(
-        f"""named_struct('field_name', '{name}', 'n', count({name}), 'mean', avg({name}),
-            'low', min({name}), 'high', max({name}),
-            'quartiles', percentile_approx({name}, array(0.25D, 0.5D, 0.75D), {SKETCH_ACCURACY}))"""
+        f"""struct('{name}' AS field_name, count({name}) AS n, sum({name}) AS total,
+            min({name}) AS low, max({name}) AS high,
+            kll_sketch_agg_double({name}, {SKETCH_SIZE}) AS sketch)"""
         for name in columns
     )
-    return (
-        aggregate(rows, keys, summaries=summaries)
-        .selectExpr(*keys, "inline(summaries)")
-        .selectExpr(
-            *keys,
-            "field_name",
-            "n",
-            "mean",
-            "low AS min_value",
-            "quartiles[0] AS q1",
-            "quartiles[1] AS median",
-            "quartiles[2] AS q3",
-            "high AS max_value",
-        )
+    branched = rows.selectExpr("*", f"spark_partition_id() % {_SKETCH_BRANCHES} AS _branch")
+    branches = aggregate(branched, [*keys, "_branch"], summaries=summaries)
+    merged = aggregate(
+        branches.selectExpr(*keys, "inline_outer(summaries)"),
+        [*keys, "field_name"],
+        n="sum(n)",
+        mean="try_divide(sum(total), sum(n))",
+        min_value="min(low)",
+        max_value="max(high)",
+        sketch="kll_merge_agg_double(sketch)",
+    )
+    quartiles = (
+        f"if(n > 0, kll_sketch_get_quantile_double(sketch, {share}D), NULL) AS {name}"
+        for name, share in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
     )
+    return merged.selectExpr(*keys, "field_name", "n", "mean", "min_value", *quartiles, "max_value")
 
 
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -151,7 +157,8 @@ def hits_by_quantile(rows: DataFrame, columns: Sequence[str], hit: str, parts: i
     described = describe(counts, ["field_name"], parts).select("field_name", "edges")
     edges_of = dict.fromkeys(columns, [0.0]) | dict(collect_summary(described, "columns"))
     lookup = ", ".join(
-        f"{text(name)}, {array(map(double, sorted(set(edges))))}" for name, edges in edges_of.items()
+        f"{text(name)}, {array(map(double, sorted(set(edges))))}"
+        for name, edges in edges_of.items()
     )
     binned = (
         counts.selectExpr("*", f"map({lookup})[field_name] AS edges")

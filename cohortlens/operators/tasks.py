@@ -89,7 +89,9 @@ def with_computed_vector(
     return rows.withColumn(name, vectorised(*map(F.expr, arguments)))
 
 
-def map_to_parcels(rows: DataFrame, work: Callable[[Batches], Iterable[tuple[int, Any]]]) -> DataFrame:
+def map_to_parcels(
+    rows: DataFrame, work: Callable[[Batches], Iterable[tuple[int, Any]]]
+) -> DataFrame:
     """Run ``work`` on each partition; each (key, value) it yields becomes a row of ``PARCELS``."""
 
     def apply(batches: Batches) -> Batches:
@@ -142,7 +144,9 @@ def sum_by_key(pairs: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]
     return totals
 
 
-def _merge(partials: DataFrame, branches: int, finish: Callable[[int, np.ndarray], Any]) -> DataFrame:
+def _merge(
+    partials: DataFrame, branches: int, finish: Callable[[int, np.ndarray], Any]
+) -> DataFrame:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, total in sum_by_key(unpack_parcels(batches)).items():
             yield _parcel(key, finish(key, total))

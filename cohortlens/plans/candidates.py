@@ -145,7 +145,9 @@ def compare_calibrators(
     test = test.selectExpr("*", "probability AS score", "probability AS raw")
     test = calibration.apply_sigmoids(test, "model_name", sigmoids, "sigmoid")
     test = calibration.apply_isotonic(test, "model_name", curves, "isotonic")
-    errors = {f"brier_{way}": f"avg(pow({way} - label, 2))" for way in ("raw", "sigmoid", "isotonic")}
+    errors = {
+        f"brier_{way}": f"avg(pow({way} - label, 2))" for way in ("raw", "sigmoid", "isotonic")
+    }
     summary = aggregate(test, _MODEL, n_test="count(*)", **errors)
     return Workspace(spark, output_dir).save("calibration_metrics", summary)
 
@@ -156,4 +158,6 @@ def _test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _calibration(spark: SparkSession, data_dir: str) -> calibration.Calibration:
     validation = candidate_scores(spark, data_dir, "validation")
-    return calibration.Calibration(validation.withColumnRenamed("probability", "score"), "model_name")
+    return calibration.Calibration(
+        validation.withColumnRenamed("probability", "score"), "model_name"
+    )

@@ -24,7 +24,15 @@ from cohortlens.session import concurrently
 from cohortlens.sources.storage import Workspace
 from cohortlens.sources.tables import distinct_students, labelled_students
 
-COMPARED_METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc", "average_precision", "brier")
+COMPARED_METRICS = (
+    "accuracy",
+    "precision",
+    "recall",
+    "f1",
+    "roc_auc",
+    "average_precision",
+    "brier",
+)
 
 _MODEL = ["model_name"]
 _PROBE_RESULTS = (
@@ -103,7 +111,9 @@ def fairness_disparity(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = distinct_students(spark, data_dir, "campus_id", where=IS_PLACED)
     scored = score_each(placed, stored_bundles(spark, data_dir), Fill.STORED)
     keys = ["campus_id", "model_name"]
-    listed = (f"if({one_of(f.name, f.values)}, {f.name}, NULL) AS {f.name}" for f in CATEGORY_FIELDS)
+    listed = (
+        f"if({one_of(f.name, f.values)}, {f.name}, NULL) AS {f.name}" for f in CATEGORY_FIELDS
+    )
     in_groups = scored.selectExpr(*keys, "1 AS label", "probability", *listed)
     return fairness.disparity(fairness.group_errors(in_groups, keys, CATEGORIES), keys)
 

@@ -38,7 +38,7 @@ class PreparedData:
 
     @classmethod
     def build(cls, labelled: DataFrame, workspace: Workspace) -> PreparedData:
-        """Split distinct labelled students, fit the preprocessor on train alone, and save it all."""
+        """Split distinct labelled students, fit the preprocessor on train alone, and save both."""
         split = cut_lineage(stratified_split(labelled))
         maxima = fit_maxima(split)
         train, test = (split.where(f"split_name = '{name}'") for name in ("train", "test"))
@@ -68,7 +68,7 @@ class PreparedData:
         return cls.build(labelled_students(workspace.spark, data_dir), workspace.within("prepared"))
 
     def rows(self, split_name: str) -> DataFrame:
-        """One split with its ``inputs`` as an array, after checking them against the preprocessor."""
+        """One split with its ``inputs`` as an array, checked against the preprocessor's."""
         table = {"train": self.train, "test": self.test}[split_name]
         if table.schema["inputs"].dataType.names != _column_names(self.preprocessor):
             raise ValueError(f"The {split_name} table's inputs are not those of the preprocessor.")

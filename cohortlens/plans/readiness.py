@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortlens.fields import PROFILE
 from cohortlens.functions.grades import cgpa_band_no, likelihood_tenths, risk_tier
 from cohortlens.functions.labels import IS_PLACED, IS_UNLABELLED
-from cohortlens.functions.sql import array, clamp, double
+from cohortlens.functions.sql import clamp, double
 from cohortlens.models.bundles import stored_bundle
 from cohortlens.models.classifiers import FOREST, LOGISTIC
 from cohortlens.models.preprocessor import Fill
@@ -181,7 +181,9 @@ def peer_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table = read_table(spark, data_dir, "students")
     columns = ("student_id", "campus_id", *COMPETENCIES)
-    sums = {f"{part}_{name}": f"{part}({name})" for name in COMPETENCIES for part in ("sum", "count")}
+    sums = {
+        f"{part}_{name}": f"{part}({name})" for name in COMPETENCIES for part in ("sum", "count")
+    }
     placed = table.where(IS_PLACED).select(*columns).distinct()
     campuses = broadcast_if_small(aggregate(placed, ["campus_id"], **sums, peers="count(*)"))
     means = {name: f"try_divide(sum(sum_{name}), sum(count_{name}))" for name in COMPETENCIES}
@@ -195,7 +197,8 @@ def peer_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, mean in overall.asDict().items()
     }
     lines = ", ".join(
-        f"'{name}', {on_scale(name, name)}, {on_scale(name, f'peer_{name}')}" for name in COMPETENCIES
+        f"'{name}', {on_scale(name, name)}, {on_scale(name, f'peer_{name}')}"
+        for name in COMPETENCIES
     )
     students = table.select(*columns).distinct().join(campuses, "campus_id", "left")
     return students.selectExpr("*", *named(peer_means)).selectExpr(

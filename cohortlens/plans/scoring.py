@@ -100,7 +100,9 @@ def benchmark_uploaded_cohorts(
     benchmarks = (
         summary.where("label_source = 'upload'")
         .unionByName(fallbacks)
-        .selectExpr("*", f"row_number() OVER (PARTITION BY upload_id ORDER BY {merit}) = 1 AS is_best")
+        .selectExpr(
+            "*", f"row_number() OVER (PARTITION BY upload_id ORDER BY {merit}) = 1 AS is_best"
+        )
     )
     return Workspace(spark, output_dir).save("benchmarks", benchmarks).drop(*counts)
 
@@ -115,7 +117,9 @@ def score_prediction_requests(
     """
     requests = read_table(spark, data_dir, "prediction_requests").distinct()
     bundles, checked = concurrently(
-        spark, lambda: stored_bundles(spark, data_dir), lambda: cut_lineage(check_requests(requests))
+        spark, lambda: stored_bundles(spark, data_dir), lambda: cut_lineage(
+            check_requests(requests)
+        )
     )
     workspace = Workspace(spark, output_dir)
     answers, rejected = workspace.save_all(

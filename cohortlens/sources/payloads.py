@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cohortlens.fields import CATEGORY_FIELDS, FIELDS, NUMERIC, CategoryField
-from cohortlens.functions.sql import array, computed_once, double, one_of, plain_decimal, text
+from cohortlens.functions.sql import PLAIN_DECIMAL, array, computed_once, double, one_of, text
 
 # The models that a request may name, and the one that answers if it names none.
 MODEL_KEY = CategoryField(
@@ -22,9 +22,10 @@ REQUEST_DEFAULTS = {"ssc_percentage": 70, "hsc_percentage": 70}
 
 MALFORMED = "malformed"
 
-_FIELD_OF_ALIAS = {alias: name for name, alias in ALIAS_OF_FIELD.items()}
-_NUMERIC_KEYS = (*NUMERIC, *_FIELD_OF_ALIAS)
-_TEXT_KEYS = {field.name: field for field in (*CATEGORY_FIELDS, MODEL_KEY)}
+_FIELD_OF_KEY = {name: name for name in NUMERIC} | {a: f for f, a in ALIAS_OF_FIELD.items()}
+_NUMERIC_KEYS = list(_FIELD_OF_KEY)
+_TEXT_KEYS = (*CATEGORY_FIELDS, MODEL_KEY)
+_JSON_NUMBER = rf'\A(?:-?[0-9][0-9.E+-]*|"{PLAIN_DECIMAL}")\z'
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
     "'columnNameOfCorruptRecord', '_unreadable')"
@@ -37,26 +38,32 @@ def check_requests(requests: DataFrame) -> DataFrame:
     Adds ``violations``, the broken rules as (key_name, violation) sorted by key; ``accepted``;
     and ``model_used`` with the completed profile, which mean something only where accepted.
     """
-    keys = sorted((*_NUMERIC_KEYS, *_TEXT_KEYS))
-    # Variants keep what a typed schema loses: absent against null, and 7 against "7".
+    # Variants keep what a typed schema loses: absent against null, and 1e2 against "1e2".
+    keys = [*_NUMERIC_KEYS, *(field.name for field in _TEXT_KEYS)]
     schema = ", ".join([*(f"{key} variant" for key in keys), "_unreadable string"])
-    parsed = requests.selectExpr("*", f"inline(array(from_json(payload, '{schema}', {_STRICT_JSON})))")
-    typed = parsed.selectExpr(
-        "*",
-        *(f"{_number(key)} AS _{key}" for key in _NUMERIC_KEYS),
-        *(f"try_cast({key} AS string) AS _{key}" for key in _TEXT_KEYS),
+    number = f"""if(json RLIKE {text(_JSON_NUMBER)}, try_cast(btrim(json, '"') AS double), NULL)"""
+    words = array(
+        f"if({each.name} IS NULL, '{each.default}', try_cast({each.name} AS string))"
+        for each in _TEXT_KEYS
+    )
+    findings = f"concat({_numeric_findings()}, {_text_findings()})"
+    violations = f"""CASE WHEN _unreadable IS NULL AND {_is_one_json_value("payload")}
+        THEN sort_array(filter({findings}, finding -> finding IS NOT NULL))
+        ELSE array({_finding("'payload'", MALFORMED)}) END"""
+    return (
+        requests.selectExpr("*", f"inline(array(from_json(payload, '{schema}', {_STRICT_JSON})))")
+        .selectExpr("*", f"transform({array(_NUMERIC_KEYS)}, value -> to_json(value)) AS jsons")
+        .selectExpr("*", f"transform(jsons, json -> {number}) AS numbers", f"{words} AS words")
+        .selectExpr("*", f"{computed_once(violations)} AS violations")
+        .selectExpr(
+            *requests.columns,
+            f"get(words, {_TEXT_KEYS.index(MODEL_KEY)}) AS model_used",
+            *(f"{_completed_number(name)} AS {name}" for name in NUMERIC),
+            *(f"get(words, {at}) AS {each.name}" for at, each in enumerate(CATEGORY_FIELDS)),
+            "violations",
+            "size(violations) = 0 AS accepted",
+        )
     )
-    findings = array(_finding(key, _violation(key)) for key in keys)
-    violations = f"""CASE WHEN _unreadable IS NULL AND {_is_one_json_value('payload')}
-        THEN filter({findings}, finding -> finding.violation IS NOT NULL)
-        ELSE array({_finding('payload', text(MALFORMED))}) END"""
-    return typed.selectExpr(
-        *requests.columns,
-        f"coalesce(_model, '{MODEL_KEY.default}') AS model_used",
-        *(f"{_completed_number(name)} AS {name}" for name in NUMERIC),
-        *(f"coalesce(_{each.name}, '{each.default}') AS {each.name}" for each in CATEGORY_FIELDS),
-        f"{computed_once(violations)} AS violations",
-    ).selectExpr("*", "size(violations) = 0 AS accepted")
 
 
 def rejections(checked: DataFrame) -> DataFrame:
@@ -74,44 +81,50 @@ def rejections(checked: DataFrame) -> DataFrame:
 
 
 def _is_one_json_value(payload: str) -> str:
-    """``from_json`` ignores what follows the first value; in a list, our marker must come next."""
+    """``from_json`` ignores what follows the first value.
+
+    Nothing can follow if the first closing brace ends the text. Otherwise the payload is put in a
+    list, where a marker that it cannot contain must come second.
+    """
     marker = f"string(xxhash64({payload}))"
-    return f"get_json_object(concat('[', {payload}, ',', {marker}, ']'), '$[1]') = {marker}"
+    return f"""(instr({payload}, '}}') = greatest(length({payload}), 1)
+        OR get_json_object(concat('[', {payload}, ',', {marker}, ']'), '$[1]') = {marker})"""
 
 
 def _finding(key: str, violation: str) -> str:
-    return f"named_struct('key_name', '{key}', 'violation', {violation})"
+    return f"named_struct('key_name', {key}, 'violation', '{violation}')"
 
 
-def _number(key: str) -> str:
-    """The key's JSON number or plain decimal string; null for anything else."""
-    return f"""CASE WHEN schema_of_variant({key}) NOT IN ('STRING', 'BOOLEAN')
-        THEN try_cast({key} AS double) ELSE {plain_decimal(f'try_cast({key} AS string)')} END"""
+def _numeric_findings() -> str:
+    rules = array(
+        f"""struct('{key}' AS key, {_default(name) is None} AS required,
+            {name in ALIAS_OF_FIELD} AS nullable, {FIELDS[name].is_count} AS whole,
+            {double(FIELDS[name].request_range[0])} AS low,
+            {double(FIELDS[name].request_range[1])} AS high)"""
+        for key, name in _FIELD_OF_KEY.items()
+    )
+    return f"""transform({rules}, (rule, at) -> CASE
+        WHEN jsons[at] IS NULL THEN if(rule.required, {_finding("rule.key", "missing")}, NULL)
+        WHEN jsons[at] = 'null' AND rule.nullable THEN NULL
+        WHEN numbers[at] IS NULL OR rule.whole AND numbers[at] != rint(numbers[at])
+            THEN {_finding("rule.key", "wrong_type")}
+        WHEN numbers[at] < rule.low OR numbers[at] > rule.high
+            THEN {_finding("rule.key", "out_of_range")} END)"""
+
+
+def _text_findings() -> str:
+    return array(
+        f"""CASE WHEN {one_of(f"words[{at}]", key.values)} THEN NULL
+            ELSE {_finding(text(key.name), "unknown_value")} END"""
+        for at, key in enumerate(_TEXT_KEYS)
+    )
 
 
 def _default(name: str) -> float | None:
     return REQUEST_DEFAULTS.get(name, FIELDS[name].default)
 
 
-def _violation(key: str) -> str:
-    if key in _TEXT_KEYS:
-        listed = one_of(f"_{key}", _TEXT_KEYS[key].values)
-        return f"CASE WHEN {key} IS NULL OR {listed} THEN NULL ELSE 'unknown_value' END"
-    field = FIELDS[_FIELD_OF_ALIAS.get(key, key)]
-    low, high = field.request_range
-    when_absent = "'missing'" if _default(field.name) is None else "NULL"
-    allowed_null = f"is_variant_null({key})" if field.name in ALIAS_OF_FIELD else "false"
-    fractional = f"_{key} != rint(_{key})" if field.is_count else "false"
-    return f"""CASE WHEN {key} IS NULL THEN {when_absent}
-        WHEN {allowed_null} THEN NULL
-        WHEN _{key} IS NULL OR {fractional} THEN 'wrong_type'
-        WHEN _{key} < {low} OR _{key} > {high} THEN 'out_of_range' END"""
-
-
 def _completed_number(name: str) -> str:
-    choices = [f"_{name}"]
-    if name in ALIAS_OF_FIELD:
-        choices.append(f"_{ALIAS_OF_FIELD[name]}")
-    if _default(name) is not None:
-        choices.append(double(_default(name)))
-    return f"coalesce({', '.join(choices)})"
+    sent = [f"get(numbers, {at})" for at, own in enumerate(_FIELD_OF_KEY.values()) if own == name]
+    default = [] if _default(name) is None else [double(_default(name))]
+    return f"coalesce({', '.join(sent + default)})"

@@ -152,7 +152,8 @@ class Table:
         """The rows whose keys are not in the table."""
         if not self.exists():
             return rows
-        return rows.join(self.read().select(*keys), list(keys), "left_anti").select(rows.columns)
+        stored = self.read().select(*keys).distinct()
+        return rows.join(stored, list(keys), "left_anti").select(rows.columns)
 
     def _scan(self) -> DataFrame:
         reader = self.spark.read.option("basePath", self.history.location.path)

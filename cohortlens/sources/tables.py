@@ -99,7 +99,9 @@ def read_model_table(spark: SparkSession, data_dir: str, name: str) -> list[dict
     """Fetch a table of model parameters, refusing one that is too large to send to every task."""
     location = _locate(spark, data_dir, name)
     if location.size() > LOOKUP_TABLE_BYTES:
-        raise ValueError(f"{location.path} exceeds the {LOOKUP_TABLE_BYTES} bytes a model may take.")
+        raise ValueError(
+            f"{location.path} exceeds the {LOOKUP_TABLE_BYTES} bytes a model may take."
+        )
     return spark.read.schema(SCHEMAS[name]).parquet(location.path).toArrow().to_pylist()
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cohortlens.fields import (
+    CATEGORIES,
     COLUMN_OF_HEADER,
     FIELDS,
     NOT_PLACED,
@@ -39,12 +40,13 @@ def check_uploads(uploads: DataFrame) -> DataFrame:
     A file is ``empty``, ``broken``, has a ``repeated_column`` or a ``missing_field``, or is
     ``usable``. Nothing more is said about empty and broken files.
     """
+    known_headers = array(map(text, COLUMN_OF_HEADER))
     findings = {
         "missing_fields": _absent_fields(with_default=False),
         "defaulted_fields": _absent_fields(with_default=True),
-        "unknown_headers": f"sort_array(array_except(header, {array(map(text, COLUMN_OF_HEADER))}))",
+        "unknown_headers": f"sort_array(array_except(header, {known_headers}))",
         "record_count": "bigint(size(records))",
-        "has_ids": _has_column("student_id"),
+        "has_ids": f"{_position('student_id')} >= 0",
         "has_labels": _has_labels(),
     }
     return _parse(uploads).selectExpr(
@@ -70,19 +72,24 @@ def upload_records(uploads: DataFrame, labelled_only: bool = False) -> DataFrame
         "positions",
         f"posexplode(CASE WHEN {wanted} THEN records END) AS (position, cells)",
     )
-    student_id = f"if({_has_column('student_id')}, {_cell('student_id')}, string(position + 1))"
-    return spread(records, "upload_id", "position").selectExpr(
+    defaults = (FIELDS[name].default for name in NUMERIC)
+    numbers = f"""zip_with({array(map(_position, NUMERIC))},
+        {array("NULL" if default is None else double(default) for default in defaults)},
+        (at, fallback) -> if(at < 0, fallback, {plain_decimal("get(cells, at)")}))"""
+    typed = spread(records, "upload_id", "position").selectExpr("*", f"{numbers} AS numbers")
+    return typed.selectExpr(
         "upload_id",
         "position + 1L AS row_no",
         "campus_id",
-        f"{student_id} AS student_id",
-        *(f"{_field_value(name)} AS {name}" for name in PROFILE),
-        f"{_cell('placement_status')} AS placement_status",
+        f"{_text_cell('student_id', 'string(position + 1)')} AS student_id",
+        *(f"get(numbers, {at}) AS {name}" for at, name in enumerate(NUMERIC)),
+        *(f"{_text_cell(name, text(FIELDS[name].default))} AS {name}" for name in CATEGORIES),
+        f"{_text_cell('placement_status', 'NULL')} AS placement_status",
     )
 
 
 def _parse(uploads: DataFrame) -> DataFrame:
-    """Add each file's ``header``, ``records``, known ``columns``, their ``positions``, ``verdict``."""
+    """Give each file's header, records, canonical ``columns``, their positions and a verdict."""
     ids = ("upload_id", "campus_id")
     column_of = f"map({', '.join(f'{text(h)}, {text(c)}' for h, c in COLUMN_OF_HEADER.items())})"
     lines = f"regexp_extract_all(body, {text(_RECORD)}, 0)"
@@ -120,7 +127,8 @@ def _cells_of_line() -> str:
 
 def _has_labels() -> str:
     """Whether a file is usable, every record in it is labelled, and both labels occur."""
-    statuses = f"transform(records, cells -> coalesce({_raw_cell('placement_status')}, ''))"
+    status = f"get(cells, {_position('placement_status')})"
+    statuses = f"transform(records, cells -> coalesce({status}, ''))"
     both_labels = array(map(text, sorted((PLACED, NOT_PLACED))))
     return f"verdict = '{USABLE}' AND sort_array(array_distinct({statuses})) = {both_labels}"
 
@@ -130,19 +138,10 @@ def _absent_fields(with_default: bool) -> str:
     return f"array_except({array(map(text, names))}, columns)"
 
 
-def _has_column(name: str) -> str:
-    return f"get(positions, {_KNOWN_COLUMNS.index(name)}) >= 0"
+def _position(name: str) -> str:
+    """Where a known column is in the file, from 0; -1 if the file lacks it."""
+    return f"get(positions, {_KNOWN_COLUMNS.index(name)})"
 
 
-def _raw_cell(name: str) -> str:
-    return f"get(cells, get(positions, {_KNOWN_COLUMNS.index(name)}))"
-
-
-def _cell(name: str) -> str:
-    return f"CASE WHEN {_raw_cell(name)} != '' THEN {_raw_cell(name)} END"
-
-
-def _field_value(name: str) -> str:
-    value, literal = (plain_decimal(_raw_cell(name)), double) if name in NUMERIC else (_cell(name), text)
-    default = FIELDS[name].default
-    return value if default is None else f"if({_has_column(name)}, {value}, {literal(default)})"
+def _text_cell(name: str, without_column: str) -> str:
+    return f"if({_position(name)} < 0, {without_column}, nullif(get(cells, {_position(name)}), ''))"

@@ -14,7 +14,7 @@ from cohortlens.operators import drift
 from cohortlens.operators.drift import DEFAULT_WINDOW, FINDINGS
 from cohortlens.sources.storage import KeyedTable, Workspace
 from cohortlens.sources.tables import read_lookup, stream_table
-from cohortlens.streaming.runner import run_stream
+from cohortlens.streaming.runner import run_stream, unchanged
 
 _CAMPUS_STATUS = (
     "campus_id bigint, model_name string, latest_log_id bigint, n_predictions bigint, "
@@ -29,9 +29,11 @@ def stream_daily_histogram(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each model's daily histogram and mean of probabilities current in ``daily_histogram``."""
+    """Keep each model's daily histogram and mean probability current in ``daily_histogram``."""
     keys = ["model_used", "log_date", "bin_no"]
-    days = drift.distributions(_scores(spark, data_dir, files_per_batch), ["model_name", "log_date"])
+    days = drift.distributions(
+        _scores(spark, data_dir, files_per_batch), ["model_name", "log_date"]
+    )
     bins = days.selectExpr(
         "model_name AS model_used",
         "log_date",
@@ -99,5 +101,5 @@ def _scores(spark: SparkSession, data_dir: str, files_per_batch: int | None) ->
 
 def _maintain(changes: DataFrame, workspace: Workspace, name: str, keys: list[str]) -> DataFrame:
     table = KeyedTable(workspace / name, keys, changes.schema)
-    run_stream(changes, {table: lambda batch: batch}, workspace / "progress", "update")
+    run_stream(changes, {table: unchanged}, workspace / "progress", "update")
     return table.read()

@@ -9,7 +9,7 @@ from cohortlens.operators.frames import aggregate
 from cohortlens.session import concurrently
 from cohortlens.sources.storage import KeyedTable, Workspace
 from cohortlens.sources.tables import stream_table
-from cohortlens.streaming.runner import run_stream
+from cohortlens.streaming.runner import run_stream, state_on_disk, unchanged
 
 
 def stream_merge_outcomes(
@@ -39,9 +39,11 @@ def stream_merge_outcomes(
     workspace = Workspace(spark, output_dir)
     outcomes = KeyedTable(workspace / "outcomes", ["student_id"], changes.schema)
     quarantine = workspace.table("quarantined_reports")
-    concurrently(
-        spark,
-        lambda: run_stream(changes, {outcomes: lambda batch: batch}, workspace / "progress", "update"),
-        lambda: run_stream(unlabelled, {quarantine: lambda batch: batch}, workspace / "quarantine_progress"),
-    )
+    progress = workspace / "progress"
+    with state_on_disk(spark):
+        concurrently(
+            spark,
+            lambda: run_stream(changes, {outcomes: unchanged}, progress / "outcomes", "update"),
+            lambda: run_stream(unlabelled, {quarantine: unchanged}, progress / "quarantine"),
+        )
     return outcomes.read()

@@ -1,6 +1,6 @@
 """Streams of scoring requests.
 
-A redelivery may come at any time, so request ids are kept in the state store without a watermark.
+A redelivery may come at any time, so there is no watermark and every request id is kept on disk.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from cohortlens.sources.payloads import check_requests, rejections
 from cohortlens.sources.prediction_log import open_log
 from cohortlens.sources.storage import Workspace
 from cohortlens.sources.tables import stream_table
-from cohortlens.streaming.runner import run_stream
+from cohortlens.streaming.runner import run_stream, state_on_disk, unchanged
 
 
 def stream_score_and_log(
@@ -27,7 +27,8 @@ def stream_score_and_log(
     workspace = Workspace(spark, output_dir)
     entries = log_entries(answer_requests(_checked(spark, data_dir, files_per_batch), bundles))
     log = open_log(workspace, entries.schema)
-    run_stream(entries, {log: lambda batch: batch}, workspace / "progress")
+    with state_on_disk(spark):
+        run_stream(entries, {log: unchanged}, workspace / "progress")
     return log.read()
 
 
@@ -42,7 +43,8 @@ def stream_quarantine_requests(
     checked = _checked(spark, data_dir, files_per_batch)
     quarantine = workspace.table("quarantined_requests", rejections(checked).schema)
     sinks = {workspace.table("accepted_requests"): _acceptances, quarantine: rejections}
-    run_stream(checked, sinks, workspace / "progress")
+    with state_on_disk(spark):
+        run_stream(checked, sinks, workspace / "progress")
     return quarantine.read().drop("violations")
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,27 @@ from cohortlens.sources.storage import KeyedTable, Location, Table
 
 Sinks = Mapping[Table, Callable[[DataFrame], DataFrame]]
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have streams that start in this block keep state in RocksDB, unless the session chose."""
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)
+
+
+def unchanged(batch: DataFrame) -> DataFrame:
+    """For a table that takes each batch as it is."""
+    return batch
+
 
 def run_stream(stream: DataFrame, sinks: Sinks, progress: Location, mode: str = "append") -> None:
     """Work through the available input, writing to each table what its function makes of a batch.

@@ -76,7 +76,15 @@ def _log() -> list[dict]:
 
 def _run_scores() -> list[dict]:
     scores = {
-        ("xgboost", "test"): [(1, 1.0), (0, 0.0), (1, 0.5), (0, 0.5), (0, 0.99), (1, 0.01), (0, 0.3)],
+        ("xgboost", "test"): [
+            (1, 1.0),
+            (0, 0.0),
+            (1, 0.5),
+            (0, 0.5),
+            (0, 0.99),
+            (1, 0.01),
+            (0, 0.3),
+        ],
         ("xgboost", "train"): [(1, 0.6), (0, 0.6), (None, 0.2), (2, 0.9), (1, None), (0, -0.1)],
         ("only_zeros", "test"): [(0, 0.2), (0, 0.7), (0, 0.7)],
         ("only_ones", "test"): [(1, 0.2)],

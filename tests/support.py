@@ -44,7 +44,12 @@ BLANK = dict.fromkeys(PROFILE)
 
 
 def student(student_id: int, status: str | None = "Placed", **changes) -> dict:
-    return {"student_id": student_id, "campus_id": 1, **PROFILE, "placement_status": status} | changes
+    return {
+        "student_id": student_id,
+        "campus_id": 1,
+        **PROFILE,
+        "placement_status": status,
+    } | changes
 
 
 def report(report_id: int, student_id: int, day: float, status: str | None = "Placed", **changes):

@@ -14,8 +14,12 @@ def scores_dir(new_data_dir, small_data):
     """The generated scores, with made-up candidates that are crowded, constant or incomplete."""
     chance = np.random.default_rng(0)
     made_up = {
-        ("crowded", "validation"): [(n % 2, 0.5 + 1e-5 * (n % 2 + chance.normal())) for n in range(60)],
-        ("crowded", "test"): [(n % 2, 0.5001 + 1e-7 * (n % 2 + chance.normal())) for n in range(60)],
+        ("crowded", "validation"): [
+            (n % 2, 0.5 + 1e-5 * (n % 2 + chance.normal())) for n in range(60)
+        ],
+        ("crowded", "test"): [
+            (n % 2, 0.5001 + 1e-7 * (n % 2 + chance.normal())) for n in range(60)
+        ],
         ("separable", "validation"): [(0, 0.1), (0, 0.2), (1, 0.8)],
         ("separable", "test"): [(0, 0.0), (1, 0.5), (1, 1.0)],
         ("constant", "validation"): [(0, 0.4), (1, 0.4)],
@@ -32,7 +36,9 @@ def scores_dir(new_data_dir, small_data):
 
 @pytest.fixture(scope="module")
 def groups(scores_dir):
-    return dict(list(run_sql(scores_dir, SCORABLE).to_pandas().groupby(["model_name", "split_name"])))
+    return dict(
+        list(run_sql(scores_dir, SCORABLE).to_pandas().groupby(["model_name", "split_name"]))
+    )
 
 
 def isotonic_by_hand(validation, at) -> np.ndarray:
@@ -62,7 +68,10 @@ def test_auc_bounds_enclose_the_true_value(spark, scores_dir, groups):
     assert len(estimates) == len(groups)
     for row in estimates:
         own = groups[row["model_name"], row["split_name"]]
-        assert (row["positives"], row["negatives"]) == (sum(own.true_label), sum(1 - own.true_label))
+        assert (row["positives"], row["negatives"]) == (
+            sum(own.true_label),
+            sum(1 - own.true_label),
+        )
         if own.true_label.nunique() < 2:
             assert row["auc_estimate"] is row["auc_low"] is row["auc_high"] is None
             continue
@@ -96,4 +105,6 @@ def test_brier_scores_match_calibrators_fitted_by_hand(spark, scores_dir, groups
             "brier_isotonic": isotonic_by_hand(validation, test.probability),
         }
         for name, probabilities in expected.items():
-            assert row[name] == pytest.approx(np.mean((probabilities - test.true_label) ** 2), abs=1e-9)
+            assert row[name] == pytest.approx(
+                np.mean((probabilities - test.true_label) ** 2), abs=1e-9
+            )

@@ -15,7 +15,8 @@ def test_every_job_is_listed_and_documented(capsys):
 
 
 def test_a_job_runs_with_options_and_saves_its_result(spark, small_data, output_dir):
-    cli.main(["run", "background_sample", "--data", small_data, "--output", output_dir, "--set", "size=7"])
+    folders = ["--data", small_data, "--output", output_dir]
+    cli.main(["run", "background_sample", *folders, "--set", "size=7"])
     assert Workspace(spark, output_dir).load("result").count() == 7
 
 

@@ -32,7 +32,9 @@ def ridge_by_hand(inputs, labels, weights) -> np.ndarray:
     for _ in range(8):
         p = sigmoid(design @ solution)
         hessian = design.T * (weights * p * (1 - p)) @ design + penalty
-        solution -= np.linalg.solve(hessian, design.T @ (weights * (p - labels)) + penalty @ solution)
+        solution -= np.linalg.solve(
+            hessian, design.T @ (weights * (p - labels)) + penalty @ solution
+        )
     return solution
 
 
@@ -40,8 +42,11 @@ def test_ridge_fit_reaches_the_minimum(spark, medium_data, students, names):
     fitted = diagnostics.fit_ridge_logistic(spark, medium_data).toPandas().set_index("input_name")
     best = ridge_by_hand(*students)
     np.testing.assert_allclose(fitted.coefficient[[*names, "intercept"]], best, atol=1e-4)
-    np.testing.assert_allclose(fitted.objective, log_loss(students, best) + best[:-1] @ best[:-1] / 2)
-    assert fitted.drop("intercept").sort_values("coefficient_rank").coefficient.is_monotonic_decreasing
+    np.testing.assert_allclose(
+        fitted.objective, log_loss(students, best) + best[:-1] @ best[:-1] / 2
+    )
+    ranked = fitted.drop("intercept").sort_values("coefficient_rank")
+    assert ranked.coefficient.is_monotonic_decreasing
 
 
 def test_no_single_change_improves_the_lasso_fit(spark, medium_data, students, names):
@@ -125,13 +130,17 @@ def test_more_data_narrows_the_learning_curves_gap(spark, medium_data, students)
     curve = rows_of(diagnostics.forest_learning_curve(spark, medium_data, trees=15), "train_pct")
     size = len(students[1])
     for row in curve:
-        assert row["train_rows"] == pytest.approx(0.008 * row["train_pct"] * size, abs=2 * size**0.5)
+        assert row["train_rows"] == pytest.approx(
+            0.008 * row["train_pct"] * size, abs=2 * size**0.5
+        )
         assert row["train_f1_mean"] > row["validation_f1_mean"] > 0.7
     assert curve[-1]["validation_f1_mean"] > curve[0]["validation_f1_mean"]
 
 
 def test_dropping_one_of_many_overlapping_inputs_costs_little(spark, medium_data, prepared_dir):
-    result = diagnostics.drop_column_importance(spark, medium_data, prepared_dir=prepared_dir, trees=15)
+    result = diagnostics.drop_column_importance(
+        spark, medium_data, prepared_dir=prepared_dir, trees=15
+    )
     ranked = result.toPandas().sort_values("importance_rank")
     assert ranked.input_name.is_unique and len(ranked) > 53
     assert ranked.f1_loss.is_monotonic_decreasing and 0 < ranked.f1_loss.abs().max() < 0.06

@@ -72,7 +72,9 @@ def test_streamed_requests_land_once(spark, run_with_a_crash, small_data, tmp_pa
 
 
 @pytest.mark.parametrize("job", ["merge_new_outcomes", "rolling_training_window"])
-def test_reports_can_be_merged_in_batches_and_twice(spark, small_data, new_data_dir, output_dir, job):
+def test_reports_can_be_merged_in_batches_and_twice(
+    spark, small_data, new_data_dir, output_dir, job
+):
     reports = sorted(table_rows(small_data, "outcome_reports"), key=lambda row: row["reported_at"])
     for batch in (reports[:150:2], reports[150:], reports[:150]):
         folder = new_data_dir()

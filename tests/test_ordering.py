@@ -30,7 +30,9 @@ def test_running_totals_equal_a_plain_cumulative_sum(skewed, in_order):
 
 
 def test_top_rows_equal_the_head_of_each_sorted_group(skewed, in_order):
-    top = rows_of(top_within(skewed, ["team"], [F.desc("score"), "id"], 9, "place"), "team", "place")
+    top = rows_of(
+        top_within(skewed, ["team"], [F.desc("score"), "id"], 9, "place"), "team", "place"
+    )
     assert [row["id"] for row in top] == list(in_order.groupby("team").head(9).id)
 
 

@@ -23,7 +23,9 @@ def edit_bundles(data_dir: str, family: str, **changes) -> None:
     path = Path(data_dir) / "model_bundles.parquet"
     for file in path.glob("*.parquet") if path.is_dir() else [path]:
         table = pq.read_table(file)
-        rows = [row | changes if row["model_family"] == family else row for row in table.to_pylist()]
+        rows = [
+            row | changes if row["model_family"] == family else row for row in table.to_pylist()
+        ]
         pq.write_table(pa.Table.from_pylist(rows, table.schema), file)
 
 
@@ -39,12 +41,18 @@ def test_a_bundle_is_replaced_only_on_request(root, served):
 
 @pytest.mark.parametrize(
     ("name", "left_out", "problem"),
-    [("xgboost", "model.npz", "incomplete"), ("other", "", "holds the bundle"), ("xgboost", "", "checksum")],
+    [
+        ("xgboost", "model.npz", "incomplete"),
+        ("other", "", "holds the bundle"),
+        ("xgboost", "", "checksum"),
+    ],
 )
 def test_damaged_bundles_are_rejected(spark, root, served, tmp_path, name, left_out, problem):
     save_bundle(served["boosted"], root)
     copy = tmp_path / "copies" / name
-    shutil.copytree(Path(root.path) / "xgboost", copy, ignore=shutil.ignore_patterns(".*", left_out))
+    shutil.copytree(
+        Path(root.path) / "xgboost", copy, ignore=shutil.ignore_patterns(".*", left_out)
+    )
     maxima = copy / "commit=1" / "maxima.json"
     maxima.write_text(maxima.read_text() + " ")
     with pytest.raises(BundleError, match=problem):
@@ -84,7 +92,9 @@ def test_a_stopped_release_resumes_to_the_same_result(spark, small_data, output_
     resumed = rows_of(release.build_model_release(spark, small_data, output_dir), "model_family")
     assert not list(Path(output_dir).rglob("commit=2"))
     for row, expected in zip(resumed, unbroken, strict=True):
-        baseline = load_bundle(Workspace(spark, output_dir) / "bundles", row["model_family"]).baseline
+        baseline = load_bundle(
+            Workspace(spark, output_dir) / "bundles", row["model_family"]
+        ).baseline
         assert sum(row["histogram"]) == row["test_rows"] == baseline["sample_size"]
         assert row.pop("histogram") == expected.pop("histogram") == baseline["histogram"]
         assert row == pytest.approx(expected, abs=1e-9)
@@ -96,7 +106,9 @@ def test_retraining_stages_only_models_that_pass(spark, small_data, data_dir, ou
         add_file(data_dir, name, run_sql(small_data, f"SELECT * FROM {name}").to_pylist())
     edit_bundles(data_dir, "forest", baseline_f1=0.5)
     edit_bundles(data_dir, "boosted", baseline_f1=0.99)
-    boosted, forest = rows_of(release.retrain_on_new_outcomes(spark, data_dir, output_dir), "model_family")
+    boosted, forest = rows_of(
+        release.retrain_on_new_outcomes(spark, data_dir, output_dir), "model_family"
+    )
     statuses = run_sql(data_dir, statement("merge_new_outcomes"))["placement_status"].to_pylist()
     sizes = [statuses.count("Placed"), statuses.count("NotPlaced")]
     assert forest["test_rows"] == sum(round(0.2 * size) for size in sizes)

@@ -37,10 +37,22 @@ PAYLOADS = [
     (f'{{{CORE}, "notes": NaN}}', MALFORMED),
     (f'{{{CORE}, "projects": 02}}', MALFORMED),
     ("{}", dict.fromkeys(["aptitude_test_score", "cgpa", "soft_skills_rating"], "missing")),
-    (f'{{{CORE}, "cgpa": 10.01, "ssc_marks": -1}}', dict.fromkeys(["cgpa", "ssc_marks"], "out_of_range")),
-    (f'{{{CORE}, "cgpa": "1e0", "projects": 99.5}}', dict.fromkeys(["cgpa", "projects"], "wrong_type")),
-    (f'{{{CORE}, "cgpa": true, "backlogs": null}}', dict.fromkeys(["backlogs", "cgpa"], "wrong_type")),
-    (f'{{{CORE}, "gender": "male", "model": null}}', dict.fromkeys(["gender", "model"], "unknown_value")),
+    (
+        f'{{{CORE}, "cgpa": 10.01, "ssc_marks": -1}}',
+        dict.fromkeys(["cgpa", "ssc_marks"], "out_of_range"),
+    ),
+    (
+        f'{{{CORE}, "cgpa": "1e0", "projects": 99.5}}',
+        dict.fromkeys(["cgpa", "projects"], "wrong_type"),
+    ),
+    (
+        f'{{{CORE}, "cgpa": true, "backlogs": null}}',
+        dict.fromkeys(["backlogs", "cgpa"], "wrong_type"),
+    ),
+    (
+        f'{{{CORE}, "gender": "male", "model": null}}',
+        dict.fromkeys(["gender", "model"], "unknown_value"),
+    ),
 ]
 
 
@@ -108,7 +120,9 @@ def test_violation_counts_match_a_check_by_hand(spark, medium_data, output_dir):
 
 def test_answers_are_the_chosen_models_scores(spark, small_data, data_dir, output_dir):
     answers = rows_of(scoring.score_prediction_requests(spark, small_data, output_dir))
-    payloads = {r["request_id"]: r["payload"] for r in table_rows(small_data, "prediction_requests")}
+    payloads = {
+        r["request_id"]: r["payload"] for r in table_rows(small_data, "prediction_requests")
+    }
     assert sorted(row["request_id"] for row in answers) == sorted(payloads)
     logged = rows_of(Workspace(spark, output_dir).load("predictions"))
     counts = [name for name in NUMERIC if FIELDS[name].is_count]

@@ -153,12 +153,16 @@ def test_uploaded_students_score_and_benchmark_like_stored_ones(spark, small_dat
     add_file(data_dir, "students", students)
 
     roster = run_sql(data_dir, statement("export_cohort_roster")).sort_by("student_id").to_pylist()
-    scored = rows_of(scoring.score_uploaded_cohorts(spark, data_dir).where("upload_id = 0"), "row_no")
+    scored = rows_of(
+        scoring.score_uploaded_cohorts(spark, data_dir).where("upload_id = 0"), "row_no"
+    )
     for name in ("placement_prob", "predicted_status", "risk_tier"):
         assert [row[name] for row in scored] == [row[name] for row in roster]
 
     scores = run_sql(data_dir, statement("score_all_models")).sort_by("student_id").to_pandas()
-    benchmarks = rows_of(scoring.benchmark_uploaded_cohorts(spark, data_dir), "upload_id", "roc_auc")
+    benchmarks = rows_of(
+        scoring.benchmark_uploaded_cohorts(spark, data_dir), "upload_id", "roc_auc"
+    )
     assert [row["label_source"] for row in benchmarks] == ["students"] * 3 + ["upload"] * 3
     assert [row["n"] for row in benchmarks] == [len(students)] * 3 + [60] * 3
     assert [row["is_best"] for row in benchmarks] == [False, False, True] * 2
