@@ -12,20 +12,25 @@ import numpy as np
 
 _WORD = 2**64 - 1
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(16)])
+_POISSON_QUANTILES = np.searchsorted(_POISSON_CDF, (np.arange(2**16) + 0.5) / 2**16).astype(np.int8)
 
 
 def uniform(*keys: np.ndarray | int) -> np.ndarray:
     """One number in [0, 1) per combination of the integer keys, which are broadcast together."""
-    state = 0
-    for key in keys:
-        wrapped = key.astype(np.uint64) if isinstance(key, np.ndarray) else int(key) & _WORD
-        state = _splitmix64(state + wrapped)
-    return (state >> 11) * 2.0**-53
+    return (_hash(keys) >> 11) * 2.0**-53
 
 
 def bootstrap_counts(*keys: np.ndarray | int) -> np.ndarray:
     """How often each row occurs in a resample: a Poisson count of mean 1."""
-    return np.searchsorted(_POISSON_CDF, uniform(*keys), side="right")
+    return _POISSON_QUANTILES.take((_hash(keys) >> 48).view(np.int64))
+
+
+def _hash(keys: tuple[np.ndarray | int, ...]) -> np.ndarray:
+    state = 0
+    for key in keys:
+        wrapped = key.astype(np.uint64) if isinstance(key, np.ndarray) else int(key) & _WORD
+        state = _splitmix64(state + wrapped)
+    return state
 
 
 def _splitmix64(state: np.ndarray | int) -> np.ndarray | int:

@@ -51,7 +51,7 @@ class ForestModel:
         return self.trees.total(inputs) / len(self.trees)
 
     def probability(self, inputs: np.ndarray) -> np.ndarray:
-        return self.output(inputs)
+        return self.output(inputs).clip(0, 1)
 
 
 @dataclass(frozen=True, eq=False)

@@ -123,8 +123,8 @@ def sum_over_partitions(
 ) -> dict[int, Any]:
     """Sum, by key, the arrays that ``measure`` yields once per key and partition.
 
-    The sums are merged in a tree, so no task adds more than ``FAN_IN`` arrays of one key, and
-    ``finish`` reduces each total where it ends up. A few small arrays skip the shuffle.
+    The sums are merged in a tree, about ``FAN_IN`` at a time, and ``finish`` reduces each total
+    where it ends up. A few small arrays skip the shuffle.
     """
     partials = map_to_parcels(rows, measure)
     if partitions <= FAN_IN and partitions * bytes_per_partition <= COLLECT_BYTES:

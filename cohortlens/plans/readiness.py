@@ -224,8 +224,7 @@ def at_risk_outreach_list(spark: SparkSession, data_dir: str) -> DataFrame:
     open_cases = distinct_students(
         spark, data_dir, "campus_id", where=IS_UNLABELLED if means else "false"
     )
-    scored = preprocessor.transform(score(open_cases, bundle, Fill.STORED))
-    explained = with_linear_contributions(scored, bundle.model, means)
+    explained = with_linear_contributions(score(open_cases, bundle, Fill.STORED), bundle, means)
     obstacle = "int(array_position(contributions, array_min(contributions))) - 1"
     cases = cut_lineage(
         explained.selectExpr(

@@ -17,6 +17,9 @@ MODEL_TABLES = ("model_bundles", "model_inputs", "model_trees")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m",
+        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
         # Small tables would otherwise end up in one partition, and hide mistakes between them.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
