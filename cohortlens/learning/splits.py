@@ -251,9 +251,8 @@ class Growth:
         if len(children) > WIDEST_LEVEL:
             trees = self._trees[made[children // 2]]
             by_size = children[np.lexsort((-sums[1, children], trees))]
-            children = np.sort(
-                by_size[np.arange(len(trees)) - np.searchsorted(trees, trees) < WIDEST_LEVEL]
-            )
+            place_in_tree = np.arange(len(trees)) - np.searchsorted(trees, trees)
+            children = np.sort(by_size[place_in_tree < WIDEST_LEVEL])
         parents, sides = made[children // 2], children % 2
         slots = np.full(2 * len(self._nodes), -1)
         slots[2 * parents + sides] = np.arange(len(children))

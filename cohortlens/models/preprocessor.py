@@ -74,6 +74,20 @@ class Preprocessor:
             values.append(f"coalesce(double({source}), {double(filler)})")
         return values
 
+    def display_values(self) -> list[str]:
+        """SQL for what each input is made from, unfilled: a struct of a number and a category."""
+        numeric = _numeric_sources(self.maxima)
+        sources = (
+            (numeric[each.source_field], "NULL")
+            if each.category is None
+            else ("NULL", each.source_field)
+            for each in self.inputs
+        )
+        return [
+            f"struct(double({number}) AS number, string({category}) AS category)"
+            for number, category in sources
+        ]
+
     def scaled_values(self, fill: Fill) -> list[str]:
         """SQL for each input as the models see it."""
         return [

@@ -51,6 +51,25 @@ class Trees:
             order += [node["left_child"], node["right_child"]]
         return cls(np.zeros(1, np.intp), *map(np.array, zip(*records)))
 
+    def to_nodes(self, root: int, names: Sequence[str]) -> list[dict]:
+        """The tree under ``root`` as the records that ``from_nodes`` reads."""
+        order, nodes = [root], []
+        for at in order:
+            node = {"cover": float(self.cover[at]), "left_child": None}
+            if self.is_split[at]:
+                node |= {
+                    "input_name": names[self.input_no[at]],
+                    "threshold": float(self.threshold[at]),
+                    "left_child": len(order),
+                    "right_child": len(order) + 1,
+                    "gain": float(self.gain[at]),
+                }
+                order += [self.left[at], self.left[at] + 1]
+            else:
+                node["leaf_value"] = float(self.value[at])
+            nodes.append(node)
+        return nodes
+
     @classmethod
     def concatenate(cls, parts: Sequence[Trees]) -> Trees:
         starts = np.cumsum([0, *(len(part.left) for part in parts)]).tolist()

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from cohortlens.functions.grades import cgpa_filter_band, likelihood, predicted_status, risk_tier
 from cohortlens.functions.sql import text
 
+Filters = Mapping[str, str] | None
+
 ALL = "ALL"
 
 # The cohort filters, each with the expression that it compares.
@@ -21,13 +23,21 @@ FILTERS = {
 }
 
 
-def filter_cohort(students: DataFrame, filters: Mapping[str, str]) -> DataFrame:
-    """Keep the students who match every filter exactly; the value ``ALL`` sets no condition."""
+def filter_cohort(
+    students: DataFrame, filters: Filters = None, student_ids: Sequence[int] | None = None
+) -> DataFrame:
+    """Keep the students who match every filter exactly and, if ids are given, are among them.
+
+    The value ``ALL`` sets no condition.
+    """
+    filters = filters or {}
     if unknown := sorted(set(filters) - set(FILTERS)):
         raise ValueError(f"Unknown filters {unknown}; choose from {list(FILTERS)}.")
     for name, value in filters.items():
         if value != ALL:
             students = students.where(f"{FILTERS[name]} = {text(value)}")
+    if student_ids is not None:
+        students = students.where(students["student_id"].isin(list(student_ids)))
     return students
 
 

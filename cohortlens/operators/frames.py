@@ -15,6 +15,8 @@ from cohortlens.session import shared_folder
 SUMMARY_ROWS = 100_000
 BROADCAST_ROWS = 500_000
 
+_SPREAD_BYTES = 1 << 20
+
 
 def aggregate(rows: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:
     """Group by ``keys`` and compute the named SQL aggregates."""
@@ -57,7 +59,12 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFram
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out by a unique key ahead of work that costs far more than their bytes suggest."""
+    """Deal rows out by a unique key ahead of work that costs far more than their bytes suggest.
+
+    Every core gets a partition, where adaptive execution would merge a small table into one.
+    """
     spark = rows.sparkSession
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    needed = min(estimated_bytes // _SPREAD_BYTES, configured)
+    return rows.repartition(max(needed, spark.sparkContext.defaultParallelism), *keys)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import math
 import pickle
+import tempfile
 import threading
 import uuid
 import weakref
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 import cohortlens
-from cohortlens.session import shared_folder
+from cohortlens.session import is_local, shared_folder
 from cohortlens.sources.storage import Location
 
 Batches = Iterator[pa.RecordBatch]
@@ -48,7 +49,8 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for module in sorted(root.rglob("*.py")):
                 archive.write(module, module.relative_to(root.parent))
-        target = Location(spark, shared_folder(spark)) / f"cohortlens-{uuid.uuid4().hex}.zip"
+        folder = Path(tempfile.mkdtemp()).as_uri() if is_local(spark) else shared_folder(spark)
+        target = Location(spark, folder) / f"cohortlens-{uuid.uuid4().hex}.zip"
         target.write_bytes(content.getvalue())
         spark.sparkContext.addPyFile(target.uri())
         _shipped.add(spark.sparkContext)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from cohortlens.functions.grades import RISK_TIERS, likelihood, predicted_status
 from cohortlens.functions.sql import array, ratio, text
 from cohortlens.models.bundles import stored_bundle
 from cohortlens.models.classifiers import FOREST
+from cohortlens.operators.cohorts import Filters, filter_cohort
 from cohortlens.operators.frames import aggregate
 from cohortlens.operators.interventions import apply_scenarios, recommend_remedies
 from cohortlens.operators.ordering import top_within
@@ -16,10 +19,12 @@ from cohortlens.sources.storage import Workspace
 from cohortlens.sources.tables import distinct_students, read_lookup, read_table
 
 
-def intervention_transitions(spark: SparkSession, data_dir: str, model: str = FOREST) -> DataFrame:
+def intervention_transitions(
+    spark: SparkSession, data_dir: str, model: str = FOREST, filters: Filters = None
+) -> DataFrame:
     """Give every targeted student's probability and status before and after each intervention."""
     changes = apply_scenarios(
-        distinct_students(spark, data_dir),
+        filter_cohort(distinct_students(spark, data_dir), filters),
         read_lookup(spark, data_dir, "policy_scenarios"),
         stored_bundle(spark, data_dir, model),
     )
@@ -37,13 +42,17 @@ def intervention_transitions(spark: SparkSession, data_dir: str, model: str = FO
 
 
 def intervention_impact(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = FOREST
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: str = FOREST,
+    filters: Filters = None,
 ) -> DataFrame:
     """Estimate what each intervention would do to its cohort's projected placement rate.
 
     Writes the ``transitions`` behind the figures.
     """
-    transitions = intervention_transitions(spark, data_dir, model)
+    transitions = intervention_transitions(spark, data_dir, model, filters)
     totals = aggregate(
         Workspace(spark, output_dir).save("transitions", transitions),
         ["scenario_name"],
@@ -66,10 +75,14 @@ def intervention_impact(
 
 
 def intervention_top_gainers(
-    spark: SparkSession, data_dir: str, model: str = FOREST, count: int = 50
+    spark: SparkSession,
+    data_dir: str,
+    model: str = FOREST,
+    filters: Filters = None,
+    count: int = 50,
 ) -> DataFrame:
     """List the students who would gain most under each intervention."""
-    gains = intervention_transitions(spark, data_dir, model).selectExpr(
+    gains = intervention_transitions(spark, data_dir, model, filters).selectExpr(
         "scenario_name",
         "student_id",
         f"{likelihood('probability_before')} AS baseline_prob",
@@ -85,10 +98,10 @@ def intervention_top_gainers(
 
 
 def intervention_tier_migration(
-    spark: SparkSession, data_dir: str, model: str = FOREST
+    spark: SparkSession, data_dir: str, model: str = FOREST, filters: Filters = None
 ) -> DataFrame:
     """Count how students would move between risk tiers under each intervention."""
-    moves = intervention_transitions(spark, data_dir, model).selectExpr(
+    moves = intervention_transitions(spark, data_dir, model, filters).selectExpr(
         "scenario_name",
         f"{risk_tier('probability_before')} AS tier_before",
         f"{risk_tier('probability_after')} AS tier_after",
@@ -111,7 +124,12 @@ def intervention_tier_migration(
     )
 
 
-def remediation_plan(spark: SparkSession, data_dir: str, model: str = FOREST) -> DataFrame:
+def remediation_plan(
+    spark: SparkSession,
+    data_dir: str,
+    model: str = FOREST,
+    student_ids: Sequence[int] | None = None,
+) -> DataFrame:
     """Give every student the actions their profile calls for, each with its projected gain."""
-    students = distinct_students(spark, data_dir)
+    students = filter_cohort(distinct_students(spark, data_dir), student_ids=student_ids)
     return recommend_remedies(students, stored_bundle(spark, data_dir, model))

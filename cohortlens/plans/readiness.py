@@ -1,8 +1,12 @@
-"""Readiness reports for placement officers: headline figures, rosters and who to reach out to."""
+"""Readiness reports for placement officers: headline figures, rosters and who to reach out to.
+
+``model`` is the name or family of a served model. ``filters`` narrow the cohort by department,
+gender, placement_training, extracurricular_activities or cgpa_band.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +20,7 @@ from cohortlens.models.classifiers import FOREST, LOGISTIC
 from cohortlens.models.preprocessor import Fill
 from cohortlens.models.scoring import score
 from cohortlens.operators import thresholds
-from cohortlens.operators.cohorts import ALL, FILTERS, filter_cohort, with_readiness
+from cohortlens.operators.cohorts import ALL, FILTERS, Filters, filter_cohort, with_readiness
 from cohortlens.operators.contributions import input_means, with_linear_contributions
 from cohortlens.operators.frames import aggregate, broadcast_if_small, cut_lineage, named
 from cohortlens.operators.ordering import rank_within
@@ -64,10 +68,13 @@ _PLACEMENT_RATE = "100D * placed_count / cohort_size AS placement_rate"
 _MEAN_LIKELIHOOD = "total_tenths / (10 * cohort_size) AS mean_likelihood"
 
 
-def campus_kpis(spark: SparkSession, data_dir: str, model: str = FOREST) -> DataFrame:
+def campus_kpis(
+    spark: SparkSession, data_dir: str, model: str = FOREST, filters: Filters = None
+) -> DataFrame:
     """Give each campus its size, projected placements, critical cases and mean likelihood."""
+    scored = _scored(spark, data_dir, model, filters)
     # Counting by likelihood first leaves at most 1001 rows per campus, however large it is.
-    levels = aggregate(_scored(spark, data_dir, model), ["campus_id", "tenths"], **_COHORT_SUMS)
+    levels = aggregate(scored, ["campus_id", "tenths"], **_COHORT_SUMS)
     level = f"struct(tenths, int(least(cohort_size, {TOP_LIKELIHOODS})) AS copies)"
     highest = f"slice(sort_array(collect_list({level}), false), 1, {TOP_LIKELIHOODS})"
     likelihoods = "flatten(transform(highest, each -> array_repeat(each.tenths / 10, each.copies)))"
@@ -106,9 +113,11 @@ def filtered_cohort_kpis(spark: SparkSession, data_dir: str, model: str = FOREST
     )
 
 
-def readiness_by_cgpa_band(spark: SparkSession, data_dir: str, model: str = FOREST) -> DataFrame:
+def readiness_by_cgpa_band(
+    spark: SparkSession, data_dir: str, model: str = FOREST, filters: Filters = None
+) -> DataFrame:
     """Break each campus's projected readiness down by grade band."""
-    scored = _scored(spark, data_dir, model, where="cgpa >= 0 AND cgpa <= 10")
+    scored = _scored(spark, data_dir, model, filters, where="cgpa >= 0 AND cgpa <= 10")
     return aggregate(
         scored.selectExpr("*", f"{cgpa_band_no('cgpa')} AS band_no"),
         ["campus_id", "band_no"],
@@ -118,9 +127,11 @@ def readiness_by_cgpa_band(spark: SparkSession, data_dir: str, model: str = FORE
     )
 
 
-def risk_tier_histogram(spark: SparkSession, data_dir: str, model: str = FOREST) -> DataFrame:
+def risk_tier_histogram(
+    spark: SparkSession, data_dir: str, model: str = FOREST, filters: Filters = None
+) -> DataFrame:
     """Count students by risk tier and by 30 bins of likelihood."""
-    binned = _scored(spark, data_dir, model).selectExpr(
+    binned = _scored(spark, data_dir, model, filters).selectExpr(
         f"{risk_tier('probability')} AS risk_tier",
         f"int(least(tenths * {HISTOGRAM_BINS} div 1000, {HISTOGRAM_BINS - 1})) AS bin_no",
     )
@@ -138,7 +149,7 @@ def export_cohort_roster(
     data_dir: str,
     output_dir: str | None = None,
     model: str = FOREST,
-    filters: Mapping[str, str] | None = None,
+    filters: Filters = None,
     student_ids: Sequence[int] | None = None,
 ) -> DataFrame:
     """Export each campus's readiness roster, the most likely students first.
@@ -146,9 +157,7 @@ def export_cohort_roster(
     ``filters`` and ``student_ids`` narrow the cohort before it is scored. Writes CSV files:
     ``rosters``, in a folder per campus whose files follow the ranks, and the input ``template``.
     """
-    students = filter_cohort(distinct_students(spark, data_dir, "campus_id"), filters or {})
-    if student_ids is not None:
-        students = students.where(F.col("student_id").isin(list(student_ids)))
+    students = filter_cohort(distinct_students(spark, data_dir, "campus_id"), filters, student_ids)
     scored = with_readiness(score(students, stored_bundle(spark, data_dir, model), Fill.ZERO))
     shown = (*ROSTER_FIELDS, "placement_prob", "risk_tier", "predicted_status")
     # Ranking samples its input before it shuffles it; saved scores need not be computed twice.
@@ -241,8 +250,10 @@ def at_risk_outreach_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("student_id", "campus_id", "outreach_rank", *cases.columns[2:])
 
 
-def _scored(spark: SparkSession, data_dir: str, model: str, where: str = "true") -> DataFrame:
+def _scored(
+    spark: SparkSession, data_dir: str, model: str, filters: Filters = None, where: str = "true"
+) -> DataFrame:
     """Distinct students with their ``probability`` and their likelihood in ``tenths``."""
-    students = distinct_students(spark, data_dir, "campus_id", where=where)
+    students = filter_cohort(distinct_students(spark, data_dir, "campus_id", where=where), filters)
     scored = score(students, stored_bundle(spark, data_dir, model), Fill.ZERO)
     return scored.selectExpr("*", f"{likelihood_tenths('probability')} AS tenths")

@@ -153,3 +153,14 @@ def test_derived_features_add_little_to_a_linear_model(spark, medium_data, prepa
     raw, derived = rows_of(result, "input_set")
     assert derived["input_count"] - raw["input_count"] == 27
     assert 0.85 < raw["roc_auc"] == pytest.approx(derived["roc_auc"], abs=0.01)
+
+
+def test_three_importance_measures_are_comparable_shares(spark, medium_data, prepared_dir):
+    result = diagnostics.forest_importance_comparison(
+        spark, medium_data, prepared_dir=prepared_dir, trees=15
+    )
+    ranked = result.toPandas().sort_values("impurity_rank").set_index("input_name")
+    shares = ranked.filter(like="share")
+    np.testing.assert_allclose(shares.sum(), [1, 1, 1])
+    assert (shares >= 0).all(axis=None) and shares.impurity_share.is_monotonic_decreasing
+    assert "placement_readiness_score" in shares.index[:10]

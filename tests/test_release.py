@@ -1,16 +1,27 @@
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from cohortlens.models.bundles import Bundle, BundleError, has_bundle, load_bundle, save_bundle
+from cohortlens.models.bundles import (
+    Bundle,
+    BundleError,
+    has_bundle,
+    load_bundle,
+    save_bundle,
+    stored_bundles,
+)
 from cohortlens.models.classifiers import LogisticModel
+from cohortlens.models.preprocessor import Fill
+from cohortlens.models.scoring import score_each
 from cohortlens.models.smoke_test import smoke_test
 from cohortlens.plans import release, scoring
 from cohortlens.plans.sql import statement
 from cohortlens.sources.storage import Location, Workspace
+from cohortlens.sources.tables import labelled_students
 from tests.support import add_file, request, rows_of, run_sql, student
 
 
@@ -19,6 +30,13 @@ def root(spark, output_dir):
     return Location(spark, output_dir)
 
 
+@pytest.fixture(scope="module")
+def finished_release(spark, small_data, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("release"))
+    release.build_model_release(spark, small_data, folder)
+    return folder
+
+
 def edit_bundles(data_dir: str, family: str, **changes) -> None:
     path = Path(data_dir) / "model_bundles.parquet"
     for file in path.glob("*.parquet") if path.is_dir() else [path]:
@@ -80,11 +98,13 @@ def test_a_bundle_without_maxima_is_refused_or_skipped(spark, data_dir, caplog):
     assert "Skipping random_forest" in caplog.text
 
 
-def test_a_stopped_release_resumes_to_the_same_result(spark, small_data, output_dir, monkeypatch):
+def test_a_stopped_release_resumes_to_the_same_result(
+    spark, small_data, finished_release, output_dir, monkeypatch
+):
     def stop(*arguments):
         raise InterruptedError
 
-    unbroken = rows_of(release.build_model_release(spark, small_data), "model_family")
+    unbroken = rows_of(Workspace(spark, finished_release).load("run_metadata"), "model_family")
     for stage in ("fit_standard_models", "smoke_test"):
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(release, stage, stop)
@@ -117,3 +137,21 @@ def test_retraining_stages_only_models_that_pass(spark, small_data, data_dir, ou
     staged = Workspace(spark, output_dir) / "staged_bundles"
     assert load_bundle(staged, "forest").baseline["f1"] == forest["f1"]
     assert not has_bundle(staged, "boosted")
+
+
+def test_a_served_release_scores_as_it_was_trained(spark, small_data, finished_release, tmp_path):
+    data_dir = str(tmp_path / "data")
+    release.serve_release(spark, finished_release, data_dir)
+    with pytest.raises(FileExistsError):
+        release.serve_release(spark, finished_release, data_dir)
+    bundles = stored_bundles(spark, data_dir)
+    assert [bundle.name for bundle in bundles] == [
+        "logistic_regression",
+        "random_forest",
+        "xgboost",
+    ]
+    by_family = [replace(bundle, name=bundle.model.family) for bundle in bundles]
+    scored = rows_of(score_each(labelled_students(spark, small_data), by_family, Fill.STORED))
+    served = {(row["model_name"], row["student_id"]): row["probability"] for row in scored}
+    for row in rows_of(Workspace(spark, finished_release).load("test_scores")):
+        assert served[row["model_family"], row["student_id"]] == pytest.approx(row["probability"])
