@@ -36,7 +36,7 @@ def logged_scores(log: DataFrame) -> DataFrame:
 
 
 def check_window(window: int) -> None:
-    """Refuse a window that is too short to judge or too long to count as recent."""
+    """Refuse a window that is too short to measure or too long to count as recent."""
     if not FEWEST_PREDICTIONS <= window <= LARGEST_WINDOW:
         raise ValueError(
             f"The window must be {FEWEST_PREDICTIONS} to {LARGEST_WINDOW}, not {window}."

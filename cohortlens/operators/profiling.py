@@ -7,7 +7,7 @@ from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame, Row
 
-from cohortlens.functions.sql import array, double, text
+from cohortlens.functions.sql import array, clamp, double, text
 from cohortlens.operators.frames import aggregate, collect_summary, cut_lineage
 from cohortlens.operators.ordering import running_totals
 
@@ -194,4 +194,6 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     first, second = f"{names}[{firsts}[couple]]", f"{names}[{seconds}[couple]]"
     both_ways = f"""array_distinct(array(named_struct('field_a', {first}, 'field_b', {second}),
         named_struct('field_a', {second}, 'field_b', {first})))"""
-    return moments.selectExpr(f"inline({both_ways})", "n", "correlation")
+    return moments.selectExpr(
+        f"inline({both_ways})", "n", f"{clamp('correlation', -1, 1)} AS correlation"
+    )

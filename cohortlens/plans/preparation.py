@@ -163,7 +163,7 @@ def model_input_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the training set's class imbalance and give the weights that correct it."""
+    """Measure the training set's class imbalance and give the weights that correct it."""
     return class_weights(_labels(spark, data_dir))
 
 

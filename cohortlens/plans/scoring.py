@@ -117,9 +117,9 @@ def score_prediction_requests(
     """
     requests = read_table(spark, data_dir, "prediction_requests").distinct()
     bundles, checked = concurrently(
-        spark, lambda: stored_bundles(spark, data_dir), lambda: cut_lineage(
-            check_requests(requests)
-        )
+        spark,
+        lambda: stored_bundles(spark, data_dir),
+        lambda: cut_lineage(check_requests(requests)),
     )
     workspace = Workspace(spark, output_dir)
     answers, rejected = workspace.save_all(

@@ -9,7 +9,7 @@ from cohortlens.operators.frames import aggregate
 from cohortlens.session import concurrently
 from cohortlens.sources.storage import KeyedTable, Workspace
 from cohortlens.sources.tables import stream_table
-from cohortlens.streaming.runner import run_stream, state_on_disk, unchanged
+from cohortlens.streaming.runner import first_deliveries, run_stream, state_on_disk, unchanged
 
 
 def stream_merge_outcomes(
@@ -26,7 +26,7 @@ def stream_merge_outcomes(
     facts = ("reported_at", "report_id", "campus_id")
     labelled = reports.where(IS_LABELLED).selectExpr("student_id", *facts, f"{LABEL} AS label")
     students = aggregate(
-        labelled.dropDuplicates(["report_id"]),
+        first_deliveries(labelled, "report_id"),
         ["student_id"],
         newest=f"max(struct({', '.join(facts)}, label))",
         report_count="count(*)",
@@ -34,7 +34,7 @@ def stream_merge_outcomes(
     )
     newest = (f"newest.{name}" for name in ("report_id", "reported_at", "campus_id", "label"))
     changes = students.select("student_id", *newest, "report_count", "conflicting")
-    unlabelled = reports.where(IS_UNLABELLED).dropDuplicates(["report_id"])
+    unlabelled = first_deliveries(reports.where(IS_UNLABELLED), "report_id")
 
     workspace = Workspace(spark, output_dir)
     outcomes = KeyedTable(workspace / "outcomes", ["student_id"], changes.schema)

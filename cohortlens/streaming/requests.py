@@ -13,7 +13,7 @@ from cohortlens.sources.payloads import check_requests, rejections
 from cohortlens.sources.prediction_log import open_log
 from cohortlens.sources.storage import Workspace
 from cohortlens.sources.tables import stream_table
-from cohortlens.streaming.runner import run_stream, state_on_disk, unchanged
+from cohortlens.streaming.runner import first_deliveries, run_stream, state_on_disk, unchanged
 
 
 def stream_score_and_log(
@@ -50,7 +50,7 @@ def stream_quarantine_requests(
 
 def _checked(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
     requests = stream_table(spark, data_dir, "prediction_requests", files_per_batch)
-    return check_requests(requests.dropDuplicates(["request_id"]))
+    return check_requests(first_deliveries(requests, "request_id"))
 
 
 def _acceptances(checked: DataFrame) -> DataFrame:

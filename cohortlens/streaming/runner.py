@@ -6,8 +6,10 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens.operators.tasks import Batches
 from cohortlens.session import concurrently
 from cohortlens.sources.storage import KeyedTable, Location, Table
 
@@ -30,6 +32,20 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_STATE_STORE)
 
 
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """One row per numeric ``key``, however late its copies come.
+
+    Copies are first dropped within each Arrow batch, so that a storm of retries is not shuffled to
+    the one task that holds its key.
+    """
+
+    def without_copies(batches: Batches) -> Batches:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates([key])
+
+
 def unchanged(batch: DataFrame) -> DataFrame:
     """For a table that takes each batch as it is."""
     return batch

@@ -13,7 +13,7 @@ from cohortlens.plans.preparation import PreparedData
 from cohortlens.plans.sql import statement
 from cohortlens.sources.storage import Workspace
 from cohortlens.sources.tables import labelled_students
-from tests.support import BLANK, add_file, rows_of, run_sql, student
+from tests.support import BLANK, add_file, prediction, rows_of, run_sql, student
 
 LABELLED = "SELECT DISTINCT * FROM students WHERE placement_status IN ('Placed', 'NotPlaced')"
 
@@ -111,3 +111,11 @@ def test_log_quartiles_stay_within_their_rank_error(spark, medium_data):
         for name, share in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
             assert (values < row[name]).sum() <= (share + 0.001) * len(values) + 1
             assert (values <= row[name]).sum() >= (share - 0.001) * len(values) - 1
+
+
+def test_log_quartiles_of_one_value_and_of_none(spark, data_dir):
+    add_file(data_dir, "prediction_log", [prediction(1, 0.25), prediction(2, None)])
+    summaries = rows_of(exploration.approximate_log_quantiles(spark, data_dir))
+    found = {row["field_name"]: list(row.values())[2:] for row in summaries}
+    assert found["probability_placed"] == [1, *[0.25] * 6]
+    assert found["cgpa"] == [0, *[None] * 6]
