@@ -33,27 +33,42 @@ def read_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     return aggregate(usable, ["doc_id"], label="max(label)")
 
 
+def readable(text: Column | str) -> Column:
+    """The text as Python can take it: null becomes empty and broken UTF-8 becomes U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    while name in map(str.lower, rows.columns):
+        name += "_"
+    return name
+
+
 def in_fold(fold_no: int, folds: int) -> Column:
     """Whether the CRC-32 of doc_id, as text, leaves this remainder. False for a null id."""
     return F.expr(f"crc32(binary(string(doc_id))) % {folds} <=> {fold_no}")
 
 
-def with_row_numbers(rows: DataFrame, name: str = "row_no") -> DataFrame:
-    """Store narrow rows with a unique number each, which stays the same if an executor is lost."""
-    return cut_lineage(rows.withColumn(name, F.monotonically_increasing_id()))
+def with_row_numbers(rows: DataFrame) -> DataFrame:
+    """Store the rows with a unique ``row_no``, which stays the same if an executor is lost."""
+    return cut_lineage(rows.withColumn("row_no", F.monotonically_increasing_id()))
 
 
-def sample_texts(rows: DataFrame, per_stratum: int) -> DataFrame:
-    """From rows of doc_id, stratum and text, up to ``per_stratum`` different texts per stratum.
+def sample_texts(texts: DataFrame, eligible: DataFrame, per_stratum: int) -> DataFrame:
+    """Rows of stratum and text: the different texts of up to ``per_stratum`` ids per stratum.
 
-    The draw goes by a hash of the id, so it reads no text and does not depend on partitioning.
+    ``eligible`` has doc_id and stratum; ``texts`` has doc_id, text and perhaps the stratum too.
+    The draw goes by a hash of the id, so it moves no text and does not depend on partitioning.
     """
-    ticketed = rows.selectExpr("stratum", "xxhash64(doc_id) AS ticket", "text")
-    tickets = ticketed.select("stratum", "ticket").distinct()
+    ticket = F.xxhash64("doc_id")
+    tickets = eligible.select("stratum", ticket.alias("ticket")).distinct()
     drawn = top_within(tickets, ["stratum"], ["ticket"], per_stratum, "place").drop("place")
-    chosen = ticketed.join(broadcast_if_small(drawn), ["stratum", "ticket"], "left_semi")
-    one_per_id = aggregate(chosen, ["stratum", "ticket"], text="coalesce(min(text), '')")
-    return cut_lineage(one_per_id.select("stratum", "text").distinct())
+    ticketed = texts.withColumn("ticket", ticket)
+    shared = [name for name in drawn.columns if name in ticketed.columns]
+    chosen = ticketed.join(broadcast_if_small(drawn), shared)
+    one_per_id = aggregate(chosen, ["stratum", "ticket"], text="min(text)")
+    return cut_lineage(one_per_id.select("stratum", readable("text").alias("text")).distinct())
 
 
 def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import exact_copies, packing, quality_rules, sharding, tokens
-from cohortlens.llm.corpus import read_documents
+from cohortlens.llm import (
+    exact_copies,
+    language,
+    near_copies,
+    packing,
+    pii,
+    quality_model,
+    quality_rules,
+    sharding,
+    tokens,
+    toxicity,
+)
+from cohortlens.llm.corpus import in_fold, read_documents, read_labels
+from cohortlens.operators.frames import cut_lineage
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -14,6 +28,10 @@ END_OF_DOCUMENT = 1
 SHARDS = 24
 ID_BYTES = 8
 
+KEY_SETTING = "spark.cohortlens.surrogates.secret"
+# Whoever knows the key can test guesses at the originals, so this one is for trials only.
+TRIAL_KEY = "cohortlens-trial"
+
 # What ``exact_copy_groups`` returns, as DuckDB SQL.
 EXACT_COPY_GROUPS_SQL = r"""
 WITH bodies AS (
@@ -29,6 +47,21 @@ WINDOW ranked AS (PARTITION BY body ORDER BY code_points DESC, doc_id NULLS LAST
 """
 
 
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its text with surrogates for personal data, and where those stand in it."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    rewritten = pii.replace_entities(docs, surrogate_key(spark))
+    return rewritten.selectExpr("doc_id", "text", "size(spans) AS n_replaced", "spans")
+
+
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The key in the session's ``KEY_SETTING``, or with a warning the public ``TRIAL_KEY``."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        logging.getLogger(__name__).warning("%s is unset; using the public key.", KEY_SETTING)
+    return (key or TRIAL_KEY).encode()
+
+
 def token_digests(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -43,6 +76,29 @@ def token_digests(
     )
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its language and segments by a model that a held-out fifth took no part in."""
+    docs = read_documents(spark, data_dir).withColumn("held_out", in_fold(0, folds=5))
+    model = language.train_language_model(docs.where("NOT held_out"))
+    labelled = language.identify_languages(docs, model)
+    return labelled.select("doc_id", "held_out", "lang_pred", "score", "segments")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its toxicity by a model that a held-out quarter took no part in."""
+    held_out = in_fold(2, folds=4)
+    docs, labels = read_documents(spark, data_dir), read_labels(spark, data_dir, "toxic")
+    model = toxicity_model_from_labels(docs.where(~held_out), labels.where(~held_out))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def toxicity_model_from_labels(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Take label 1 as confirmed. Label 0 serves only to estimate the toxic share of the corpus."""
+    prior = labels.selectExpr("coalesce(avg(label), 0D)").first()[0]
+    return toxicity.train_toxicity_model(docs, labels.where("label = 1"), prior)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its text statistics and whether the rules and the outlier test keep it."""
     return quality_rules.judge_documents(read_documents(spark, data_dir))
@@ -75,6 +131,22 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_copies.find_copies(read_documents(spark, data_dir)).drop("text_hash")
 
 
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its class of similar texts and its number of links at a similarity of 0.8."""
+    return near_copies.find_near_copies(read_documents(spark, data_dir)).drop("text_hash")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its quality by a model that never saw the labels of a held-out quarter."""
+    held_out = in_fold(2, folds=4)
+    described = quality_model.describe(read_documents(spark, data_dir))
+    described = cut_lineage(described.select("doc_id", "statistics"))
+    labels = read_labels(spark, data_dir, "quality").where(~held_out)
+    model = quality_model.train_quality_model(described, labels)
+    scored = quality_model.score_quality(described, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def packing_manifest(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.corpus import with_row_numbers
+from cohortlens.llm.corpus import readable, with_row_numbers
 from cohortlens.llm.tokens import library_encoder
-from cohortlens.llm.words import offsets, readable, slices
+from cohortlens.llm.words import offsets, slices
 from cohortlens.operators.frames import aggregate, broadcast_if_small, collect_summary, small_table
 from cohortlens.operators.ordering import rank_within
 from cohortlens.operators.tasks import Batches, ship_package
@@ -65,17 +65,17 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
 
     Pieces of equal length take their seats in the order of a hash of doc_id and start.
     """
-    pieces = with_row_numbers(pieces.drop("sequence_id", "offset"), "_row_no")
+    wrapped = ("struct(*) AS piece", "length", "xxhash64(doc_id, start) AS mix")
+    pieces = with_row_numbers(pieces.drop("sequence_id", "offset").selectExpr(*wrapped))
     histogram = collect_summary(aggregate(pieces, ["length"], n="count(*)"), "lengths", window)
     patterns = plan_windows(dict(histogram), window)
     seats = broadcast_if_small(small_table(pieces.sparkSession, _seats(patterns), _SEATS))
-    order = [F.xxhash64("doc_id", "start"), "_row_no"]
-    ranked = rank_within(pieces, ["length"], order, "_rank")
-    is_own = F.expr("length = seat_length AND _rank BETWEEN first_rank AND last_rank")
+    ranked = rank_within(pieces, ["length"], ["mix", "row_no"], "rank")
+    is_own = F.expr("length = seat_length AND rank BETWEEN first_rank AND last_rank")
     return ranked.join(seats, is_own).selectExpr(
-        *pieces.columns[:-1],
-        "first_window + (_rank - first_rank) div per_window AS sequence_id",
-        "first_offset + (_rank - first_rank) % per_window * length AS offset",
+        "piece.*",
+        "first_window + (rank - first_rank) div per_window AS sequence_id",
+        "first_offset + (rank - first_rank) % per_window * length AS offset",
     )
 
 

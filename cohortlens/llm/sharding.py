@@ -66,10 +66,12 @@ def assign_shards(
     the same key, or none, share a shard, and repeated rows each get a slot. No task holds a whole
     shard. Columns that already have these names are replaced; an empty table stays empty.
     """
-    placed = with_row_numbers(rows.drop("slot").withColumn("shard", shard_of(key, tree)), "_row_no")
-    order = [F.xxhash64(key), key, *tie_breakers, "_row_no"]
-    ranked = rank_within(placed, ["shard"], order, "_place")
-    return ranked.withColumn("slot", F.col("_place") - 1).drop("_row_no", "_place", "_place_total")
+    placed = rows.drop("shard", "slot").select(
+        F.struct("*").alias("row"), shard_of(key, tree).alias("shard"), F.xxhash64(key).alias("mix")
+    )
+    order = ["mix", *(F.col("row")[name] for name in (key, *tie_breakers)), "row_no"]
+    ranked = rank_within(with_row_numbers(placed), ["shard"], order, "place")
+    return ranked.selectExpr("row.*", "shard", "place - 1 AS slot")
 
 
 def write_shards(rows: DataFrame, tree: Sequence[Shard], path: str, key: str = "doc_id") -> None:

@@ -49,7 +49,7 @@ def read_tokenizer(spark: SparkSession, name: str, folder: str | None = None) ->
 
 
 def encode(docs: DataFrame, definition: str, and_decode: bool = False) -> DataFrame:
-    """Add ``ids``, each whole text's tokens by the automaton, and optionally their ``decoded`` text.
+    """Add ``ids``, each whole text's tokens by the automaton, and if asked their ``decoded`` text.
 
     The ids equal those of the tokenizers library without added special tokens, truncation or
     padding. A null or empty text has no ids and decodes to the empty text. Rows are independent,

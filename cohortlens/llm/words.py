@@ -17,31 +17,28 @@ import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.llm.corpus import readable
 from cohortlens.operators.tasks import ship_package
 
 # A task's working memory is a small multiple of this, or of its longest text.
 SLICE_BYTES = 1 << 20
 
 
-def readable(text: Column | str) -> Column:
-    """The text as Python can take it: null becomes empty and broken UTF-8 becomes U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
-
-
 def over_texts(
-    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str
+    spark: SparkSession, compute: Callable[..., pa.Array], returns: str, *more: Column
 ) -> Column:
-    """A column of SQL type ``returns`` that ``compute`` makes from slices of the column text."""
+    """A column of SQL type ``returns`` that ``compute`` makes from slices of text and ``more``."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in slices(texts):
-                yield compute(texts[rows])
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for rows in slices(columns[0]):
+                yield compute(*(column[rows] for column in columns))
 
     ship_package(spark)
     # Catalyst would copy a deterministic function into later filters, and so compute it twice.
     vectorised = F.arrow_udf(apply, returns).asNondeterministic()
-    return vectorised(readable("text"))
+    return vectorised(readable("text"), *more)
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
