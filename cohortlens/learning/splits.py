@@ -7,6 +7,7 @@ whole numbers are exact, so the trees do not depend on how the rows are divided
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -16,9 +17,6 @@ import numpy as np
 from cohortlens.models.trees import Trees, gather
 
 BINS = 32
-# A tree splits at most this many nodes per level, its largest. That bounds both the histograms
-# and the model, however many rows there are.
-WIDEST_LEVEL = 256
 # A block's sums of signal and of size each stay below this, so one double holds both exactly.
 SUM_LIMIT = 2.0**26
 
@@ -63,6 +61,15 @@ class Splits(NamedTuple):
     gains: np.ndarray
     sums: np.ndarray
 
+    def to_matrix(self) -> np.ndarray:
+        """One row of numbers per node."""
+        return np.column_stack([self.input_nos, self.cuts, self.gains, *self.sums])
+
+    @classmethod
+    def from_matrix(cls, matrix: np.ndarray) -> Splits:
+        sums = np.stack([matrix[:, 3:5], matrix[:, 5:]])
+        return cls(*matrix[:, :2].T.astype(np.intp), matrix[:, 2], sums)
+
 
 class Level(NamedTuple):
     """How rows leave a level's open nodes: ``slots`` numbers their open children, -1 the others."""
@@ -105,13 +112,21 @@ class Sample:
         self,
         bins: np.ndarray,
         rows: np.ndarray,
-        trees: np.ndarray,
+        nodes: np.ndarray,
         signal: np.ndarray,
         size: np.ndarray,
     ):
-        self.bins, self.rows, self.nodes = bins, rows, trees
+        self.bins, self.rows, self.nodes = bins, rows, nodes
         self.amounts = signal * SUM_LIMIT + size
 
+    def at(self, nodes: np.ndarray) -> Sample:
+        """The rows at some of the nodes, which are numbered anew from 0."""
+        slots = np.full(nodes.max(initial=0) + 2, -1)
+        slots[nodes] = np.arange(len(nodes))
+        part = copy.copy(self)
+        part._keep(slots.take(self.nodes, mode="clip"))
+        return part
+
     def descend(self, level: Level) -> None:
         self._keep(level.slots.take(self._children(level)))
 
@@ -216,59 +231,74 @@ def best_splits(rule: SplitRule, candidates: np.ndarray, histogram: Histogram) -
 class Growth:
     """Some trees that grow together, one level per histogram.
 
-    ``draw_inputs`` gives the candidate inputs of nodes from their tree and their position in it,
-    counted as in a binary heap. ``sample`` gives the rows that the trees learn from in a block.
+    ``draw_inputs`` gives the candidate inputs of nodes from their tree's number and their position
+    in it, counted as in a binary heap. Subtrees start from the ``positions`` of their roots. A node
+    whose size is at most ``parked_size`` is not opened, but left for a subtree to be grown at.
     """
 
     def __init__(
         self,
         rule: SplitRule,
-        trees: int,
         draw_inputs: Callable[[np.ndarray, np.ndarray], np.ndarray],
-        sample: Callable[..., Sample],
+        tree_nos: np.ndarray,
+        positions: np.ndarray | int = 1,
+        parked_size: float = 0,
     ):
-        self.rule, self.sample, self.levels = rule, sample, []
-        self._draw_inputs, self._tree_count, self._node_count = draw_inputs, trees, trees
-        self._sums, self._splits = [], []
-        self._open(np.arange(trees), np.arange(trees), np.ones(trees, np.int64))
+        self.rule, self.draw_inputs, self._parked_size = rule, draw_inputs, parked_size
+        self.node_count = self._root_count = len(tree_nos)
+        self._is_at_roots = True
+        self._sums = [np.zeros((2, len(tree_nos)))]
+        self._splits, self._parked = [np.zeros((4, 0), np.int64)], [np.zeros((4, 0), np.int64)]
+        self._open(*np.broadcast_arrays(np.arange(len(tree_nos)), tree_nos, positions))
 
     @property
     def is_done(self) -> bool:
-        return not len(self._nodes)
+        return not len(self.nodes)
 
-    def extend(self, splits: Splits) -> None:
-        """Make the worthwhile splits, and open those of their children that can split again."""
+    def extend(self, splits: Splits) -> Level:
+        """Make the worthwhile splits, and open or park those children that can split again."""
         made = np.flatnonzero(splits.gains > self.rule.min_gain)
-        if not self.levels:
-            self._sums.append(splits.sums.sum(axis=2))
-        sums = splits.sums[:, made].reshape(2, -1)
+        if self._is_at_roots:
+            self._sums, self._is_at_roots = [splits.sums.sum(axis=2)], False
+        signal, size = sums = splits.sums[:, made].reshape(2, -1)
         self._sums.append(sums)
         self._splits.append(
-            (self._nodes[made], splits.input_nos[made], splits.cuts[made], splits.gains[made])
+            (self.nodes[made], splits.input_nos[made], splits.cuts[made], splits.gains[made])
         )
-        deeper = len(self.levels) + 1 < self.rule.max_depth
-        children = np.flatnonzero(deeper & self.rule.can_split(*sums))
-        if len(children) > WIDEST_LEVEL:
-            trees = self._trees[made[children // 2]]
-            by_size = children[np.lexsort((-sums[1, children], trees))]
-            place_in_tree = np.arange(len(trees)) - np.searchsorted(trees, trees)
-            children = np.sort(by_size[place_in_tree < WIDEST_LEVEL])
-        parents, sides = made[children // 2], children % 2
-        slots = np.full(2 * len(self._nodes), -1)
-        slots[2 * parents + sides] = np.arange(len(children))
-        self.levels.append(Level(splits.input_nos, splits.cuts.astype(np.uint8), slots))
-        self._open(
-            self._node_count + children, self._trees[parents], 2 * self._positions[parents] + sides
+        parents, numbers = made.repeat(2), np.arange(len(size))
+        positions = 2 * self._positions[parents] + numbers % 2
+        children = np.array(
+            [self.node_count + numbers, self._tree_nos[parents], positions, size.astype(np.int64)]
         )
-        self._node_count += 2 * len(made)
+        unfinished = (positions >> self.rule.max_depth == 0) & self.rule.can_split(signal, size)
+        opened = np.flatnonzero(unfinished & (size > self._parked_size))
+        self._parked.append(children[:, unfinished & (size <= self._parked_size)])
+        slots = np.full(2 * len(self.nodes), -1)
+        slots[2 * parents[opened] + opened % 2] = np.arange(len(opened))
+        self.node_count += len(size)
+        self._open(*children[:3, opened])
+        return Level(splits.input_nos, splits.cuts.astype(np.uint8), slots)
+
+    def complete(self, sample: Sample) -> Trees:
+        """Grow level after level from rows that are all at hand."""
+        while True:
+            histogram = Histogram.of_block(sample.sums(self.candidates))
+            level = self.extend(best_splits(self.rule, self.candidates, histogram))
+            if self.is_done:
+                return self.trees()
+            sample.descend(level)
+
+    def parked(self) -> np.ndarray:
+        """Four rows: the parked nodes, their trees' numbers, their positions and their sizes."""
+        return np.concatenate(self._parked, axis=1)
 
     def trees(self) -> Trees:
         """The trees so far, with bin numbers as thresholds. Inner nodes have values too."""
         nodes, input_nos, cuts, gains = map(np.concatenate, zip(*self._splits))
         signal, size = np.concatenate(self._sums, axis=1)
-        mass, count = self.rule.mass(signal, size), self._node_count
+        mass, count = self.rule.mass(signal, size), self.node_count
         trees = Trees(
-            roots=np.arange(self._tree_count),
+            roots=np.arange(self._root_count),
             left=np.arange(count, dtype=np.int32),
             input_no=np.zeros(count, np.int16),
             threshold=np.full(count, np.inf),
@@ -276,10 +306,10 @@ class Growth:
             cover=self.rule.mass_unit * mass,
             gain=np.zeros(count, np.float32),
         )
-        trees.left[nodes] = np.arange(self._tree_count, count, 2)
+        trees.left[nodes] = np.arange(self._root_count, count, 2)
         trees.input_no[nodes], trees.threshold[nodes], trees.gain[nodes] = input_nos, cuts, gains
         return trees
 
-    def _open(self, nodes: np.ndarray, trees: np.ndarray, positions: np.ndarray) -> None:
-        self._nodes, self._trees, self._positions = nodes, trees, positions
-        self.candidates = self._draw_inputs(trees, positions)
+    def _open(self, nodes: np.ndarray, tree_nos: np.ndarray, positions: np.ndarray) -> None:
+        self.nodes, self._tree_nos, self._positions = nodes, tree_nos, positions
+        self.candidates = self.draw_inputs(tree_nos, positions)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortlens.operators.frames import aggregate, collect_summary
-from cohortlens.operators.tasks import to_matrix
+from cohortlens.operators.tasks import to_byte_rows, to_matrix
 
 
 class Batch(NamedTuple):
@@ -24,6 +24,8 @@ class Batch(NamedTuple):
     @classmethod
     def from_arrow(cls, batch: pa.RecordBatch) -> Batch:
         columns = (batch[name].to_numpy() for name in ("student_id", "label", "fold_no"))
+        if "bins" in batch.schema.names:
+            return cls(*columns, to_byte_rows(batch["bins"], len(batch["bins"][0].as_py())))
         return cls(*columns, to_matrix(batch["inputs"]))
 
     def outside(self, fold_no: int | None) -> np.ndarray:
@@ -53,6 +55,7 @@ class TrainingSet:
         )
         self._summary = collect_summary(summary, "folds")
         self.size = sum(row.n for row in self._summary)
+        self.positives = sum(row.n for row in self._summary if row.label)
         self.folds = sorted({row.fold_no for row in self._summary})
         self.has_both_labels = len({row.label for row in self._summary}) == 2
         self.partitions = 1 + max((row.last_part for row in self._summary), default=0)

@@ -105,6 +105,13 @@ def check_width(model: Classifier, inputs: int) -> None:
         raise ValueError(f"The model splits on inputs beyond the data's {inputs}.")
 
 
+def node_count(model: Classifier) -> int:
+    """The number of tree nodes in the model, which decides its size."""
+    if isinstance(model, CalibratedModel):
+        return sum(map(node_count, model.members))
+    return 0 if isinstance(model, LogisticModel) else len(model.trees.left)
+
+
 def to_bytes(model: Classifier) -> bytes:
     """The model as an ``.npz`` archive of plain arrays, which runs no code when loaded."""
     archive = io.BytesIO()

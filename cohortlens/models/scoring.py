@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 
 from cohortlens.functions.sql import array, double, sigmoid, text
 from cohortlens.models.bundles import Bundle, BundleError
-from cohortlens.models.classifiers import Classifier, LogisticModel
+from cohortlens.models.classifiers import Classifier, LogisticModel, node_count
 from cohortlens.models.preprocessor import Fill, Preprocessor
+from cohortlens.models.trees import check_node_count
 from cohortlens.operators.tasks import with_computed_vector
 
 
@@ -31,38 +32,57 @@ def score(profiles: DataFrame, bundle: Bundle, fill: Fill, name: str = "probabil
 
 def score_each(profiles: DataFrame, bundles: Sequence[Bundle], fill: Fill) -> DataFrame:
     """One row per profile and bundle, with ``model_name`` and ``probability``."""
-    rows = shared_preprocessor(bundles).transform(profiles, fill)
-    return score_inputs(rows, {bundle.name: bundle.model for bundle in bundles}, "model_name")
+    scored = with_bundle_scores(profiles, bundles, fill, "_scores")
+    return _row_per_model(scored, [bundle.name for bundle in bundles], "model_name")
 
 
 def score_inputs(rows: DataFrame, models: Mapping[str, Classifier], key: str) -> DataFrame:
     """Turn each row's ``inputs`` into a row per model, named in ``key``, with ``probability``."""
     scored = with_probabilities(rows, list(models.values()), "inputs", "_scores")
-    per_model = array(
-        f"named_struct('{key}', {text(name)}, 'probability', _scores[{number}])"
-        for number, name in enumerate(models)
-    )
-    return scored.selectExpr("*", f"inline({per_model})").drop("inputs", "_scores")
+    return _row_per_model(scored, list(models), key).drop("inputs")
+
+
+def with_bundle_scores(
+    profiles: DataFrame, bundles: Sequence[Bundle], fill: Fill, name: str
+) -> DataFrame:
+    """Add the array ``name`` of each bundle's probability."""
+    inputs, models = joint_inputs(bundles, fill)
+
+    def probabilities(matrix: np.ndarray) -> np.ndarray:
+        return np.column_stack([model.probability(matrix[:, own]) for model, own in models])
+
+    return with_computed_vector(profiles, name, probabilities, inputs)
 
 
 def score_chosen(profiles: DataFrame, bundles: Sequence[Bundle], choice: str) -> DataFrame:
     """Add the ``probability`` from the one bundle that each row names in ``choice``."""
-    models = [bundle.model for bundle in bundles]
+    inputs, models = joint_inputs(bundles, Fill.STORED)
 
-    def probabilities(inputs: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    def probabilities(matrix: np.ndarray, positions: np.ndarray) -> np.ndarray:
         if not positions.all():
             raise BundleError("A row asks for a model that has no bundle.")
-        result = np.empty((len(inputs), 1))
-        for position, model in enumerate(models, start=1):
-            result[positions == position, 0] = model.probability(inputs[positions == position])
+        result = np.empty((len(matrix), 1))
+        for position, (model, own) in enumerate(models, start=1):
+            result[positions == position, 0] = model.probability(matrix[positions == position, own])
         return result
 
-    inputs = array(shared_preprocessor(bundles).scaled_values(Fill.STORED))
     position = f"array_position({array(text(bundle.name) for bundle in bundles)}, {choice})"
     scored = with_computed_vector(profiles, "_scores", probabilities, inputs, position)
     return scored.selectExpr("*", "_scores[0] AS probability").drop("_scores")
 
 
+def joint_inputs(
+    bundles: Sequence[Bundle], fill: Fill
+) -> tuple[str, list[tuple[Classifier, slice]]]:
+    """SQL for one array with the inputs of all the bundles, and each model with its part of it."""
+    check_node_count(sum(node_count(bundle.model) for bundle in bundles))
+    values, parts = [], {}
+    for preprocessor in dict.fromkeys(bundle.preprocessor for bundle in bundles):
+        parts[preprocessor] = slice(len(values), len(values) + len(preprocessor.inputs))
+        values += preprocessor.scaled_values(fill)
+    return array(values), [(bundle.model, parts[bundle.preprocessor]) for bundle in bundles]
+
+
 def probe_scores(
     rows: DataFrame, bundles: Sequence[Bundle], probes: Mapping[str, Mapping[int, float]]
 ) -> DataFrame:
@@ -97,6 +117,7 @@ def with_probabilities(
     def probabilities(matrix: np.ndarray) -> np.ndarray:
         return np.column_stack([model.probability(matrix) for model in models])
 
+    check_node_count(sum(map(node_count, models)))
     return with_computed_vector(rows, name, probabilities, inputs)
 
 
@@ -106,3 +127,11 @@ def shared_preprocessor(bundles: Sequence[Bundle]) -> Preprocessor:
         names = [bundle.name for bundle in bundles]
         raise BundleError(f"The bundles {names} do not share one list of inputs.")
     return bundles[0].preprocessor
+
+
+def _row_per_model(scored: DataFrame, names: Sequence[str], key: str) -> DataFrame:
+    per_model = array(
+        f"named_struct('{key}', {text(name)}, 'probability', _scores[{number}])"
+        for number, name in enumerate(names)
+    )
+    return scored.selectExpr("*", f"inline({per_model})").drop("_scores")

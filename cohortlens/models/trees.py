@@ -3,15 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from functools import cached_property
 
 import numpy as np
 
+# About 1 GB: the most nodes that are ever fetched together or sent to every task.
+MOST_NODES = 30_000_000
+
 # Rows times trees per step of a walk, chosen so that its arrays stay in the processor's cache.
 _WALK_CELLS = 15_000
 
 
+def check_node_count(nodes: int) -> None:
+    """Refuse trees that are too large to collect or to ship."""
+    if nodes > MOST_NODES:
+        raise ValueError(
+            f"The trees have {nodes} nodes, where {MOST_NODES} are allowed. "
+            "Use fewer or shallower trees, or larger leaves."
+        )
+
+
 def gather(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """The entries at flat positions that are known to be valid, without the costly range check."""
     return values.take(positions, mode="wrap")
@@ -82,6 +94,27 @@ class Trees:
 
         return cls(*(joined(field.name) for field in fields(cls)))
 
+    def grafted(self, leaves: np.ndarray, parts: Sequence[Trees]) -> Trees:
+        """These trees with the trees of ``parts``, in order, in place of some of their leaves."""
+        whole = Trees.concatenate([self, *parts])
+        scions, sources = whole.roots[len(self) :], np.arange(len(whole.left))
+        sources[leaves] = scions
+        return whole._of_nodes(self.roots, np.delete(sources, scions))
+
+    def only(self, roots: np.ndarray) -> Trees:
+        """The trees under some of the roots, without the nodes of the others."""
+        splits = (nodes for nodes, _ in replace(self, roots=roots).split_levels())
+        children = (self.left[nodes] + side for nodes in splits for side in (0, 1))
+        sources = np.sort(np.concatenate([roots, *children]))
+        return self._of_nodes(np.searchsorted(sources, roots), sources)
+
+    def _of_nodes(self, roots: np.ndarray, sources: np.ndarray) -> Trees:
+        """New trees of the nodes ``sources``. A link to any other node keeps its number."""
+        places = np.arange(len(self.left), dtype=self.left.dtype)
+        places[sources] = np.arange(len(sources))
+        others = (getattr(self, field.name)[sources] for field in fields(self)[2:])
+        return Trees(roots, places[self.left[sources]], *others)
+
     def __len__(self) -> int:
         return len(self.roots)
 

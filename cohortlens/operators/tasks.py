@@ -4,15 +4,12 @@ from __future__ import annotations
 
 import io
 import math
-import pickle
-import tempfile
 import threading
 import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -21,22 +18,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 import cohortlens
-from cohortlens.session import is_local, shared_folder
+from cohortlens.session import shared_folder
 from cohortlens.sources.storage import Location
 
 Batches = Iterator[pa.RecordBatch]
 
-PARCELS = "key int, payload binary"
 FAN_IN = 32
 COLLECT_BYTES = 64 << 20
 
+_SPARSE_ARRAYS = "key int, shape array<int>, positions array<int>, values array<double>"
+
 _shipped: weakref.WeakSet = weakref.WeakSet()
 _shipping = threading.Lock()
 
-# After freeing one large block, the C allocator keeps freed memory of up to that size for reuse.
-# Without this, every NumPy temporary in a task pays for fresh pages from the kernel.
-np.empty(30 << 20, np.uint8)
-
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, once per application."""
@@ -49,8 +43,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for module in sorted(root.rglob("*.py")):
                 archive.write(module, module.relative_to(root.parent))
-        folder = Path(tempfile.mkdtemp()).as_uri() if is_local(spark) else shared_folder(spark)
-        target = Location(spark, folder) / f"cohortlens-{uuid.uuid4().hex}.zip"
+        target = Location(spark, shared_folder(spark)) / f"cohortlens-{uuid.uuid4().hex}.zip"
         target.write_bytes(content.getvalue())
         spark.sparkContext.addPyFile(target.uri())
         _shipped.add(spark.sparkContext)
@@ -70,6 +63,20 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def from_byte_rows(matrix: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A binary column whose value i holds the rows ``bounds[i]`` to ``bounds[i + 1]`` of bytes."""
+    offsets = (bounds * matrix.shape[1]).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix.ravel())]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def to_byte_rows(values: pa.Array, width: int) -> np.ndarray:
+    """View all the bytes of a binary column as a matrix."""
+    _, offsets, content = values.buffers()
+    first, last = np.frombuffer(offsets, np.int32)[[values.offset, values.offset + len(values)]]
+    return np.frombuffer(content, np.uint8)[first:last].reshape(-1, width)
+
+
 def with_computed_vector(
     rows: DataFrame, name: str, compute: Callable[..., np.ndarray], *arguments: str
 ) -> DataFrame:
@@ -91,73 +98,61 @@ def with_computed_vector(
     return rows.withColumn(name, vectorised(*map(F.expr, arguments)))
 
 
-def map_to_parcels(
-    rows: DataFrame, work: Callable[[Batches], Iterable[tuple[int, Any]]]
-) -> DataFrame:
-    """Run ``work`` on each partition; each (key, value) it yields becomes a row of ``PARCELS``."""
-
-    def apply(batches: Batches) -> Batches:
-        for key, value in work(batches):
-            yield _parcel(key, value)
-
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(apply, PARCELS)
-
-
-def unpack_parcels(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Any]]:
-    """The (key, value) pairs in batches of ``PARCELS``."""
-    for batch in batches:
-        for key, payload in zip(batch["key"], batch["payload"]):
-            yield key.as_py(), pickle.loads(payload.as_buffer())
-
-
-def collect_parcels(parcels: DataFrame) -> list[tuple[int, Any]]:
-    """Fetch parcels, which must hold model-sized values only."""
-    return [(key, pickle.loads(payload)) for key, payload in parcels.collect()]
-
-
 def sum_over_partitions(
     rows: DataFrame,
     measure: Callable[[Batches], Iterable[tuple[int, np.ndarray]]],
     partitions: int,
     bytes_per_partition: int,
-    finish: Callable[[int, np.ndarray], Any] = lambda key, total: total,
-) -> dict[int, Any]:
-    """Sum, by key, the arrays that ``measure`` yields once per key and partition.
+    finish: Callable[[int, np.ndarray], np.ndarray] = lambda key, total: total,
+) -> dict[int, np.ndarray]:
+    """Sum, by key and as doubles, the arrays that ``measure`` yields once per key and partition.
 
-    The sums are merged in a tree, about ``FAN_IN`` at a time, and ``finish`` reduces each total
-    where it ends up. A few small arrays skip the shuffle.
+    Only their non-zero entries travel. They are merged in a tree, about ``FAN_IN`` at a time, and
+    ``finish`` reduces each total where it ends up. A few small arrays skip the shuffle.
     """
-    partials = map_to_parcels(rows, measure)
+
+    def apply(batches: Batches) -> Batches:
+        return (_sparse_row(key, np.asarray(array)) for key, array in measure(batches))
+
+    ship_package(rows.sparkSession)
+    partials = rows.mapInArrow(apply, _SPARSE_ARRAYS)
     if partitions <= FAN_IN and partitions * bytes_per_partition <= COLLECT_BYTES:
-        totals = sum_by_key(collect_parcels(partials))
+        totals = _sum_by_key(partials.toArrow().to_batches())
         return {key: finish(key, total) for key, total in totals.items()}
     while partitions > FAN_IN:
         partitions = math.ceil(partitions / FAN_IN)
         partials = _merge(partials, partitions, lambda key, total: total)
-    return dict(collect_parcels(_merge(partials, 1, finish)))
-
-
-def sum_by_key(pairs: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
-    """Add up the arrays that share a key."""
-    totals: dict[int, np.ndarray] = {}
-    for key, value in pairs:
-        totals[key] = totals[key] + value if key in totals else value
-    return totals
+    return _sum_by_key(_merge(partials, 1, finish).toArrow().to_batches())
 
 
 def _merge(
-    partials: DataFrame, branches: int, finish: Callable[[int, np.ndarray], Any]
+    partials: DataFrame, branches: int, finish: Callable[[int, np.ndarray], np.ndarray]
 ) -> DataFrame:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, total in sum_by_key(unpack_parcels(batches)).items():
-            yield _parcel(key, finish(key, total))
+        for key, total in _sum_by_key(batches).items():
+            yield _sparse_row(key, finish(key, total))
 
     branched = partials.selectExpr("*", f"spark_partition_id() % {branches} AS branch")
-    return branched.groupBy("key", "branch").applyInArrow(add, PARCELS)
+    return branched.groupBy("key", "branch").applyInArrow(add, _SPARSE_ARRAYS)
+
+
+def _sparse_row(key: int, array: np.ndarray) -> pa.RecordBatch:
+    positions = np.flatnonzero(array != 0)
+    columns = {
+        "key": pa.array([key], pa.int32()),
+        "shape": pa.array([array.shape], pa.list_(pa.int32())),
+        "positions": from_matrix(positions[None].astype(np.int32)),
+        "values": from_matrix(array.take(positions)[None].astype(float)),
+    }
+    return pa.record_batch(columns)
 
 
-def _parcel(key: int, value: Any) -> pa.RecordBatch:
-    payload = pickle.dumps(value, pickle.HIGHEST_PROTOCOL)
-    columns = [pa.array([key], pa.int32()), pa.array([payload], pa.binary())]
-    return pa.record_batch(columns, names=["key", "payload"])
+def _sum_by_key(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        parts = (batch[name] for name in ("shape", "positions", "values"))
+        for key, shape, positions, values in zip(batch["key"].to_pylist(), *parts):
+            if key not in totals:
+                totals[key] = np.zeros(shape.as_py())
+            np.add.at(totals[key].ravel(), positions.values.to_numpy(), values.values.to_numpy())
+    return totals
