@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.grades import drift_bin, drift_histogram, reliability_bin
 from cohortlens.functions.sql import clamp, double, normal_cdf, ratio
 from cohortlens.operators.frames import aggregate, broadcast_if_small, cut_lineage, named
-from cohortlens.operators.ordering import running_totals
+from cohortlens.operators.ordering import running_totals_by_value
 
 # Ratios of the confusion counts tp, fp, fn and tn. The at-risk ones treat label 0 as the target.
 RATES = {
@@ -64,7 +64,7 @@ def score_curve(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
         "fp": "negatives",
         "mass": "(positives + negatives) * probability",
     }
-    return running_totals(counts, keys, [F.desc("probability")], amounts)
+    return running_totals_by_value(counts, keys, "-probability", amounts)
 
 
 def summarise_curve(curve: DataFrame, keys: Sequence[str], threshold: str = "0.5D") -> DataFrame:

@@ -12,9 +12,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.operators.frames import aggregate, cut_lineage
+from cohortlens.functions.sql import array, computed_once, double
+from cohortlens.operators.frames import aggregate, broadcast_if_small, cut_lineage
 
 _FINALISTS = 2_000_000
+_MOST_SLICE_BITS = 16
 
 
 def running_totals(
@@ -26,17 +28,16 @@ def running_totals(
 ) -> DataFrame:
     """Add, for each named amount, its sum up to each row and, as ``<name>_total``, over the group.
 
-    ``keys`` must not be null and ``order`` must be unique within a group. Slices are balanced by
-    range partitioning, unless ``slice_no`` is a well-spread expression that rises with the order.
+    ``keys`` must not be null and ``order`` must be unique within a group. Given ``slice_no``, a
+    well-spread expression that rises with the order, the rows are shuffled once. Without it, a
+    further shuffle balances the slices by range partitioning.
     """
     if slice_no is None:
-        ranged = rows.repartitionByRange(*keys, *order)
-        # Range bounds come from a sample, so the slices are fixed before they are read twice.
-        sliced = cut_lineage(ranged.selectExpr("*", "spark_partition_id() AS _slice"))
+        sliced = _in_ranges(rows, keys, order).drop("_at")
     else:
         sliced = rows.selectExpr("*", f"{slice_no} AS _slice")
     slice_keys = [*keys, "_slice"]
-    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    group = _partition_by(keys)
     earlier = f"{group} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     sums = {f"_{name}": f"sum({amount})" for name, amount in amounts.items()}
     offsets = aggregate(sliced, slice_keys, **sums).selectExpr(
@@ -57,6 +58,24 @@ def running_totals(
     return joined.withColumns(totals).drop("_slice", *(f"_before_{name}" for name in amounts))
 
 
+def running_totals_by_value(
+    rows: DataFrame, keys: Sequence[str], value: str, amounts: Mapping[str, str]
+) -> DataFrame:
+    """``running_totals`` in the order of one number, nulls first, with a single shuffle.
+
+    The slices lie between approximate quantiles, whose accuracy affects only their balance.
+    """
+    rows = cut_lineage(rows)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bits = min((2 * partitions).bit_length(), _MOST_SLICE_BITS)
+    shares = array(double(step / 2**bits) for step in range(1, 2**bits))
+    (edges,) = rows.selectExpr(f"percentile_approx({value}, {shares}, {8 << bits})").first()
+    is_above = f"{value} > get({array(map(double, edges or [0]))}, found + step - 1)"
+    steps = array(str(2**bit) for bit in reversed(range(bits)))
+    binary_search = f"aggregate({steps}, 0, (found, step) -> if({is_above}, found + step, found))"
+    return running_totals(rows, keys, [F.expr(value)], amounts, computed_once(binary_search))
+
+
 def rank_within(
     rows: DataFrame,
     keys: Sequence[str],
@@ -65,17 +84,14 @@ def rank_within(
     slice_no: str | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1 as ``name``; ``<name>_total`` is the group's size."""
-    return running_totals(rows, keys, order, {name: "1L"}, slice_no)
+    if slice_no is not None:
+        return running_totals(rows, keys, order, {name: "1L"}, slice_no)
+    return _number_runs(_in_ranges(rows, keys, order), keys, name)
 
 
 def number_in_given_order(rows: DataFrame, name: str) -> DataFrame:
     """Put a first column in front that numbers the rows from 1, without gaps, as they come."""
-    marked = cut_lineage(
-        rows.selectExpr(
-            "*", "monotonically_increasing_id() AS _at", "spark_partition_id() AS _part"
-        )
-    )
-    numbered = rank_within(marked, [], ["_at"], name, slice_no="_part")
+    numbered = _number_runs(_with_positions(rows), [], name)
     return numbered.select(name, *(f"`{column.replace('`', '``')}`" for column in rows.columns))
 
 
@@ -94,3 +110,30 @@ def top_within(
     heats = max(1, _FINALISTS // count)
     in_heats = rows.selectExpr("*", f"spark_partition_id() % {heats} AS _heat")
     return first(first(in_heats, *keys, "_heat").drop("_heat", name), *keys)
+
+
+def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    ranged = rows.repartitionByRange(*keys, *order)
+    return _with_positions(ranged.sortWithinPartitions(*keys, *order))
+
+
+def _with_positions(rows: DataFrame) -> DataFrame:
+    """Partitions may come out differently each time, so they are fixed before a second reading."""
+    positions = ("spark_partition_id() AS _slice", "monotonically_increasing_id() AS _at")
+    return cut_lineage(rows.selectExpr("*", *positions))
+
+
+def _number_runs(placed: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """A group's rows in a slice are consecutive, so one shift turns their positions into ranks."""
+    slice_keys, group = [*keys, "_slice"], _partition_by(keys)
+    shifts = aggregate(placed, slice_keys, _count="count(*)", _last="max(_at)").selectExpr(
+        *slice_keys,
+        f"sum(_count) OVER ({group} ORDER BY _slice) - _last AS _shift",
+        f"sum(_count) OVER ({group}) AS {name}_total",
+    )
+    joined = placed.join(broadcast_if_small(shifts), slice_keys, "left")
+    return joined.withColumn(name, F.expr("_at + _shift")).drop("_slice", "_at", "_shift")
+
+
+def _partition_by(keys: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(keys)}" if keys else ""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row
 
 from cohortlens.functions.sql import array, clamp, double, text
 from cohortlens.operators.frames import aggregate, collect_summary, cut_lineage
-from cohortlens.operators.ordering import running_totals
+from cohortlens.operators.ordering import running_totals, running_totals_by_value
 
 # A KLL sketch of this size is off by less than 0.04% of the rows in 99 runs out of 100.
 SKETCH_SIZE = 8000
@@ -48,7 +48,7 @@ def describe(counts: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
         *keys, "value", "if(value IS NULL, 0, n) AS present", "if(value IS NULL, n, 0) AS absent"
     )
     amounts = {"upto": "present", "mass": "present * value"}
-    ordered = running_totals(weighted, keys, ["value"], amounts)
+    ordered = running_totals_by_value(weighted, keys, "value", amounts)
 
     def value_at(position: str) -> str:
         return f"max(CASE WHEN {position} >= upto - present AND {position} < upto THEN value END)"

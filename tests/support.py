@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
+import re
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -79,6 +82,16 @@ def add_file(data_dir: Path | str, table: str, rows: Sequence[Mapping]) -> None:
     pq.write_table(pa.Table.from_pylist(list(rows), schema), part)
 
 
+def edit_bundles(data_dir: str, family: str, **changes) -> None:
+    path = Path(data_dir) / "model_bundles.parquet"
+    for file in path.glob("*.parquet") if path.is_dir() else [path]:
+        table = pq.read_table(file)
+        rows = [
+            row | changes if row["model_family"] == family else row for row in table.to_pylist()
+        ]
+        pq.write_table(pa.Table.from_pylist(rows, table.schema), file)
+
+
 def table_rows(data_dir: Path | str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
@@ -115,6 +128,23 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert _close(list(got.values()), list(wanted.values())), f"{got} is not {wanted}"
 
 
+def assert_rows(result: DataFrame, expected: Sequence[tuple]) -> None:
+    """Exactly these rows, in any order. An expected row may leave out its last columns."""
+    unmatched = [list(row) for row in result.collect()]
+    for wanted in expected:
+        matches = [row for row in unmatched if _close(row[: len(wanted)], list(wanted))]
+        assert matches, f"{wanted} is not among {unmatched}"
+        unmatched.remove(matches[0])
+    assert not unmatched
+
+
+def shuffles(result: DataFrame) -> list[str]:
+    """The lines of the physical plan that shuffle rows."""
+    with redirect_stdout(io.StringIO()) as plan:
+        result.explain()
+    return re.findall(r"\bExchange .*", plan.getvalue())
+
+
 def pairwise_auc(labels: Iterable[int], scores: Iterable[float]) -> float:
     """ROC-AUC straight from its definition."""
     labels, scores = np.array(list(labels)), np.array(list(scores))

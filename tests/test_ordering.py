@@ -5,8 +5,14 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import tasks
 from cohortlens.operators.frames import collect_summary
-from cohortlens.operators.ordering import number_in_given_order, running_totals, top_within
-from tests.support import rows_of
+from cohortlens.operators.ordering import (
+    number_in_given_order,
+    rank_within,
+    running_totals,
+    running_totals_by_value,
+    top_within,
+)
+from tests.support import rows_of, shuffles
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +35,24 @@ def test_running_totals_equal_a_plain_cumulative_sum(skewed, in_order):
     assert list(actual.upto_total) == list(in_order.groupby("team").score.transform("sum"))
 
 
+def test_totals_by_value_shuffle_their_rows_once(skewed):
+    rows = skewed.selectExpr("team", "score", "nullif(id, 7) AS value")
+    totals = running_totals_by_value(rows, ["team"], "-value", {"upto": "score"})
+    assert not any("rangepartitioning" in line for line in shuffles(totals))
+    # The other two shuffles carry only one summary row per slice.
+    assert len(shuffles(totals)) == 3
+    actual = totals.toPandas().sort_values("value", ascending=False, na_position="first")
+    assert list(actual.upto) == list(actual.groupby("team").score.cumsum())
+
+
+def test_ranks_need_no_shuffle_after_the_sort(skewed, in_order):
+    ranked = rank_within(skewed, ["team"], [F.desc("score"), "id"], "place")
+    assert not shuffles(ranked)
+    actual = ranked.toPandas().set_index("id").loc[in_order.id]
+    assert list(actual.place - 1) == list(in_order.groupby("team").cumcount())
+    assert list(actual.place_total) == list(in_order.groupby("team").id.transform("size"))
+
+
 def test_top_rows_equal_the_head_of_each_sorted_group(skewed, in_order):
     top = rows_of(
         top_within(skewed, ["team"], [F.desc("score"), "id"], 9, "place"), "team", "place"
@@ -53,5 +77,5 @@ def test_partial_sums_are_the_same_through_any_merge_tree(skewed, monkeypatch, f
         return [(0, np.array([len(ids), ids.sum()])), (1, np.ones(1))]
 
     monkeypatch.setattr(tasks, "FAN_IN", fan_in)
-    totals = tasks.sum_over_partitions(skewed, measure, 5, 24, lambda key, total: total.tolist())
-    assert totals == {0: [3000, sum(range(3000))], 1: [5]}
+    totals = tasks.sum_over_partitions(skewed, measure, 5, 24, lambda key, total: total + key)
+    assert {key: list(totals[key]) for key in totals} == {0: [3000, sum(range(3000))], 1: [6]}

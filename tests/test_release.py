@@ -2,8 +2,6 @@ import shutil
 from dataclasses import replace
 from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from cohortlens.models.bundles import (
@@ -22,7 +20,7 @@ from cohortlens.plans import release, scoring
 from cohortlens.plans.sql import statement
 from cohortlens.sources.storage import Location, Workspace
 from cohortlens.sources.tables import labelled_students
-from tests.support import add_file, request, rows_of, run_sql, student
+from tests.support import add_file, edit_bundles, request, rows_of, run_sql, student
 
 
 @pytest.fixture
@@ -37,16 +35,6 @@ def finished_release(spark, small_data, tmp_path_factory) -> str:
     return folder
 
 
-def edit_bundles(data_dir: str, family: str, **changes) -> None:
-    path = Path(data_dir) / "model_bundles.parquet"
-    for file in path.glob("*.parquet") if path.is_dir() else [path]:
-        table = pq.read_table(file)
-        rows = [
-            row | changes if row["model_family"] == family else row for row in table.to_pylist()
-        ]
-        pq.write_table(pa.Table.from_pylist(rows, table.schema), file)
-
-
 def test_a_bundle_is_replaced_only_on_request(root, served):
     save_bundle(served["boosted"], root)
     with pytest.raises(FileExistsError):
