@@ -26,6 +26,7 @@ _FIELD_OF_KEY = {name: name for name in NUMERIC} | {a: f for f, a in ALIAS_OF_FI
 _NUMERIC_KEYS = list(_FIELD_OF_KEY)
 _TEXT_KEYS = (*CATEGORY_FIELDS, MODEL_KEY)
 _JSON_NUMBER = rf'\A(?:-?[0-9][0-9.E+-]*|"{PLAIN_DECIMAL}")\z'
+_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[{}\[\]]|[^"{}\[\]]++'
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
     "'columnNameOfCorruptRecord', '_unreadable')"
@@ -39,8 +40,14 @@ def check_requests(requests: DataFrame) -> DataFrame:
     and ``model_used`` with the completed profile, which mean something only where accepted.
     """
     # Variants keep what a typed schema loses: absent against null, and 1e2 against "1e2".
-    keys = [*_NUMERIC_KEYS, *(field.name for field in _TEXT_KEYS)]
-    schema = ", ".join([*(f"{key} variant" for key in keys), "_unreadable string"])
+    parsed = f"""CASE WHEN parsed._unreadable IS NOT NULL
+        AND {_from_json("payload", "string")}._unreadable IS NULL
+        THEN {_from_json(_without_nested_content("payload"), "variant")} ELSE parsed END"""
+    # A number beyond the range of doubles would be written as the text "Infinity".
+    is_beyond_range = "endswith(json, 'Infinity\"') AND schema_of_variant(value) = 'DOUBLE'"
+    values = array(_NUMERIC_KEYS)
+    jsons = f"""zip_with({values}, transform({values}, value -> to_json(value)),
+        (value, json) -> if({is_beyond_range}, '1E999', json))"""
     number = f"""if(json RLIKE {text(_JSON_NUMBER)}, try_cast(btrim(json, '"') AS double), NULL)"""
     words = array(
         f"if({each.name} IS NULL, '{each.default}', try_cast({each.name} AS string))"
@@ -51,8 +58,9 @@ def check_requests(requests: DataFrame) -> DataFrame:
         THEN sort_array(filter({findings}, finding -> finding IS NOT NULL))
         ELSE array({_finding("'payload'", MALFORMED)}) END"""
     return (
-        requests.selectExpr("*", f"inline(array(from_json(payload, '{schema}', {_STRICT_JSON})))")
-        .selectExpr("*", f"transform({array(_NUMERIC_KEYS)}, value -> to_json(value)) AS jsons")
+        requests.selectExpr("*", f"{computed_once(_from_json('payload', 'variant'))} AS parsed")
+        .selectExpr(*requests.columns, f"inline(array({parsed}))")
+        .selectExpr("*", f"{jsons} AS jsons")
         .selectExpr("*", f"transform(jsons, json -> {number}) AS numbers", f"{words} AS words")
         .selectExpr("*", f"{computed_once(violations)} AS violations")
         .selectExpr(
@@ -80,6 +88,22 @@ def rejections(checked: DataFrame) -> DataFrame:
     )
 
 
+def _from_json(payload: str, kind: str) -> str:
+    """The known keys as values of one type, and ``_unreadable``, which is null if that worked."""
+    keys = [*_NUMERIC_KEYS, *(field.name for field in _TEXT_KEYS)]
+    schema = ", ".join([*(f"{key} {kind}" for key in keys), "_unreadable string"])
+    return f"from_json({payload}, '{schema}', {_STRICT_JSON})"
+
+
+def _without_nested_content(payload: str) -> str:
+    """Sound JSON with its inner objects and lists emptied, as a variant cannot repeat a key."""
+    depth = "so_far.depth + int(token IN ('{', '[')) - int(token IN ('}', ']'))"
+    kept = f"concat(so_far.kept, if(least(so_far.depth, {depth}) <= 1, token, ''))"
+    return f"""aggregate(regexp_extract_all({payload}, {text(_JSON_TOKEN)}, 0),
+        struct(0 AS depth, '' AS kept),
+        (so_far, token) -> struct({depth} AS depth, {kept} AS kept)).kept"""
+
+
 def _is_one_json_value(payload: str) -> str:
     """``from_json`` ignores what follows the first value.
 
