@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from functools import partial
 
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.fields import CATEGORIES
 from cohortlens.functions.features import COUNTS_WITH_MAXIMA, Maxima
@@ -18,13 +18,22 @@ from cohortlens.models import classifiers
 from cohortlens.models.classifiers import BOOSTED, FOREST, LOGISTIC, Classifier
 from cohortlens.models.preprocessor import ModelInput, Preprocessor
 from cohortlens.models.trees import Trees
+from cohortlens.operators.frames import small_table
 from cohortlens.session import concurrently
-from cohortlens.sources.storage import History, Location
-from cohortlens.sources.tables import read_model_table
+from cohortlens.sources.storage import History, Location, Workspace
+from cohortlens.sources.tables import read_model_table, read_table
 
 MANIFEST = "manifest.json"
 FILES = ("model.npz", "preprocessor.json", "maxima.json", "baseline.json")
 
+# The parts of a baseline that the table of served models records, with their columns there.
+BASELINE_COLUMNS = {
+    "f1": "baseline_f1",
+    "mean_probability": "baseline_mean",
+    "std_probability": "baseline_std",
+    "histogram": "baseline_histogram",
+}
+
 
 class BundleError(ValueError):
     """A bundle is unknown, incomplete or damaged."""
@@ -38,14 +47,73 @@ class Bundle:
     preprocessor: Preprocessor
     threshold: float = 0.5
     baseline: Mapping = field(default_factory=dict)
+    trained_at: datetime = field(default_factory=partial(datetime.now, UTC))
 
     def __post_init__(self):
         classifiers.check_width(self.model, len(self.preprocessor.inputs))
 
 
 def new_version(family: str) -> str:
-    """The version given to a model trained today."""
-    return f"{family}-{datetime.now(UTC):%Y%m%d}"
+    """The version given to a model trained just now."""
+    return f"{family}-{datetime.now(UTC):%Y%m%d-%H%M%S}"
+
+
+class ServedStore:
+    """The bundles in service, in the folder ``served``. Each is replaced by a single commit."""
+
+    _NAMES = "served/_names"
+
+    def __init__(self, workspace: Workspace):
+        self._workspace, self._root = workspace, workspace / "served"
+
+    def exists(self) -> bool:
+        return self._workspace.has(self._NAMES)
+
+    def seeded_from(self, data_dir: str) -> ServedStore:
+        """Fill a new store with a data folder's models. It counts only once it is complete."""
+        if not self.exists():
+            bundles = stored_bundles(self._root.spark, data_dir)
+            for bundle in bundles:
+                self.put(bundle)
+            self._workspace.save_json(self._NAMES, [bundle.name for bundle in bundles])
+        return self
+
+    def put(self, bundle: Bundle) -> None:
+        """Serve the bundle under its name, unless this version is served with this baseline."""
+        old = load_bundle(self._root, bundle.name) if has_bundle(self._root, bundle.name) else None
+        if not old or (old.version, old.baseline) != (bundle.version, bundle.baseline):
+            save_bundle(bundle, self._root, overwrite=True)
+
+    def load(self) -> list[Bundle]:
+        """All the bundles, with their checksums verified."""
+        names = self._workspace.load_json(self._NAMES)
+        return concurrently(self._root.spark, *(partial(load_bundle, self._root, n) for n in names))
+
+
+def served_models(
+    spark: SparkSession, data_dir: str, read: Callable[..., DataFrame] = read_table
+) -> DataFrame:
+    """What ``describe_bundles`` gives, from the folder's served store or its ``model_bundles``."""
+    store = ServedStore(Workspace(spark, data_dir))
+    if store.exists():
+        return describe_bundles(spark, store.load())
+    return read(spark, data_dir, "model_bundles")
+
+
+def describe_bundles(spark: SparkSession, bundles: Sequence[Bundle]) -> DataFrame:
+    """One row per bundle with its name, family, version, age, threshold and baseline."""
+    rows = [
+        (each.name, each.model.family, each.version, each.trained_at, each.threshold)
+        + tuple(map(each.baseline.get, BASELINE_COLUMNS))
+        for each in bundles
+    ]
+    return small_table(
+        spark,
+        rows,
+        "model_name string, model_family string, model_version string, created_at timestamp, "
+        "decision_threshold double, baseline_f1 double, baseline_mean double, baseline_std double, "
+        "baseline_histogram array<bigint>",
+    )
 
 
 def stored_bundles(
@@ -54,10 +122,16 @@ def stored_bundles(
     models: Collection[str] | None = None,
     on_error: Callable[[str, ValueError], None] | None = None,
 ) -> list[Bundle]:
-    """Load the served models from their tables: all, or those with the given names or families.
+    """Load the served models: all, or those with the given names or families.
 
-    With ``on_error``, a model that cannot be loaded is reported to it and skipped.
+    They come from the folder's served store if it has one, else from its model tables. With
+    ``on_error``, a model that cannot be loaded from the tables is reported to it and skipped.
     """
+    store = ServedStore(Workspace(spark, data_dir))
+    if store.exists():
+        labelled = [(each, {each.name, each.model.family}) for each in store.load()]
+        _check_known(models, set().union(*(labels for _, labels in labelled)))
+        return [each for each, labels in labelled if models is None or labels & set(models)]
     tables = ["model_bundles", "model_inputs"]
     if models is None or set(models) != {LOGISTIC}:
         tables.append("model_trees")
@@ -65,8 +139,7 @@ def stored_bundles(
     content = dict(zip(tables, concurrently(spark, *reads)))
     headers = sorted(content["model_bundles"], key=lambda row: row["model_name"])
     known = {row[column] for row in headers for column in ("model_name", "model_family")}
-    if unknown := set(models or ()) - known:
-        raise BundleError(f"Unknown model {sorted(unknown)}; choose from {sorted(known)}.")
+    _check_known(models, known)
     inputs = sorted(content["model_inputs"], key=lambda row: row["input_no"])
     trees = sorted(content.get("model_trees", ()), key=lambda row: row["tree_id"])
     bundles = []
@@ -111,6 +184,7 @@ def save_bundle(bundle: Bundle, root: Location, overwrite: bool = False) -> None
         "model_version": bundle.version,
         "model_family": bundle.model.family,
         "decision_threshold": bundle.threshold,
+        "trained_at": bundle.trained_at.isoformat(),
         "created_at": datetime.now(UTC).isoformat(timespec="seconds"),
         "sha256": {name: hashlib.sha256(content).hexdigest() for name, content in files.items()},
     }
@@ -145,9 +219,15 @@ def load_bundle(root: Location, name: str) -> Bundle:
         Preprocessor.from_json({"inputs": inputs, "maxima": maxima}),
         manifest["decision_threshold"],
         baseline,
+        datetime.fromisoformat(manifest.get("trained_at", manifest["created_at"])),
     )
 
 
+def _check_known(models: Collection[str] | None, known: set[str]) -> None:
+    if unknown := set(models or ()) - known:
+        raise BundleError(f"Unknown model {sorted(unknown)}; choose from {sorted(known)}.")
+
+
 def _json_bytes(content) -> bytes:
     return json.dumps(content, indent=1).encode()
 
@@ -165,15 +245,9 @@ def _assemble(header: Mapping, inputs: Sequence[Mapping], trees: Sequence[Mappin
         model = classifiers.BoostedModel(_trees_of(name, trees, preprocessor), header["intercept"])
     else:
         raise ValueError(f"The model family {family} is unknown.")
-    baseline = {
-        "f1": header["baseline_f1"],
-        "mean_probability": header["baseline_mean"],
-        "std_probability": header["baseline_std"],
-        "histogram": header["baseline_histogram"],
-    }
-    return Bundle(
-        name, header["model_version"], model, preprocessor, header["decision_threshold"], baseline
-    )
+    baseline = {part: header[column] for part, column in BASELINE_COLUMNS.items()}
+    version, threshold = header["model_version"], header["decision_threshold"]
+    return Bundle(name, version, model, preprocessor, threshold, baseline, header["created_at"])
 
 
 def _model_input(row: Mapping) -> ModelInput:

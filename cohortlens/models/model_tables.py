@@ -4,19 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import astuple
-from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from cohortlens.models.bundles import Bundle
+from cohortlens.models.bundles import BASELINE_COLUMNS, Bundle
 from cohortlens.models.classifiers import LOGISTIC
 from cohortlens.models.scoring import shared_preprocessor
 from cohortlens.operators.frames import small_table
 from cohortlens.sources.storage import Location
 from cohortlens.sources.tables import SCHEMAS
 
-_RECORDED_BASELINE = ("f1", "mean_probability", "std_probability", "histogram")
-
 
 def write_model_tables(spark: SparkSession, bundles: Sequence[Bundle], data_dir: str) -> None:
     """Write one logistic model and any tree models, with their baselines, as new tables."""
@@ -50,9 +47,9 @@ def _header(bundle: Bundle) -> tuple:
         bundle.name,
         bundle.model.family,
         bundle.version,
-        datetime.now(UTC),
+        bundle.trained_at,
         bundle.model.intercept,
         bundle.threshold,
         *astuple(bundle.preprocessor.maxima),
-        *(bundle.baseline[name] for name in _RECORDED_BASELINE),
+        *(bundle.baseline[name] for name in BASELINE_COLUMNS),
     )

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from cohortlens.functions.grades import cgpa_filter_band, likelihood, predicted_status, risk_tier
-from cohortlens.functions.sql import text
+from cohortlens.functions.sql import clamp, double, text
 
 Filters = Mapping[str, str] | None
 
@@ -22,6 +22,20 @@ FILTERS = {
     "cgpa_band": cgpa_filter_band("cgpa"),
 }
 
+# Students below this likelihood, in tenths of a percent, are critical cases.
+CRITICAL_TENTHS = 400
+
+# The competencies that are compared with peers, and the factors that put them on a 0-100 scale.
+COMPETENCIES = {
+    "cgpa": 10,
+    "ssc_percentage": 1,
+    "hsc_percentage": 1,
+    "aptitude_test_score": 1,
+    "soft_skills_rating": 20,
+    "projects": 33.3,
+    "certifications": 33.3,
+}
+
 
 def filter_cohort(
     students: DataFrame, filters: Filters = None, student_ids: Sequence[int] | None = None
@@ -41,6 +55,11 @@ def filter_cohort(
     return students
 
 
+def competency_score(name: str, value: str) -> str:
+    """SQL for a value of the named competency on the 0-100 scale; 0 for null."""
+    return f"coalesce({clamp(f'({value} * {double(COMPETENCIES[name])})', 0, 100)}, 0D)"
+
+
 def with_readiness(scored: DataFrame) -> DataFrame:
     """Add what people see of a ``probability``: a percentage, a status and a tier."""
     return scored.selectExpr(

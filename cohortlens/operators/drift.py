@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.grades import TENTHS, drift_bin, drift_histogram
-from cohortlens.functions.sql import array, double, normal_cdf, ratio, utc_date
+from cohortlens.fields import CATEGORY_FIELDS, NUMERIC_FIELDS
+from cohortlens.functions.grades import DRIFT_BINS, TENTHS, band, drift_bin, drift_histogram
+from cohortlens.functions.sql import array, double, normal_cdf, ratio, text, utc_date
 from cohortlens.operators.frames import aggregate
 from cohortlens.operators.ordering import top_within
+from cohortlens.operators.profiling import count_values
 
 # The monitoring policy: limits on PSI and on the shift of the mean, the least share that a bin is
 # taken to have, and the numbers of predictions that a check may look at.
@@ -23,7 +25,7 @@ SUSTAINED_DAYS = 3
 FINDINGS = ("n_predictions", "current_mean", "mean_shift", "psi", "drift_status")
 
 
-def logged_scores(log: DataFrame) -> DataFrame:
+def logged_scores(log: DataFrame, *more: str) -> DataFrame:
     """The log rows that hold a probability, with ``model_name`` and the UTC ``log_date``."""
     return log.where("probability_placed >= 0 AND probability_placed <= 1").selectExpr(
         "model_used AS model_name",
@@ -32,6 +34,7 @@ def logged_scores(log: DataFrame) -> DataFrame:
         "logged_at",
         f"{utc_date('logged_at')} AS log_date",
         "probability_placed AS probability",
+        *more,
     )
 
 
@@ -61,6 +64,33 @@ def distributions(scores: DataFrame, keys: Sequence[Column | str], **more: str)
     )
 
 
+def field_histograms(profiles: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group and ``field_name``, the count ``n`` and the ``histogram`` of its usable values.
+
+    A number has ten equal bins over its trained range, open at both ends, and a category one bin
+    per listed value.
+    """
+    bins = {}
+    for field in NUMERIC_FIELDS:
+        low, high = field.trained_range
+        # One division of whole numbers gives the double nearest to the exact decimal edge.
+        edges = [(low * DRIFT_BINS + (high - low) * at) / DRIFT_BINS for at in range(1, DRIFT_BINS)]
+        bins[field.name] = band(field.name, edges)
+    for field in CATEGORY_FIELDS:
+        cases = (f"WHEN {text(value)} THEN {at}" for at, value in enumerate(field.values))
+        bins[field.name] = f"CASE {field.name} {' '.join(cases)} END"
+    counts = count_values(profiles, bins, "int", keys, count="count(value)")
+    return aggregate(
+        counts, [*keys, "field_name"], n="sum(count)", histogram=drift_histogram("value", "count")
+    )
+
+
+def psi() -> str:
+    """SQL for the population stability index of ``histogram`` against ``baseline_histogram``."""
+    actual, expected = _shares("histogram"), _shares("baseline_histogram")
+    return _sum(f"zip_with({actual}, {expected}, (a, e) -> (a - e) * ln(a / e))")
+
+
 def assess(current: DataFrame, baselines: DataFrame, how: str = "inner") -> DataFrame:
     """Join ``distributions`` with each model's baseline and add the ``FINDINGS``.
 
@@ -68,14 +98,12 @@ def assess(current: DataFrame, baselines: DataFrame, how: str = "inner") -> Data
     baseline is an ``error``; neither gets any measurement.
     """
     baselines = baselines.select("model_name", "baseline_mean", "baseline_histogram")
-    actual, expected = _shares("histogram"), _shares("baseline_histogram")
-    terms = f"zip_with({actual}, {expected}, (a, e) -> (a - e) * ln(a / e))"
     measured = f"n_predictions >= {FEWEST_PREDICTIONS} AND baseline_mean IS NOT NULL"
     numbers = {
         "n_predictions": "if(baseline_mean IS NULL, 0, coalesce(n_predictions, 0))",
         "current_mean": f"if({measured}, current_mean, 0D)",
         "mean_shift": f"if({measured}, abs(current_mean - baseline_mean), 0D)",
-        "psi": f"if({measured}, {_sum(terms)}, 0D)",
+        "psi": f"if({measured}, {psi()}, 0D)",
     }
     status = f"""CASE WHEN baseline_mean IS NULL THEN 'error'
         WHEN n_predictions < {FEWEST_PREDICTIONS} THEN 'insufficient_data'

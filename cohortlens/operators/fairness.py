@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from cohortlens.operators.frames import aggregate
+from cohortlens.operators.frames import aggregate, broadcast_if_small
 from cohortlens.operators.profiling import count_values
+from cohortlens.operators.thresholds import sweep
 
 
 def group_errors(scored: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
@@ -35,6 +36,43 @@ def group_errors(scored: DataFrame, keys: Sequence[str], attributes: Sequence[st
     )
 
 
+def equalising_thresholds(
+    scored: DataFrame, keys: Sequence[str], attributes: Sequence[str]
+) -> DataFrame:
+    """Per group, the highest cut that misses no larger share than 0.5 does overall, and its cost.
+
+    A group without positives keeps 0.5. ``scored`` is read three times, so pass stored rows.
+    """
+    missed = "try_divide(count_if(label = 1 AND probability < 0.5D), count_if(label = 1))"
+    targets = broadcast_if_small(aggregate(scored, keys, target_rate=missed))
+    members = scored.unpivot(
+        [*keys, "label", "probability"], list(attributes), "attribute", "group_value"
+    ).where("group_value IS NOT NULL")
+    group = [*keys, "attribute", "group_value"]
+    before = aggregate(
+        members,
+        group,
+        n="count(*)",
+        positives="count_if(label = 1)",
+        rate_before=missed,
+        false_positives_before="count_if(label = 0 AND probability >= 0.5D)",
+    )
+    cuts = sweep(members, group).selectExpr("*", "try_divide(fn, fn + tp) AS rate")
+    fair = cuts.join(targets, list(keys)).where("rate <= target_rate OR cut_no = 0")
+    after = aggregate(fair, [*group, "target_rate"], best="max(struct(threshold, rate, fp))")
+    return before.join(after, group).selectExpr(
+        *group,
+        "n",
+        "positives",
+        "target_rate",
+        "if(positives > 0, best.threshold, 0.5D) AS threshold",
+        "rate_before",
+        "best.rate AS rate_after",
+        "false_positives_before",
+        "if(positives > 0, best.fp, false_positives_before) AS false_positives_after",
+    )
+
+
 def disparity(errors: DataFrame, keys: Sequence[str]) -> DataFrame:
     """From ``group_errors``, the worst and best served group of each attribute with two or more."""
     extremes = aggregate(

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.fields import FIELDS
-from cohortlens.functions.grades import likelihood
-from cohortlens.functions.sql import array, clamp, double, text
+from cohortlens.functions.grades import likelihood, predicted_status
+from cohortlens.functions.sql import array, clamp, double, ratio, text
 from cohortlens.models.bundles import Bundle
 from cohortlens.models.preprocessor import Fill
 from cohortlens.models.scoring import score
@@ -23,6 +24,26 @@ SEGMENTS = {
     "no_extracurriculars": "extracurricular_activities = 'No'",
 }
 
+# What is recorded of each student that a scenario targets, and the figures that sum those up.
+TRANSITION = {
+    "probability_before": "before",
+    "probability_after": "after",
+    "status_before": predicted_status("before"),
+    "status_after": predicted_status("after"),
+    "newly_shortlistable": "before < 0.5D AND after >= 0.5D",
+}
+_SIZE = "count(probability_before)"
+_PLACED_BEFORE = "count_if(probability_before >= 0.5D)"
+_PLACED_AFTER = "count_if(probability_after >= 0.5D)"
+IMPACT = {
+    "cohort_size": _SIZE,
+    "baseline_rate": ratio(f"100D * {_PLACED_BEFORE}", _SIZE),
+    "projected_rate": ratio(f"100D * {_PLACED_AFTER}", _SIZE),
+    "uplift": ratio(f"100D * ({_PLACED_AFTER} - {_PLACED_BEFORE})", _SIZE),
+    "newly_placed": "count_if(newly_shortlistable)",
+    "mean_gain": ratio("100D * sum(probability_after - probability_before)", _SIZE),
+}
+
 
 class Remedy(NamedTuple):
     """If ``field`` meets ``trigger``, add the number in ``change`` or set its text."""
@@ -46,25 +67,42 @@ REMEDIES = (
 )
 
 
-def apply_scenarios(students: DataFrame, scenarios: DataFrame, bundle: Bundle) -> DataFrame:
-    """One row per scenario and targeted student, with the probability ``before`` and ``after``."""
+def apply_scenarios(
+    students: DataFrame, scenarios: DataFrame, bundle: Bundle, fixed: str | None = None
+) -> DataFrame:
+    """One row per scenario and targeted student, with the probability ``before`` and ``after``.
+
+    ``fixed`` names an array column with the fields that a row keeps as they are.
+    """
     segments = array(f"CASE WHEN {rule} THEN '{name}' END" for name, rule in SEGMENTS.items())
     targeted = (
         score(students, bundle, Fill.ZERO, "before")
         .selectExpr("*", f"explode({segments}) AS target_segment")
         .join(scenarios, "target_segment")
     )
+    applies = {name: f"delta_{name} != 0 AND {_is_free(name, fixed)}" for name in LEVERS}
     changed = {
-        name: F.expr(f"if(delta_{name} != 0, {_raised(name, f'delta_{name}')}, {name})")
+        name: F.expr(f"if({applies[name]}, {_raised(name, f'delta_{name}')}, {name})")
         for name in LEVERS
     }
     return score(targeted.withColumns(changed), bundle, Fill.ZERO, "after")
 
 
-def recommend_remedies(students: DataFrame, bundle: Bundle) -> DataFrame:
-    """One row per student and triggered rule with its uplift; rule 0 if none is triggered."""
+def recommend_remedies(
+    students: DataFrame,
+    bundle: Bundle,
+    carried: Sequence[str] = ("student_id",),
+    fixed: str | None = None,
+) -> DataFrame:
+    """One row per student and triggered rule with its uplift; rule 0 if none is triggered.
+
+    The fields in the array column ``fixed`` trigger nothing.
+    """
     rules = list(enumerate(REMEDIES, start=1))
-    triggered = array(f"CASE WHEN {rule.field} {rule.trigger} THEN {no} END" for no, rule in rules)
+    triggered = array(
+        f"CASE WHEN {rule.field} {rule.trigger} AND {_is_free(rule.field, fixed)} THEN {no} END"
+        for no, rule in rules
+    )
     trials = score(students, bundle, Fill.ZERO, "before").selectExpr(
         "*", f"explode_outer(array_compact({triggered})) AS rule_no"
     )
@@ -75,7 +113,7 @@ def recommend_remedies(students: DataFrame, bundle: Bundle) -> DataFrame:
     fields = array(text(rule.field) for rule in REMEDIES)
     priorities = array(text(rule.priority) for rule in REMEDIES)
     return score(trials.withColumns(changed), bundle, Fill.ZERO, "after").selectExpr(
-        "student_id",
+        *carried,
         "coalesce(rule_no, 0) AS rule_no",
         f"get({fields}, rule_no - 1) AS field_name",
         f"coalesce(get({priorities}, rule_no - 1), 'OPTIMAL') AS priority",
@@ -83,6 +121,10 @@ def recommend_remedies(students: DataFrame, bundle: Bundle) -> DataFrame:
     )
 
 
+def _is_free(field: str, fixed: str | None) -> str:
+    return f"NOT array_contains({fixed}, '{field}')" if fixed else "true"
+
+
 def _raised(field: str, amount: str) -> str:
     return clamp(f"({field} + {amount})", *FIELDS[field].trained_range)
 

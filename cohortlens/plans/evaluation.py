@@ -106,6 +106,13 @@ def false_negative_rates_by_group(spark: SparkSession, data_dir: str) -> DataFra
     return _rates_by_model(errors, bundles)
 
 
+def equalize_group_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the cuts that bring each group's false-negative rate to the model's, and their cost."""
+    scored = _scored(spark, data_dir, stored_bundles(spark, data_dir))
+    stored = cut_lineage(scored.select(*_MODEL, "label", "probability", *CATEGORIES))
+    return fairness.equalising_thresholds(stored, _MODEL, CATEGORIES)
+
+
 def fairness_disparity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, per campus and model, the listed groups with the most and fewest missed placements."""
     placed = distinct_students(spark, data_dir, "campus_id", where=IS_PLACED)

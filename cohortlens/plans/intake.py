@@ -9,12 +9,12 @@ from cohortlens.session import concurrently
 from cohortlens.sources.payloads import check_requests, rejections
 from cohortlens.sources.storage import Workspace
 from cohortlens.sources.tables import read_table
-from cohortlens.sources.uploads import USABLE, check_uploads, upload_records
+from cohortlens.sources.uploads import USABLE, check_uploads, parse_uploads, upload_records
 
 
 def upload_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each uploaded file whether it fits the schema and whether its labels can be used."""
-    return check_uploads(read_table(spark, data_dir, "cohort_uploads"))
+    return check_uploads(parse_uploads(read_table(spark, data_dir, "cohort_uploads")))
 
 
 def ingest_cohort_files(
@@ -24,7 +24,7 @@ def ingest_cohort_files(
 
     Appends new uploads to ``cohort_records``; ``quarantined_files`` says why others are unusable.
     """
-    uploads = read_table(spark, data_dir, "cohort_uploads")
+    uploads = cut_lineage(parse_uploads(read_table(spark, data_dir, "cohort_uploads")))
     workspace = Workspace(spark, output_dir)
     records = workspace.table("cohort_records")
     unusable = check_uploads(uploads).where(f"verdict != '{USABLE}'")

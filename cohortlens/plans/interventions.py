@@ -7,13 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.grades import RISK_TIERS, likelihood, predicted_status, risk_tier
-from cohortlens.functions.sql import array, ratio, text
+from cohortlens.functions.grades import RISK_TIERS, likelihood, risk_tier
+from cohortlens.functions.sql import array, text
 from cohortlens.models.bundles import stored_bundle
 from cohortlens.models.classifiers import FOREST
 from cohortlens.operators.cohorts import Filters, filter_cohort
-from cohortlens.operators.frames import aggregate
-from cohortlens.operators.interventions import apply_scenarios, recommend_remedies
+from cohortlens.operators.frames import aggregate, named
+from cohortlens.operators.interventions import (
+    IMPACT,
+    TRANSITION,
+    apply_scenarios,
+    recommend_remedies,
+)
 from cohortlens.operators.ordering import top_within
 from cohortlens.sources.storage import Workspace
 from cohortlens.sources.tables import distinct_students, read_lookup, read_table
@@ -31,11 +36,7 @@ def intervention_transitions(
     return changes.selectExpr(
         "scenario_name",
         "student_id",
-        "before AS probability_before",
-        "after AS probability_after",
-        f"{predicted_status('before')} AS status_before",
-        f"{predicted_status('after')} AS status_after",
-        "before < 0.5D AND after >= 0.5D AS newly_shortlistable",
+        *named(TRANSITION),
         "placement_training",
         "extracurricular_activities",
     )
@@ -53,25 +54,10 @@ def intervention_impact(
     Writes the ``transitions`` behind the figures.
     """
     transitions = intervention_transitions(spark, data_dir, model, filters)
-    totals = aggregate(
-        Workspace(spark, output_dir).save("transitions", transitions),
-        ["scenario_name"],
-        n="count(*)",
-        placed_before="count_if(probability_before >= 0.5D)",
-        placed_after="count_if(probability_after >= 0.5D)",
-        newly_placed="count_if(newly_shortlistable)",
-        gain="sum(probability_after - probability_before)",
-    )
-    scenarios = read_table(spark, data_dir, "policy_scenarios")
-    return scenarios.join(totals, "scenario_name", "left").selectExpr(
-        "scenario_name",
-        "coalesce(n, 0) AS cohort_size",
-        f"{ratio('100D * placed_before', 'n')} AS baseline_rate",
-        f"{ratio('100D * placed_after', 'n')} AS projected_rate",
-        f"{ratio('100D * (placed_after - placed_before)', 'n')} AS uplift",
-        "coalesce(newly_placed, 0) AS newly_placed",
-        f"{ratio('100D * gain', 'n')} AS mean_gain",
-    )
+    saved = Workspace(spark, output_dir).save("transitions", transitions)
+    scenarios = read_table(spark, data_dir, "policy_scenarios").select("scenario_name")
+    totals = aggregate(saved, scenarios.columns, **IMPACT)
+    return scenarios.join(totals, scenarios.columns, "left").fillna(0)
 
 
 def intervention_top_gainers(

@@ -14,13 +14,22 @@ from pyspark.sql import functions as F
 from cohortlens.fields import PROFILE
 from cohortlens.functions.grades import cgpa_band_no, likelihood_tenths, risk_tier
 from cohortlens.functions.labels import IS_PLACED, IS_UNLABELLED
-from cohortlens.functions.sql import clamp, double
+from cohortlens.functions.sql import double
 from cohortlens.models.bundles import stored_bundle
 from cohortlens.models.classifiers import FOREST, LOGISTIC
 from cohortlens.models.preprocessor import Fill
 from cohortlens.models.scoring import score
 from cohortlens.operators import thresholds
-from cohortlens.operators.cohorts import ALL, FILTERS, Filters, filter_cohort, with_readiness
+from cohortlens.operators.cohorts import (
+    ALL,
+    COMPETENCIES,
+    CRITICAL_TENTHS,
+    FILTERS,
+    Filters,
+    competency_score,
+    filter_cohort,
+    with_readiness,
+)
 from cohortlens.operators.contributions import input_means, with_linear_contributions
 from cohortlens.operators.frames import aggregate, broadcast_if_small, cut_lineage, named
 from cohortlens.operators.ordering import rank_within
@@ -29,22 +38,10 @@ from cohortlens.sources.csv_files import write_csv
 from cohortlens.sources.storage import Workspace
 from cohortlens.sources.tables import distinct_students, labelled_students, read_table
 
-# Students below this likelihood, in tenths of a percent, are critical cases.
-CRITICAL_TENTHS = 400
 TOP_LIKELIHOODS = 30
 HISTOGRAM_BINS = 30
 TEMPLATE_ROWS = 20
 
-# The competencies that are compared with peers, and the factors that put them on a 0-100 scale.
-COMPETENCIES = {
-    "cgpa": 10,
-    "ssc_percentage": 1,
-    "hsc_percentage": 1,
-    "aptitude_test_score": 1,
-    "soft_skills_rating": 20,
-    "projects": 33.3,
-    "certifications": 33.3,
-}
 ROSTER_FIELDS = (
     "cgpa",
     "ssc_percentage",
@@ -198,15 +195,12 @@ def peer_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     means = {name: f"try_divide(sum(sum_{name}), sum(count_{name}))" for name in COMPETENCIES}
     overall = aggregate(campuses, [], **means).first()
 
-    def on_scale(name: str, value: str) -> str:
-        return f"coalesce({clamp(f'({value} * {double(COMPETENCIES[name])})', 0, 100)}, 0D)"
-
     peer_means = {
         f"peer_{name}": f"if(peers > 0, try_divide(sum_{name}, count_{name}), {double(mean or 0)})"
         for name, mean in overall.asDict().items()
     }
     lines = ", ".join(
-        f"'{name}', {on_scale(name, name)}, {on_scale(name, f'peer_{name}')}"
+        f"'{name}', {competency_score(name, name)}, {competency_score(name, f'peer_{name}')}"
         for name in COMPETENCIES
     )
     students = table.select(*columns).distinct().join(campuses, "campus_id", "left")

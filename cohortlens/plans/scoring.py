@@ -24,7 +24,13 @@ from cohortlens.sources.payloads import check_requests, rejections
 from cohortlens.sources.prediction_log import open_log
 from cohortlens.sources.storage import Workspace
 from cohortlens.sources.tables import distinct_students, labelled_students, read_table
-from cohortlens.sources.uploads import USABLE, check_uploads, upload_records
+from cohortlens.sources.uploads import (
+    USABLE,
+    check_uploads,
+    parse_uploads,
+    upload_records,
+    usable_uploads,
+)
 
 # Between models that fit a cohort equally well, the earlier family is recommended.
 PREFERRED_FAMILIES = (FOREST, LOGISTIC, BOOSTED)
@@ -51,15 +57,13 @@ def score_uploaded_cohorts(
 
     Writes ``scored_records``, and lists the other files in ``unscored_files``.
     """
-    bundle = stored_bundle(spark, data_dir, model)
-    uploads = read_table(spark, data_dir, "cohort_uploads")
-    scored = with_readiness(score(upload_records(uploads), bundle, Fill.ZERO))
-    unusable = check_uploads(uploads).where(f"verdict != '{USABLE}'")
+    bundle, workspace = stored_bundle(spark, data_dir, model), Workspace(spark, output_dir)
+    records = upload_records(usable_uploads(data_dir, workspace))
+    scored = with_readiness(score(records, bundle, Fill.ZERO))
     record = ("upload_id", "row_no", "campus_id", "student_id")
-    return Workspace(spark, output_dir).save_all(
-        scored_records=scored.select(*record, "placement_prob", "predicted_status", "risk_tier"),
-        unscored_files=unusable.select("upload_id", "verdict", "missing_fields"),
-    )[0]
+    return workspace.save(
+        "scored_records", scored.select(*record, "placement_prob", "predicted_status", "risk_tier")
+    )
 
 
 def benchmark_uploaded_cohorts(
@@ -70,11 +74,11 @@ def benchmark_uploaded_cohorts(
     Files without usable labels get the figures of the default cohort, which are computed once.
     Writes ``benchmarks``, which also has the confusion counts.
     """
-    uploads = read_table(spark, data_dir, "cohort_uploads")
-    usable = check_uploads(uploads).where(f"verdict = '{USABLE}'").select("upload_id", "has_labels")
-    bundles, files = concurrently(
-        spark, lambda: stored_bundles(spark, data_dir), lambda: cut_lineage(usable)
+    parsed = parse_uploads(read_table(spark, data_dir, "cohort_uploads"))
+    bundles, uploads = concurrently(
+        spark, lambda: stored_bundles(spark, data_dir), lambda: cut_lineage(parsed)
     )
+    files = check_uploads(uploads).where(f"verdict = '{USABLE}'").select("upload_id", "has_labels")
     records = upload_records(uploads, labelled_only=True).selectExpr(
         "'upload' AS label_source", "upload_id", f"{LABEL} AS label", *PROFILE
     )
@@ -126,9 +130,9 @@ def score_prediction_requests(
         answers=answer_requests(checked, bundles).drop("payload", "violations"),
         rejected_requests=rejections(checked),
     )
-    entries = log_entries(answers)
     try:
-        open_log(workspace, entries.schema).append_missing(entries, ["request_id"])
+        log = open_log(workspace)
+        log.append(log.numbered(log_entries(answers)))
     except Exception:
         _logger.exception("The answers are saved, but could not be logged.")
     accepted = answers.select(

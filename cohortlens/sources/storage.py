@@ -59,7 +59,12 @@ class Location:
         """The names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+        jvm = self.spark._jvm
+        entries = self._files.listStatus(self._path)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        # One call fetches all the names, however many there are.
+        joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in joined.split("\n") if path]
 
     def read_bytes(self) -> bytes:
         if not self.exists():

@@ -20,7 +20,9 @@ from cohortlens.fields import (
     PROFILE,
 )
 from cohortlens.functions.sql import array, computed_once, double, plain_decimal, text
-from cohortlens.operators.frames import spread
+from cohortlens.operators.frames import cut_lineage, spread
+from cohortlens.sources.storage import Workspace
+from cohortlens.sources.tables import read_table
 
 USABLE = "usable"
 
@@ -34,8 +36,16 @@ _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _KNOWN_COLUMNS = tuple(OTHER_HEADERS)
 
 
-def check_uploads(uploads: DataFrame) -> DataFrame:
-    """One row per file: its verdict, how its header differs from the schema, and its labels.
+def usable_uploads(data_dir: str, workspace: Workspace) -> DataFrame:
+    """Parse the uploads once, list the unusable ones in ``unscored_files``, and give the others."""
+    files = cut_lineage(parse_uploads(read_table(workspace.spark, data_dir, "cohort_uploads")))
+    unusable = check_uploads(files).where(f"verdict != '{USABLE}'")
+    workspace.save("unscored_files", unusable.select("upload_id", "verdict", "missing_fields"))
+    return files.where(f"verdict = '{USABLE}'")
+
+
+def check_uploads(files: DataFrame) -> DataFrame:
+    """One row per parsed file: its verdict, how its header differs from the schema, and its labels.
 
     A file is ``empty``, ``broken``, has a ``repeated_column`` or a ``missing_field``, or is
     ``usable``. Nothing more is said about empty and broken files.
@@ -49,7 +59,7 @@ def check_uploads(uploads: DataFrame) -> DataFrame:
         "has_ids": f"{_position('student_id')} >= 0",
         "has_labels": _has_labels(),
     }
-    return _parse(uploads).selectExpr(
+    return files.selectExpr(
         "upload_id",
         "verdict",
         *(
@@ -59,17 +69,22 @@ def check_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
-def upload_records(uploads: DataFrame, labelled_only: bool = False) -> DataFrame:
-    """The records of the usable files in the canonical schema, numbered within their file.
+def upload_records(
+    files: DataFrame, labelled_only: bool = False, with_defaulted: bool = False
+) -> DataFrame:
+    """The records of the usable parsed files in the canonical schema, numbered within their file.
 
     Records are dealt out over the cluster before they are typed, so that whatever follows is as
-    even for one huge file as for many small ones.
+    even for one huge file as for many small ones. ``with_defaulted`` adds ``defaulted_fields``,
+    those that the record's file has no column for.
     """
     wanted = _has_labels() if labelled_only else f"verdict = '{USABLE}'"
-    records = _parse(uploads).selectExpr(
+    described = files.selectExpr("*", f"{_absent_fields(with_default=True)} AS defaulted_fields")
+    records = described.selectExpr(
         "upload_id",
         "campus_id",
         "positions",
+        "defaulted_fields",
         f"posexplode(CASE WHEN {wanted} THEN records END) AS (position, cells)",
     )
     defaults = (FIELDS[name].default for name in NUMERIC)
@@ -85,10 +100,11 @@ def upload_records(uploads: DataFrame, labelled_only: bool = False) -> DataFrame
         *(f"get(numbers, {at}) AS {name}" for at, name in enumerate(NUMERIC)),
         *(f"{_text_cell(name, text(FIELDS[name].default))} AS {name}" for name in CATEGORIES),
         f"{_text_cell('placement_status', 'NULL')} AS placement_status",
+        *(["defaulted_fields"] if with_defaulted else []),
     )
 
 
-def _parse(uploads: DataFrame) -> DataFrame:
+def parse_uploads(uploads: DataFrame) -> DataFrame:
     """Give each file's header, records, canonical ``columns``, their positions and a verdict."""
     ids = ("upload_id", "campus_id")
     column_of = f"map({', '.join(f'{text(h)}, {text(c)}' for h, c in COLUMN_OF_HEADER.items())})"

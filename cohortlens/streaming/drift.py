@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.sql import utc_date
+from cohortlens.models.bundles import served_models
 from cohortlens.operators import drift
 from cohortlens.operators.drift import DEFAULT_WINDOW, FINDINGS
 from cohortlens.sources.storage import KeyedTable, Workspace
@@ -54,7 +55,7 @@ def stream_sliding_drift(
     """Keep each served model's drift over windows that slide daily current in ``sliding_drift``."""
     window = F.window("logged_at", f"{days} days", "1 day")
     windows = drift.distributions(_scores(spark, data_dir, files_per_batch), ["model_name", window])
-    assessed = drift.assess(windows, read_lookup(spark, data_dir, "model_bundles")).selectExpr(
+    assessed = drift.assess(windows, served_models(spark, data_dir, read_lookup)).selectExpr(
         "model_name", f"{utc_date('window.start')} AS window_start", *FINDINGS
     )
     keys = ["model_name", "window_start"]
@@ -75,7 +76,7 @@ def stream_campus_drift(
     """
     drift.check_window(window)
     keys = ["campus_id", "model_name"]
-    baselines = read_lookup(spark, data_dir, "model_bundles")
+    baselines = served_models(spark, data_dir, read_lookup)
     workspace = Workspace(spark, output_dir)
     statuses = KeyedTable(workspace / "campus_drift", keys, _CAMPUS_STATUS)
 

@@ -9,7 +9,7 @@ from cohortlens.operators.frames import aggregate
 from cohortlens.session import concurrently
 from cohortlens.sources.storage import KeyedTable, Workspace
 from cohortlens.sources.tables import stream_table
-from cohortlens.streaming.runner import first_deliveries, run_stream, state_on_disk, unchanged
+from cohortlens.streaming.runner import run_stream, unchanged, with_state_on_disk
 
 
 def stream_merge_outcomes(
@@ -22,11 +22,11 @@ def stream_merge_outcomes(
 
     Reports without a valid label go to ``quarantined_reports``.
     """
-    reports = stream_table(spark, data_dir, "outcome_reports", files_per_batch)
+    reports = stream_table(with_state_on_disk(spark), data_dir, "outcome_reports", files_per_batch)
     facts = ("reported_at", "report_id", "campus_id")
     labelled = reports.where(IS_LABELLED).selectExpr("student_id", *facts, f"{LABEL} AS label")
     students = aggregate(
-        first_deliveries(labelled, "report_id"),
+        labelled.dropDuplicates(["report_id"]),
         ["student_id"],
         newest=f"max(struct({', '.join(facts)}, label))",
         report_count="count(*)",
@@ -34,16 +34,15 @@ def stream_merge_outcomes(
     )
     newest = (f"newest.{name}" for name in ("report_id", "reported_at", "campus_id", "label"))
     changes = students.select("student_id", *newest, "report_count", "conflicting")
-    unlabelled = first_deliveries(reports.where(IS_UNLABELLED), "report_id")
+    unlabelled = reports.where(IS_UNLABELLED).dropDuplicates(["report_id"])
 
     workspace = Workspace(spark, output_dir)
     outcomes = KeyedTable(workspace / "outcomes", ["student_id"], changes.schema)
     quarantine = workspace.table("quarantined_reports")
     progress = workspace / "progress"
-    with state_on_disk(spark):
-        concurrently(
-            spark,
-            lambda: run_stream(changes, {outcomes: unchanged}, progress / "outcomes", "update"),
-            lambda: run_stream(unlabelled, {quarantine: unchanged}, progress / "quarantine"),
-        )
+    concurrently(
+        spark,
+        lambda: run_stream(changes, {outcomes: unchanged}, progress / "outcomes", "update"),
+        lambda: run_stream(unlabelled, {quarantine: unchanged}, progress / "quarantine"),
+    )
     return outcomes.read()

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.models.bundles import stored_bundles
 from cohortlens.operators.answers import answer_requests, log_entries
+from cohortlens.operators.frames import cut_lineage
 from cohortlens.sources.payloads import check_requests, rejections
 from cohortlens.sources.prediction_log import open_log
 from cohortlens.sources.storage import Workspace
 from cohortlens.sources.tables import stream_table
-from cohortlens.streaming.runner import first_deliveries, run_stream, state_on_disk, unchanged
+from cohortlens.streaming.runner import run_stream, with_state_on_disk
 
 
 def stream_score_and_log(
@@ -22,14 +23,21 @@ def stream_score_and_log(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Score a stream of requests and append each valid one to ``predictions`` exactly once."""
+    """Score a stream of requests and append each valid one to ``predictions`` exactly once.
+
+    The log itself tells which requests have been served, so the stream keeps no state.
+    """
     bundles = stored_bundles(spark, data_dir)
     workspace = Workspace(spark, output_dir)
-    entries = log_entries(answer_requests(_checked(spark, data_dir, files_per_batch), bundles))
-    log = open_log(workspace, entries.schema)
-    with state_on_disk(spark):
-        run_stream(entries, {log: unchanged}, workspace / "progress")
-    return log.read()
+    requests = stream_table(spark, data_dir, "prediction_requests", files_per_batch)
+    entries = log_entries(answer_requests(check_requests(requests), bundles))
+    log = open_log(workspace)
+
+    def new_entries(batch: DataFrame) -> DataFrame:
+        return log.numbered(cut_lineage(batch.distinct()))
+
+    run_stream(entries, {log: new_entries}, workspace / "progress")
+    return log.read().where("request_id IS NOT NULL").select(entries.columns)
 
 
 def stream_quarantine_requests(
@@ -40,18 +48,14 @@ def stream_quarantine_requests(
 ) -> DataFrame:
     """Route a stream of requests into ``accepted_requests`` and ``quarantined_requests``."""
     workspace = Workspace(spark, output_dir)
-    checked = _checked(spark, data_dir, files_per_batch)
+    session = with_state_on_disk(spark)
+    requests = stream_table(session, data_dir, "prediction_requests", files_per_batch)
+    checked = check_requests(requests.dropDuplicates(["request_id"]))
     quarantine = workspace.table("quarantined_requests", rejections(checked).schema)
     sinks = {workspace.table("accepted_requests"): _acceptances, quarantine: rejections}
-    with state_on_disk(spark):
-        run_stream(checked, sinks, workspace / "progress")
+    run_stream(checked, sinks, workspace / "progress")
     return quarantine.read().drop("violations")
 
 
-def _checked(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
-    requests = stream_table(spark, data_dir, "prediction_requests", files_per_batch)
-    return check_requests(first_deliveries(requests, "request_id"))
-
-
 def _acceptances(checked: DataFrame) -> DataFrame:
     return checked.where("accepted").drop("violations", "accepted")

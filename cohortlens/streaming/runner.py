@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators.tasks import Batches
 from cohortlens.session import concurrently
 from cohortlens.sources.storage import KeyedTable, Location, Table
 
@@ -19,31 +16,13 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have streams that start in this block keep state in RocksDB, unless the session chose."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
-
-
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """One row per numeric ``key``, however late its copies come.
-
-    Copies are first dropped within each Arrow batch, so that a storm of retries is not shuffled to
-    the one task that holds its key.
-    """
-
-    def without_copies(batches: Batches) -> Batches:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates([key])
+def with_state_on_disk(spark: SparkSession) -> SparkSession:
+    """A session like this one whose streams keep their state in RocksDB, unless this one chose."""
+    own = spark.newSession()
+    for name, value in ({_STATE_STORE: _ROCKSDB} | spark.conf.getAll).items():
+        if spark.conf.isModifiable(name):
+            own.conf.set(name, value)
+    return own
 
 
 def unchanged(batch: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from cohortlens.plans.sql import statement
 from cohortlens.sources.payloads import ALIAS_OF_FIELD, MODEL_KEY, check_requests
 from cohortlens.sources.storage import Workspace
 from cohortlens.sources.tables import read_table
+from cohortlens.streaming import requests
 from tests.support import add_file, request, rows_of, run_sql, student, table_rows
 
 CORE = '"cgpa": 7.5, "aptitude_test_score": 70, "soft_skills_rating": 4'
@@ -53,6 +54,13 @@ PAYLOADS = [
         f'{{{CORE}, "gender": "male", "model": null}}',
         dict.fromkeys(["gender", "model"], "unknown_value"),
     ),
+    (f'{{{CORE}, "projects": {{"a": 1, "a": 2}}}}', {"projects": "wrong_type"}),
+    (f'{{{CORE}, "projects": {{"a": 1, "a": 2}}, "projects": 2}}', {}),
+    (f'{{"gender": [{{"}}\\"": 1, "}}\\"": [2]}}], {CORE}}}', {"gender": "unknown_value"}),
+    (f'{{{CORE}, "projects": {{"a": 1, "a": 02}}}}', MALFORMED),
+    (f'{{{CORE}, "degree_percentage": 1e999}}', {"degree_percentage": "out_of_range"}),
+    (f'{{{CORE}, "degree_percentage": -1e999}}', {"degree_percentage": "out_of_range"}),
+    (f'{{{CORE}, "degree_percentage": "Infinity"}}', {"degree_percentage": "wrong_type"}),
 ]
 
 
@@ -148,7 +156,19 @@ def test_answers_are_the_chosen_models_scores(spark, small_data, data_dir, outpu
 def test_a_rerun_logs_nothing_twice(spark, odd_requests, output_dir):
     for _ in range(2):
         scoring.score_prediction_requests(spark, odd_requests, output_dir)
-    assert Workspace(spark, output_dir).load("predictions").count() == 6
+    assert Workspace(spark, output_dir).load("predictions").count() == 7
+
+
+def test_streams_judge_payloads_like_the_batch(spark, odd_requests):
+    logged = rows_of(requests.stream_score_and_log(spark, odd_requests), "request_id")
+    valid = [number for number, (_, violations) in enumerate(PAYLOADS) if not violations]
+    assert [row["request_id"] for row in logged] == valid
+    quarantined = rows_of(requests.stream_quarantine_requests(spark, odd_requests))
+    assert len(quarantined) == len(PAYLOADS) - len(valid)
+    for row in quarantined:
+        _, violations = PAYLOADS[row["request_id"]]
+        assert (row["reason"] == "malformed") == (violations == MALFORMED)
+        assert row["bad_keys"] == sorted(violations.keys() - MALFORMED.keys())
 
 
 def test_answers_survive_a_failed_log_write(spark, odd_requests, output_dir, caplog):
