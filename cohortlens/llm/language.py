@@ -67,7 +67,8 @@ def train_language_model(
     for epoch in range(epochs if languages else 0):
         learn = partial(_learn, LanguageModel(languages, field), _FIRST_RATE / (1 + epoch))
         sums = sum_over_partitions(runs, learn, _PARTITIONS, field.weights.nbytes)
-        field = replace(field, weights=sums[1] / sums[0], transitions=sums[2] / sums[0])
+        weights, transitions = (sums[1] / sums[0]).astype(np.float32), sums[2] / sums[0]
+        field = replace(field, weights=weights, transitions=transitions)
     return LanguageModel(languages, field)
 
 
