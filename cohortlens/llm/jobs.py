@@ -27,6 +27,7 @@ PACKING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
 SHARDS = 24
 ID_BYTES = 8
+USUAL_TOXIC_SHARE = 0.1
 
 KEY_SETTING = "spark.cohortlens.surrogates.secret"
 # Whoever knows the key can test guesses at the originals, so this one is for trials only.
@@ -94,8 +95,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_model_from_labels(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
-    """Take label 1 as confirmed. Label 0 serves only to estimate the toxic share of the corpus."""
-    prior = labels.selectExpr("coalesce(avg(label), 0D)").first()[0]
+    """Take label 1 as confirmed. Label 0 serves only to estimate the toxic share of the corpus.
+
+    Labels that hold no 0 say nothing about that share, so ``USUAL_TOXIC_SHARE`` is assumed.
+    """
+    share, lowest = labels.selectExpr("avg(label)", "min(label)").first()
+    prior = share if lowest == 0 else USUAL_TOXIC_SHARE
     return toxicity.train_toxicity_model(docs, labels.where("label = 1"), prior)
 
 

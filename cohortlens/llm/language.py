@@ -24,7 +24,7 @@ from cohortlens.llm.corpus import sample_texts
 from cohortlens.llm.crf import Field, Learner
 from cohortlens.llm.words import Words, over_texts, slices
 from cohortlens.operators.frames import aggregate, collect_summary, cut_lineage
-from cohortlens.operators.ordering import top_within
+from cohortlens.operators.ordering import rank_within
 from cohortlens.operators.tasks import Batches, sum_over_partitions
 
 UNDETERMINED = "und"
@@ -106,7 +106,8 @@ def _shuffled_runs(sample: DataFrame) -> DataFrame:
 def _lexicon(runs: DataFrame, per_language: int, languages: int) -> tuple[pa.Array, np.ndarray]:
     words = runs.selectExpr("lang", "explode(split(text, ' ')) AS word")
     counts = aggregate(words, ["lang", "word"], n="count(*)").where("n > 2")
-    common = top_within(counts, ["lang"], [F.desc("n"), "word"], per_language, "place")
+    ranked = rank_within(counts, ["lang"], [F.desc("n"), "word"], "place")
+    common = ranked.where(f"place <= {per_language}")
     entries = aggregate(common, ["word"], code="xxhash64(sort_array(collect_list(lang)))")
     rows = collect_summary(entries, "lexicon words", per_language * languages)
     codes = np.array([row.code for row in rows], np.int64).view(np.uint64)
