@@ -124,6 +124,12 @@ def shingle_sets(forest: Forest, texts: pa.Array) -> list[np.ndarray]:
     return [sorted_distinct(shingles[first:last]) for first, last in pairwise(bounds)]
 
 
+def consensus(sets: list[np.ndarray]) -> np.ndarray:
+    """The shingles that most of the sets hold."""
+    shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
+    return shingles[2 * holders > len(sets)]
+
+
 def similarities(sets: list[np.ndarray]) -> np.ndarray:
     """The exact Jaccard similarities between different non-empty sets.
 

@@ -4,9 +4,11 @@
 2. Spark groups the labels by their root prefix. Most such subtries hold one set and end there.
 3. Overlapping subtries move in with a common host, so that a text travels to a few hosts instead
    of to every tree. A large host is cut into blocks, and each pair of blocks is a cell.
-4. A task searches a cell's tries and verifies the candidates on their shingles. It reports a count
+4. The sets that lie close to a large host's consensus are its core. By the triangle inequality all
+   of them are linked, so a flood of near copies needs no cells of its own.
+5. A task searches a cell's tries and verifies the candidates on their shingles. It reports a count
    of links and one connecting edge per set, never the pairs.
-5. The connected components of those edges are the classes.
+6. The connected components of those edges are the classes.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.corpus import TEXT_HASH, keep_rows, readable, with_row_numbers
 from cohortlens.llm.graphs import connected_components, join_salted
-from cohortlens.llm.lsh_forest import Forest, Tries, shingle_sets, similarities
+from cohortlens.llm.lsh_forest import Forest, Tries, consensus, shingle_sets, similarities
 from cohortlens.llm.words import mixed, over_texts
 from cohortlens.operators.frames import aggregate, broadcast_if_small, cut_lineage
 from cohortlens.operators.tasks import from_matrix, to_matrix
@@ -46,15 +48,13 @@ def find_near_copies(
     signed = docs.select("doc_id", F.expr(TEXT_HASH), signature.alias("signature"))
     rows = with_row_numbers(signed.select("doc_id", "text_hash", "signature.*"))
     sets = _distinct_sets(rows)
-    guests = _with_texts(_place_in_blocks(sets, forest, block_sets), sets, docs)
-
-    def search(cell: tuple, members: pa.Table) -> pa.Table:
-        return _search_cell(forest, members, one_block=cell[1] == cell[2])
-
-    cells = guests.withColumn("other", F.expr("explode(sequence(0, blocks - 1))")).withColumns(
-        {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    )
-    findings = cut_lineage(cells.groupBy("host", "low", "high").applyInArrow(search, _FINDINGS))
+    guests = _find_hosts(sets, forest)
+    texts = _texts_of(guests, docs)
+    crowded = _in_blocks(guests, block_sets).where("blocks > 1")
+    cores = _find_cores(crowded.join(texts, "set_no"), forest)
+    guests = guests.join(broadcast_if_small(cores.drop("copies")), "set_no", "left")
+    placed = _in_blocks(guests, block_sets, in_core="core <=> host").join(texts, "set_no")
+    findings = cut_lineage(_search_cells(placed, forest).union(_links_within(cores)))
     classed = join_salted(rows, _classes(sets, findings), "digest", "copies", "row_no", "left")
     return classed.selectExpr(
         "doc_id",
@@ -97,8 +97,8 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     return cut_lineage(groups.withColumn("set_no", F.col("first.row_no")))
 
 
-def _place_in_blocks(sets: DataFrame, forest: Forest, block_sets: int) -> DataFrame:
-    """Per set and host: block, blocks, and ``hosted``, a bit per tree whose subtrie is there."""
+def _find_hosts(sets: DataFrame, forest: Forest) -> DataFrame:
+    """Rows of set_no, host and ``hosted``, which has a bit per tree whose subtrie is there."""
     root = f"xxhash64(tree, shiftrightunsigned(label, {forest.bits_below(forest.root_depth)}))"
     leaves = sets.selectExpr("set_no", "posexplode(labels) AS (tree, label)").selectExpr(
         "set_no", "tree", f"{root} AS subtrie"
@@ -114,34 +114,97 @@ def _place_in_blocks(sets: DataFrame, forest: Forest, block_sets: int) -> DataFr
     hosts = least.withColumnRenamed("member", "head")
     moved = join_salted(by_head, cut_lineage(hosts), "head", "uses", "set_no")
     guests = aggregate(moved, ["set_no", "host"], hosted="bit_or(trees)")
-    guests = cut_lineage(guests.join(sets.select("set_no", "shingles"), "set_no"))
-    blocks = f"int(ceil(greatest(count(*) / {block_sets}, sum(shingles) / {BLOCK_SHINGLES})))"
-    loads = aggregate(guests, ["host"], guests="count(*)", blocks=f"least({blocks}, int(count(*)))")
-    placed = join_salted(guests, cut_lineage(loads), "host", "guests", "set_no")
-    block = "pmod(hash(set_no), blocks) AS block"
-    return cut_lineage(placed.selectExpr("set_no", "host", "hosted", "blocks", block))
-
-
-def _with_texts(placed: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add each placed set's copies, labels and text. Other texts are not read into Python again."""
-    set_nos = broadcast_if_small(placed.select("set_no").distinct())
-    wanted = sets.join(set_nos, "set_no", "left_semi")
-    sources = wanted.selectExpr("set_no", "struct(first.doc_id, first.text_hash) AS source_row")
+    source_row = "struct(first.doc_id, first.text_hash) AS source_row"
+    described = sets.selectExpr("set_no", "shingles", "copies", "labels", source_row)
+    return cut_lineage(described.join(broadcast_if_small(guests), "set_no"))
+
+
+def _texts_of(guests: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows of set_no and text. The texts of sets without a host are not needed again."""
+    sources = broadcast_if_small(guests.select("set_no", "source_row").distinct())
     texts = docs.select(F.expr(f"struct(doc_id, {TEXT_HASH})").alias("source_row"), "text")
-    found = texts.join(broadcast_if_small(sources), "source_row").dropDuplicates(["set_no"])
-    described = wanted.select("set_no", "copies", "labels").join(placed, "set_no")
-    return found.select("set_no", readable("text").alias("text")).join(described, "set_no")
+    found = texts.join(sources, "source_row").dropDuplicates(["set_no"])
+    return cut_lineage(found.select("set_no", readable("text").alias("text")))
+
+
+def _in_blocks(guests: DataFrame, block_sets: int, in_core: str = "false") -> DataFrame:
+    """Add a guest's ``block``. Of its host's ``blocks``, the first ``rim_blocks`` have no core."""
+
+    def needed(members: str) -> str:
+        by_size = f"sum(if({members}, shingles, 0)) / {BLOCK_SHINGLES}"
+        count = f"count_if({members})"
+        return f"int(least(ceil(greatest({count} / {block_sets}, {by_size})), {count}))"
+
+    counts = {"rim_blocks": needed(f"NOT ({in_core})"), "core_blocks": needed(in_core)}
+    loads = cut_lineage(aggregate(guests, ["host"], guests="count(*)", **counts))
+    block = f"""CASE WHEN {in_core} THEN rim_blocks + pmod(hash(set_no), core_blocks)
+        ELSE pmod(hash(set_no), rim_blocks) END"""
+    placed = join_salted(guests, loads, "host", "guests", "set_no")
+    return placed.selectExpr("*", f"{block} AS block", "rim_blocks + core_blocks AS blocks")
+
+
+def _find_cores(crowded: DataFrame, forest: Forest) -> DataFrame:
+    """Rows of set_no, copies and ``core``, the host whose consensus the set is close to.
+
+    Close means half the Jaccard distance that a link allows. That holds for any center, so taking
+    the consensus from a host's first block affects only how much work is saved.
+    """
+    least_similarity = (1 + forest.threshold) / 2 + 1e-9
+
+    def agree(members: pa.Table) -> pa.Table:
+        shared = consensus(shingle_sets(forest, members["text"].combine_chunks()))
+        center = from_matrix(shared.view(np.int64)[None])
+        return pa.table({"core": members["host"][:1], "n": members["blocks"][:1], "center": center})
+
+    def close_members(members: pa.Table, centers: pa.Table) -> pa.Table:
+        center = centers["center"].combine_chunks().flatten().to_numpy().view(np.uint64)
+        sets = shingle_sets(forest, members["text"].combine_chunks())
+        shared = np.array([np.isin(each, center, assume_unique=True).sum() for each in sets])
+        together = np.array(list(map(len, sets))) + len(center) - shared
+        return members.select(["set_no", "copies", "host"]).filter(
+            shared >= least_similarity * together
+        )
+
+    crowded = crowded.select("host", "block", "blocks", "set_no", "copies", "text")
+    first_blocks = crowded.where("block = 0").groupBy("host")
+    centers = first_blocks.applyInArrow(agree, "core bigint, n int, center array<bigint>")
+    offered = centers.selectExpr("core", "explode(sequence(0, n - 1)) AS part", "center")
+    paired = crowded.groupBy("host", "block").cogroup(offered.groupBy("core", "part"))
+    close = paired.applyInArrow(close_members, "set_no bigint, copies bigint, host bigint")
+    return cut_lineage(aggregate(close, ["set_no", "copies"], core="min(host)"))
+
+
+def _links_within(cores: DataFrame) -> DataFrame:
+    totals = cut_lineage(aggregate(cores, ["core"], size="sum(copies)", joined_to="min(set_no)"))
+    members = join_salted(cores, totals, "core", "size", "set_no")
+    return members.selectExpr("set_no", "joined_to", "size - copies AS links")
+
+
+def _search_cells(placed: DataFrame, forest: Forest) -> DataFrame:
+    """Send each guest to the cells of its block. Two blocks of the core make no cell."""
+
+    def search(cell: tuple, members: pa.Table) -> pa.Table:
+        return _search_cell(forest, members, one_block=cell[1] == cell[2])
+
+    others = F.expr("explode(sequence(0, if(block < rim_blocks, blocks, rim_blocks) - 1))")
+    sent = placed.where("rim_blocks > 0").withColumn("other", others)
+    cells = sent.selectExpr(
+        *("host", "least(block, other) AS low", "greatest(block, other) AS high"),
+        *("set_no", "copies", "hosted", "block", "labels", "text"),
+        "coalesce(core, -1 - set_no) AS circle",
+    )
+    return cells.groupBy("host", "low", "high").applyInArrow(search, _FINDINGS)
 
 
 def _search_cell(forest: Forest, members: pa.Table, one_block: bool) -> pa.Table:
-    """A pair belongs to the host of the first subtrie it shares, so it is counted exactly once."""
-    set_nos, copies, hosted, block = (
-        members[name].to_numpy() for name in ("set_no", "copies", "hosted", "block")
+    """A pair counts only once: in its core, or else at the host of the first subtrie it shares."""
+    set_nos, copies, hosted, block, circle = (
+        members[name].to_numpy() for name in ("set_no", "copies", "hosted", "block", "circle")
     )
     tries = Tries(to_matrix(members["labels"]).view(np.uint64))
     at_root = tries.share_node(forest.bits_below(forest.root_depth))
     side = set_nos if one_block else block
-    linked = at_root.any(axis=0) & (side[:, None] != side)
+    linked = at_root.any(axis=0) & (side[:, None] != side) & (circle[:, None] != circle)
     linked &= (hosted[:, None] >> at_root.argmax(axis=0)) & 1 == 1
     concerned = np.flatnonzero(linked.any(axis=1))
     if len(concerned):

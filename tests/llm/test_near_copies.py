@@ -4,6 +4,7 @@ import random
 import numpy as np
 import pytest
 
+from cohortlens.llm import near_copies
 from cohortlens.llm.graphs import connected_components, join_salted
 from cohortlens.llm.lsh_forest import Forest, similarities
 from cohortlens.llm.near_copies import drop_near_copies, find_near_copies
@@ -63,6 +64,20 @@ def test_links_and_classes_match_comparing_all_pairs(spark):
     assert all(row["doc_id"] == row["class_id"] for row in found if row["kept"])
 
 
+def test_a_flood_of_near_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    search_cells, rims = near_copies._search_cells, []
+
+    def watched(placed, forest):
+        rims.append(placed.selectExpr("max(rim_blocks)").first()[0])
+        return search_cells(placed, forest)
+
+    monkeypatch.setattr(near_copies, "_search_cells", watched)
+    rows = [doc(number, edited(numbered(0, 120), number, 1)) for number in range(1500)]
+    found = collect(find_near_copies(frame(spark, rows)), "class_id", "n_links")
+    assert found == [{"class_id": 0, "n_links": 1499}] * 1500
+    assert rims[0] <= 1
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     text = prose(1, 200)
     rows = [doc(5, edited(text, 1, 1)), doc(3, text), doc(3, text), doc(4, prose(2, 200))]
