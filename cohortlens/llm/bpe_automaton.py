@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from array import array
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 import ahocorasick
@@ -28,12 +29,16 @@ class TokenAutomaton:
         self, vocabulary: Mapping[str, int], merges: Sequence[Sequence[str]], word_end: str = ""
     ):
         rules = [tuple(map(vocabulary.__getitem__, (u, v, u + v))) for u, v in merges]
-        self._inner = {name: token for name, token in vocabulary.items() if len(name) == 1}
-        self._final = {name[0]: token for name, token in vocabulary.items() if name[1:] == word_end}
-        symbols = sorted({*self._inner.values(), *self._final.values()})
+        inner = {name: token for name, token in vocabulary.items() if len(name) == 1}
+        final = {name[0]: token for name, token in vocabulary.items() if name[1:] == word_end}
+        symbols = sorted({*inner.values(), *final.values()})
         # The matcher reads one character per symbol, so a word's last letter gets one of its own.
-        self._letters = {token: chr(at) for at, token in enumerate(symbols, 1)}
-        spellings = _spell(self._letters, rules)
+        letters = {token: chr(at) for at, token in enumerate(symbols, 1)}
+        self._inner, self._final = (
+            defaultdict(str, {ord(name): letters[token] for name, token in table.items()})
+            for table in (inner, final)
+        )
+        spellings = _spell(letters, rules)
         self._columns, lost_ranges = _order_columns(symbols, rules)
         self._rows, self._targets = _add_gadgets(symbols, rules, self._columns, lost_ranges)
         self._arcs = ahocorasick.Automaton()
@@ -58,17 +63,19 @@ class TokenAutomaton:
         Every prefix of the word has exactly one path too. So of the tokens that end at a letter,
         exactly one has an arc from the state reached where it begins. Unknown letters are skipped.
         """
-        symbols = [*map(self._inner.get, word[:-1]), self._final.get(word[-1:])]
-        spelling = "".join([self._letters[each] for each in symbols if each is not None])
-        rows, arrivals = self._rows, [(0, None, START)]
-        for last, (length, column, token, target) in self._arcs.iter(spelling):
-            if len(arrivals) == last + 1 and _has_arc(rows[arrivals[-length][2]], column):
-                arrivals.append((length, token, target))
-        tokens, at = [], len(spelling)
-        while at:
-            length, token, _ = arrivals[at]
+        spelling = word[:-1].translate(self._inner) + word[-1:].translate(self._final)
+        rows, arrivals, read = self._rows, [(0, None, None, START)], 0
+        for last, arc in self._arcs.iter(spelling):
+            if last == read:
+                length, column, _, _ = arc
+                if _has_arc(rows[arrivals[-length][-1]], column):
+                    arrivals.append(arc)
+                    read += 1
+        tokens = []
+        while read:
+            length, _, token, _ = arrivals[read]
             tokens.append(token)
-            at -= length
+            read -= length
         return tokens[::-1]
 
 

@@ -1,6 +1,6 @@
 """Encoding texts as byte-pair tokens and decoding them again, for a ``tokenizers`` JSON file.
 
-Texts are cut into chunks at the spaces that begin a word. A worker encodes each distinct chunk once
+Texts are cut into chunks of about one word each. A worker encodes each distinct chunk once
 and remembers a bounded number of them. Nothing is shuffled.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 from array import array
 from collections.abc import Callable, Sequence
 from functools import lru_cache
@@ -29,12 +30,16 @@ from cohortlens.sources.storage import Location
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFINITION_BYTES = 64 << 20
 
-_REMEMBERED_CHUNKS, _LONGEST_REMEMBERED = 400_000, 48
+_REMEMBERED_CHUNKS, _LONGEST_REMEMBERED = 1_000_000, 48
 _VARIANTS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 
-# The first UTF-8 bytes that cannot begin a white-space character.
-_BEGINS_WORD = np.ones(256, bool)
-_BEGINS_WORD[[*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]] = False
+# Classes of UTF-8 bytes. Those that begin a word cannot begin any white-space character.
+_BYTES = np.arange(256)
+_BEGINS_WORD = ~np.isin(_BYTES, [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_VISIBLE = (_BYTES > 0x20) & (_BYTES < 0x7F)
+_IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
+_IS_STOP = np.isin(_BYTES, list(b".,;:!?\n"))
+_PROBE = "One two, three.\nFour\nfive  six!?"
 
 
 def read_tokenizer(spark: SparkSession, name: str, folder: str | None = None) -> str:
@@ -85,18 +90,22 @@ def decode(rows: DataFrame, definition: str) -> DataFrame:
 class ChunkEncoder(dict):
     """Encodes batches of texts through a function that encodes one chunk, whose answers it keeps.
 
-    This is exact for tokenizers that never join anything to a space before a word from the left,
-    which holds for the byte-level and the white-space pre-tokenizers.
+    Chunks end only where the byte-level and the word-level split patterns always end a word. A
+    tokenizer that gives other ids for the chunks of a probe than for all of it is refused.
     """
 
     def __init__(self, encode_chunk: Callable[[str], Sequence[int]]):
         super().__init__()
         self._encode_chunk = encode_chunk
+        if self.encode(pa.array([_PROBE])).to_pylist() != [list(encode_chunk(_PROBE))]:
+            raise ValueError("This tokenizer's words reach across spaces, stops or line ends.")
 
     def __missing__(self, chunk: str) -> bytes:
         ids = array("i", self._encode_chunk(chunk)).tobytes()
         if len(self) >= _REMEMBERED_CHUNKS:
-            self.clear()
+            # Common chunks turn up early, so the newer half is the one to forget.
+            for _ in range(_REMEMBERED_CHUNKS // 2):
+                self.popitem()
         if len(chunk) <= _LONGEST_REMEMBERED:
             self[chunk] = ids
         return ids
@@ -120,7 +129,6 @@ class AutomatonCodec:
         merges = [each.split(" ") if isinstance(each, str) else each for each in model["merges"]]
         word_end = model.get("end_of_word_suffix") or ""
         self.automaton = TokenAutomaton(model["vocab"], merges, word_end)
-        self.chunks = ChunkEncoder(self._encode_chunk)
         without_model = settings | {"model": {"type": "BPE", "vocab": {}, "merges": []}}
         steps = Tokenizer.from_str(json.dumps(without_model | {"added_tokens": []}))
         self._normalizer, self._splitter = steps.normalizer, steps.pre_tokenizer
@@ -130,6 +138,7 @@ class AutomatonCodec:
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         names = {token: name for name, token in (model["vocab"] | self._special).items()}
         self._labels = pa.array(map(names.get, range(max(names) + 2)), pa.string())
+        self.chunks = ChunkEncoder(self._encode_chunk)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Emit the label of every arc."""
@@ -170,7 +179,7 @@ def _automaton_codec(definition: str) -> AutomatonCodec:
 
 
 def _chunks(texts: pa.Array) -> Words:
-    """Cut the texts before every space that a word follows, without copying them."""
+    """Cut before a word's space, between a letter and a stop, and after a lone line feed."""
     texts = pa.concat_arrays([texts]).cast(pa.large_string())
     starts = offsets(pc.binary_length(texts).to_numpy())
     content = texts.buffers()[2] or pa.py_buffer(b"")
@@ -178,6 +187,10 @@ def _chunks(texts: pa.Array) -> Words:
     is_cut = np.zeros(len(octets) + 1, bool)
     spaces = np.flatnonzero(octets[:-1] == ord(" "))
     is_cut[spaces] = _BEGINS_WORD[octets[spaces + 1]]
+    stops = np.flatnonzero(_IS_STOP[octets[1:-1]]) + 1
+    is_cut[stops] = _IS_LETTER[octets[stops - 1]]
+    feeds = stops[octets[stops] == ord("\n")]
+    is_cut[feeds + 1] |= _IS_VISIBLE[octets[feeds - 1]] & _BEGINS_WORD[octets[feeds + 1]]
     is_cut[starts] = True
     cuts = np.flatnonzero(is_cut)
     chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
