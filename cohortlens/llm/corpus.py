@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators.frames import aggregate, broadcast_if_small, cut_lineage
-from cohortlens.operators.ordering import top_within
+from cohortlens.operators.ordering import rank_within
 
 # Space, tab, line feed, vertical tab, form feed and carriage return, for a character class.
 BLANKS = r"\x20\x09-\x0D"
@@ -14,6 +14,7 @@ BLANKS = r"\x20\x09-\x0D"
 # Together with doc_id, this finds a row again even where ids are null or repeat.
 TEXT_HASH = "xxhash64(text) AS text_hash"
 
+_SPARE_TICKETS = 100
 _DOCUMENT_TYPES = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string"}
 
 
@@ -62,8 +63,13 @@ def sample_texts(texts: DataFrame, eligible: DataFrame, per_stratum: int) -> Dat
     The draw goes by a hash of the id, so it moves no text and does not depend on partitioning.
     """
     ticket = F.xxhash64("doc_id")
-    tickets = eligible.select("stratum", ticket.alias("ticket")).distinct()
-    drawn = top_within(tickets, ["stratum"], ["ticket"], per_stratum, "place").drop("place")
+    tickets = eligible.select("stratum", ticket.alias("ticket"))
+    sizes = broadcast_if_small(aggregate(tickets, ["stratum"], ids="approx_count_distinct(ticket)"))
+    # Tickets are uniform, so only about twice as many as are wanted have to be ranked.
+    is_low = f"(ticket / pow(2, 64) + 0.5) * ids < {2 * per_stratum + _SPARE_TICKETS}"
+    lowest = tickets.join(sizes, "stratum").where(is_low).select(tickets.columns).distinct()
+    ranked = rank_within(lowest, ["stratum"], ["ticket"], "place")
+    drawn = ranked.where(f"place <= {per_stratum}").select(tickets.columns)
     ticketed = texts.withColumn("ticket", ticket)
     shared = [name for name in drawn.columns if name in ticketed.columns]
     chosen = ticketed.join(broadcast_if_small(drawn), shared)
