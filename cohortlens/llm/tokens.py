@@ -10,8 +10,7 @@ import json
 import os
 import re
 import string
-from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
@@ -29,8 +28,8 @@ from cohortlens.sources.storage import Location
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFINITION_BYTES = 64 << 20
+REMEMBERED_BYTES = 40 << 20
 
-_REMEMBERED_CHUNKS, _LONGEST_REMEMBERED = 1_000_000, 48
 _VARIANTS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 
 # Classes of UTF-8 bytes. Those that begin a word cannot begin any white-space character.
@@ -87,36 +86,42 @@ def decode(rows: DataFrame, definition: str) -> DataFrame:
     return rows.withColumn("decoded", F.arrow_udf(compute, "string")(ids))
 
 
-class ChunkEncoder(dict):
+class ChunkEncoder:
     """Encodes batches of texts through a function that encodes one chunk, whose answers it keeps.
 
     Chunks end only where the byte-level and the word-level split patterns always end a word. A
     tokenizer that gives other ids for the chunks of a probe than for all of it is refused.
     """
 
-    def __init__(self, encode_chunk: Callable[[str], Sequence[int]]):
-        super().__init__()
+    def __init__(self, encode_chunk: Callable[[str], list[int]]):
         self._encode_chunk = encode_chunk
-        if self.encode(pa.array([_PROBE])).to_pylist() != [list(encode_chunk(_PROBE))]:
+        self._known, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+        if self.encode(pa.array([_PROBE])).to_pylist() != [encode_chunk(_PROBE)]:
             raise ValueError("This tokenizer's words reach across spaces, stops or line ends.")
 
-    def __missing__(self, chunk: str) -> bytes:
-        ids = array("i", self._encode_chunk(chunk)).tobytes()
-        if len(self) >= _REMEMBERED_CHUNKS:
-            # Common chunks turn up early, so the newer half is the one to forget.
-            for _ in range(_REMEMBERED_CHUNKS // 2):
-                self.popitem()
-        if len(chunk) <= _LONGEST_REMEMBERED:
-            self[chunk] = ids
-        return ids
-
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        chunks = _chunks(texts)
-        encoded = list(map(self.__getitem__, chunks.distinct.to_numpy(zero_copy_only=False)))
-        bounds = offsets(np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4)
-        ids, ends = chunks.expand(np.frombuffer(b"".join(encoded), np.int32), bounds)
+        distinct, indices, bounds = _chunks(texts)
+        entries = self._look_up(distinct)
+        chunks = Words(self._known, entries[indices], bounds)
+        ids, ends = chunks.expand(self._ids.values.to_numpy(), self._ids.offsets.to_numpy())
+        # Common chunks turn up early, so the newer half is the one to forget.
+        while self._known.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            older = slice(len(self._known) // 2)
+            self._known, self._ids = self._known[older], self._ids[older]
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
 
+    def _look_up(self, chunks: pa.Array) -> np.ndarray:
+        """The entry of each of the distinct chunks, after adding the unknown ones."""
+        matches = pc.index_in(self._known, chunks)
+        entries = np.full(len(chunks), -1)
+        entries[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid())
+        unknown = chunks.filter(entries < 0)
+        entries[entries < 0] = len(self._known) + np.arange(len(unknown))
+        encoded = list(map(self._encode_chunk, unknown.to_numpy(zero_copy_only=False)))
+        self._ids = pa.concat_arrays([self._ids, pa.array(encoded, self._ids.type)])
+        self._known = pa.concat_arrays([self._known, unknown])
+        return entries
+
 
 class AutomatonCodec:
     """The file's own normaliser and pre-tokenizer split off words; the automaton encodes them."""

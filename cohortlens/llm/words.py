@@ -104,9 +104,10 @@ class Words(NamedTuple):
 
     def expand(self, values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Put its run of ``values`` in place of every word; returns values and bounds per text."""
-        lengths = np.diff(bounds)[self.indices]
+        starts = bounds[self.indices]
+        lengths = bounds[self.indices + 1] - starts
         ends = offsets(lengths)
-        positions = np.arange(ends[-1]) + np.repeat(bounds[self.indices] - ends[:-1], lengths)
+        positions = np.arange(ends[-1]) + np.repeat(starts - ends[:-1], lengths)
         return values[positions], ends[self.bounds]
 
 

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from cohortlens.llm import tokens
 from cohortlens.llm.bpe_automaton import START, TokenAutomaton
 from cohortlens.llm.jobs import PACKING_TOKENIZER, WORD_TOKENIZER
-from tests.llm.support import ODD_ROWS, collect, doc, frame
+from tests.llm.support import ODD_ROWS, collect, doc, frame, prose
 
 PARTS = [*" \n\t.,!'<=1aIé̸́ \u0085 Σя漢😀", "  ", "'s", "ll", "<|endoftext|>"]
 
@@ -73,6 +73,19 @@ def test_any_text_is_coded_like_the_library(definition, library, codec, texts):
     assert codec.decode(ids).to_pylist() == [library.decode(each, False) for each in expected]
 
 
+def test_forgetting_chunks_changes_no_id(library, codec, monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 2000)
+    for seed in range(5):
+        text = prose(seed, 200).replace("a ", "a.\n")
+        expected = library.encode(text, add_special_tokens=False).ids
+        assert codec.chunks.encode(pa.array([text])).to_pylist() == [expected]
+
+
+def test_a_tokenizer_that_joins_words_is_refused():
+    with pytest.raises(ValueError, match="reach across"):
+        tokens.ChunkEncoder(lambda chunk: [len(chunk)])
+
+
 def test_odd_rows_are_coded_like_the_library(spark, definition, library):
     rows = [*ODD_ROWS, doc(1, "ab" * 20_000), doc(2, "<|startoftext|>It's <|ENDOFTEXT|>")]
     coded = tokens.encode(frame(spark, rows), definition, and_decode=True)
