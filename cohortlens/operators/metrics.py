@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortlens.functions.grades import drift_bin, drift_histogram, reliability_bin
 from cohortlens.functions.sql import clamp, double, normal_cdf, ratio

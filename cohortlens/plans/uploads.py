@@ -36,7 +36,7 @@ from cohortlens.operators.frames import (
     named,
 )
 from cohortlens.sources.storage import Workspace
-from cohortlens.sources.tables import distinct_students, read_lookup, read_table
+from cohortlens.sources.tables import distinct_students, read_lookup
 from cohortlens.sources.uploads import upload_records, usable_uploads
 
 
