@@ -2,4 +2,7 @@
 
 They take a DataFrame with ``doc_id`` and ``text``. Nothing else in the library depends on them.
 ``cohortlens.llm.jobs`` applies each to a folder of tables.
+
+No text is ever cut short. A very long one is treated like any other, by a task whose memory must be
+a few dozen times its size.
 """
