@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the
-last return the columns of ``documents``. The operators' docstrings say what becomes of null and
-empty texts, ties and repeated rows; an empty table stays empty throughout.
+last return the columns of ``docs``, whatever their names. Texts of any length are read whole, a
+null id ranks after all others, and an empty table stays empty throughout.
 """
 
 from __future__ import annotations
@@ -16,23 +16,35 @@ from cohortlens.sources.storage import Workspace
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier rejects that has learnt from the documents ``labels`` marks toxic."""
+    """Drop what a classifier rejects that has learnt from the documents ``labels`` marks toxic.
+
+    Null and empty texts stay, repeated rows share their fate, and without a toxic label all stay.
+    """
     model = jobs.toxicity_model_from_labels(docs, read_labels(spark, sf_dir, "toxic"))
     return toxicity.drop_toxic(docs, model)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the texts that differ only in white space."""
+    """Keep one of the texts that differ only in white space: the longest, then the lowest id.
+
+    Null, empty and blank texts are one group, and so are repeated rows.
+    """
     return exact_copies.drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one text of each group that five-word shingles link at a similarity of 0.8."""
+    """Keep the lowest id of each group that five-word shingles link at a similarity of 0.8.
+
+    Null and blank texts are in no group. Of repeated rows one stays.
+    """
     return near_copies.drop_near_copies(docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data, and bring ``n_chars`` up to date."""
+    """Put surrogates in place of personal data, and bring ``n_chars`` up to date.
+
+    Every row stays, and a null or empty text is unchanged.
+    """
     rewritten = pii.replace_entities(docs, jobs.surrogate_key(spark), with_spans=False)
     if "n_chars" not in docs.columns:
         return rewritten
@@ -40,7 +52,10 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2,048 tokens."""
+    """Give every piece of every document its place in a sequence of 2,048 tokens.
+
+    Every row is a document, and one with a null or empty text is just its end token.
+    """
     return jobs.manifest_of_pieces(docs)
 
 
