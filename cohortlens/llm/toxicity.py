@@ -28,9 +28,11 @@ TOXIC_FROM = 0.3
 
 # A word counts whole and by its first letters, so that forms never seen in training are caught.
 STEM_LENGTHS = range(4, 9)
+# A stem counts once for each different word of a text that has it, but at most this often.
+MOST_FORMS = 3
 
 _LEAST_Z_SCORE = 3.0
-_STEPS, _FIRST_RATE = 600, 0.2
+_STEPS, _FIRST_RATE = 300, 0.3
 _MOMENTUM, _SCALE_MEMORY = 0.9, 0.99
 
 
@@ -49,14 +51,14 @@ def train_toxicity_model(
     prior: float,
     sample_size: int = 10_000,
     vocabulary_size: int = 1000,
-    sparsity: float = 0.02,
+    sparsity: float = 1.25,
 ) -> ToxicityModel:
     """Learn from the documents whose doc_id is in ``confirmed``, against ``docs`` as a whole.
 
     ``prior`` is the toxic share of ``docs``. The fit sees at most ``sample_size`` different texts
     of either kind, each reduced to which of at most ``vocabulary_size`` stems it has: those most
-    clearly commoner in the confirmed texts. ``sparsity`` scales the penalty on the weights. Without
-    a confirmed text, or with a prior of 0, the model scores everything 0.
+    clearly commoner in the confirmed texts. The less clearly, the more ``sparsity`` penalises a
+    stem's weight. Without a confirmed text, or with a prior of 0, the model scores everything 0.
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"The prior is a share, not {prior}.")
@@ -68,15 +70,14 @@ def train_toxicity_model(
     sample = sample.withColumnRenamed("stratum", "is_confirmed")
     if not (positives and prior):
         return ToxicityModel([], np.zeros(0), -math.inf)
-    vocabulary = _telling_stems(sample, positives, others, vocabulary_size)
+    vocabulary, z_scores = _telling_stems(sample, positives, others, vocabulary_size)
     known = over_texts(docs.sparkSession, partial(_known_stems, vocabulary), "array<int>")
     described = sample.select("is_confirmed", F.sort_array(known).alias("stems"))
     patterns = aggregate(described, ["is_confirmed", "stems"], n="count(*)")
     weights, bias = minimise_risk(
         patterns.coalesce(1).sortWithinPartitions("is_confirmed", "stems").toArrow(),
-        len(vocabulary),
         prior,
-        sparsity * prior / math.sqrt(positives),
+        sparsity * prior / (math.sqrt(positives) * z_scores**2),
     )
     return ToxicityModel(vocabulary.filter(weights > 0).to_pylist(), weights[weights > 0], bias)
 
@@ -99,15 +100,16 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, cut: float = TOXIC_FROM) -
 
 
 def minimise_risk(
-    patterns: pa.Table, width: int, prior: float, penalty: float
+    patterns: pa.Table, prior: float, penalties: np.ndarray
 ) -> tuple[np.ndarray, float]:
-    """The weights and the bias that minimise the non-negative risk under the sigmoid loss.
+    """The weights and the bias that minimise the non-negative risk, by Adam's steps.
 
-    Each pattern stands for ``n`` texts with the same ``stems`` and ``is_confirmed``. Weights are
-    penalised by their sum and kept from going negative, so that no amount of harmless text can
-    outweigh an insult. The steps are Adam's.
+    Each pattern stands for ``n`` texts with the same ``stems`` and ``is_confirmed``. The clean part
+    has the sigmoid loss, whose bound keeps its noisy estimate in check. Confirmed texts have half
+    the logistic loss, which has the same slope at even odds but gives up on none of them. Weights
+    cost their ``penalties`` and cannot go negative, so harmless text never outweighs an insult.
     """
-    stems = patterns["stems"].combine_chunks()
+    stems, width = patterns["stems"].combine_chunks(), len(penalties)
     rows, columns = stems.value_parent_indices().to_numpy(), stems.flatten().to_numpy()
     confirmed = patterns["n"].to_numpy() * patterns["is_confirmed"].to_numpy()
     unlabelled = patterns["n"].to_numpy() - confirmed
@@ -117,8 +119,9 @@ def minimise_risk(
     for step in range(1, _STEPS + 1):
         scores = sigmoid(parameters[-1] + np.bincount(rows, parameters[columns], len(stems)))
         overfitted = clean_mass @ scores < 0
-        slopes = (-clean_mass if overfitted else clean_mass - toxic_mass) * scores * (1 - scores)
-        gradient = np.append(np.bincount(columns, slopes[rows], width) + penalty, slopes.sum())
+        clean_slopes = clean_mass * scores * (1 - scores)
+        slopes = -clean_slopes if overfitted else clean_slopes - toxic_mass * (1 - scores) / 2
+        gradient = np.append(np.bincount(columns, slopes[rows], width) + penalties, slopes.sum())
         drift += (1 - _MOMENTUM) * (gradient - drift)
         scale += (1 - _SCALE_MEMORY) * (gradient**2 - scale)
         spread = np.sqrt(scale / (1 - _SCALE_MEMORY**step)) + 1e-12
@@ -127,8 +130,10 @@ def minimise_risk(
     return parameters[:-1], float(parameters[-1])
 
 
-def _telling_stems(sample: DataFrame, positives: int, others: int, count: int) -> pa.Array:
-    """The stems whose share of confirmed texts most surely exceeds their share of the others."""
+def _telling_stems(
+    sample: DataFrame, positives: int, others: int, count: int
+) -> tuple[pa.Array, np.ndarray]:
+    """The stems that are most surely commoner in confirmed texts, with their z-scores."""
     ship_package(sample.sparkSession)
     tallies = sample.mapInArrow(_count_stems, "stem string, hits bigint, n bigint")
     counts = aggregate(tallies, ["stem"], hits="sum(hits)", n="sum(n)")
@@ -137,7 +142,7 @@ def _telling_stems(sample: DataFrame, positives: int, others: int, count: int) -
         sqrt({pooled} * (1 - {pooled}) * (1 / {positives} + 1 / {others})))"""
     telling = counts.withColumn("z", F.expr(z_score)).where(f"hits > 1 AND z >= {_LEAST_Z_SCORE}")
     best = telling.orderBy(F.desc("z"), "stem").limit(count).collect()
-    return pa.array([row.stem for row in best], pa.string())
+    return pa.array([row.stem for row in best], pa.string()), np.array([row.z for row in best])
 
 
 def _stems(words: pa.Array) -> pa.Array:
@@ -147,10 +152,10 @@ def _stems(words: pa.Array) -> pa.Array:
 
 
 def _per_text(words: Words, stems: pa.Array, stem_nos: np.ndarray) -> Words:
-    """Each text's distinct stems. ``stem_nos`` numbers the words' ``_stems``; -1 leaves one out."""
-    by_word = stem_nos.reshape(len(STEM_LENGTHS) + 1, -1).T
-    known = by_word >= 0
-    return Words(stems, *words.expand(by_word[known], offsets(known.sum(axis=1)))).once_each()
+    """Each word's different stems in its place. ``stem_nos`` numbers ``_stems``; -1 skips one."""
+    by_word = np.sort(stem_nos.reshape(len(STEM_LENGTHS) + 1, -1).T)
+    known = np.diff(by_word, prepend=-1) > 0
+    return Words(stems, *words.expand(by_word[known], offsets(known.sum(axis=1))))
 
 
 def _count_stems(batches: Batches) -> Batches:
@@ -158,7 +163,7 @@ def _count_stems(batches: Batches) -> Batches:
         for rows in slices(batch["text"]):
             words = Words.of_letters(batch["text"][rows]).once_each()
             numbered = pc.dictionary_encode(_stems(words.distinct))
-            found = _per_text(words, numbered.dictionary, numbered.indices.to_numpy())
+            found = _per_text(words, numbered.dictionary, numbered.indices.to_numpy()).once_each()
             is_hit = batch["is_confirmed"][rows].to_numpy(zero_copy_only=False)[found.owners]
             hits = np.bincount(found.indices[is_hit], minlength=len(found.distinct))
             columns = {"stem": found.distinct, "hits": hits, "n": np.bincount(found.indices)}
@@ -166,10 +171,10 @@ def _count_stems(batches: Batches) -> Batches:
 
 
 def _known_stems(vocabulary: pa.Array, texts: pa.Array) -> pa.ListArray:
-    """Per text, the positions in the vocabulary of the stems that it has."""
-    words = Words.of_letters(texts)
+    """Per text, the positions in the vocabulary of its stems, as often as each counts."""
+    words = Words.of_letters(texts).once_each()
     positions = pc.fill_null(pc.index_in(_stems(words.distinct), vocabulary), -1)
-    _, indices, bounds = _per_text(words, vocabulary, positions.to_numpy())
+    _, indices, bounds = _per_text(words, vocabulary, positions.to_numpy()).at_most(MOST_FORMS)
     return pa.ListArray.from_arrays(bounds.astype(np.int32), indices.astype(np.int32))
 
 

@@ -97,8 +97,12 @@ class Words(NamedTuple):
 
     def once_each(self) -> Words:
         """The same texts with every word only once."""
+        return self.at_most(1)
+
+    def at_most(self, times: int) -> Words:
+        """The same texts, sorted, with no word more often than ``times``."""
         width = max(len(self.distinct), 1)
-        pairs = sorted_distinct(self.owners * width + self.indices)
+        pairs = sorted_distinct(self.owners * width + self.indices, times)
         bounds = np.searchsorted(pairs, np.arange(len(self.bounds)) * width)
         return Words(self.distinct, pairs % width, bounds)
 
@@ -116,11 +120,11 @@ def offsets(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def sorted_distinct(values: np.ndarray) -> np.ndarray:
-    """Like ``np.unique``, whose hash table is several times slower than sorting for integers."""
+def sorted_distinct(values: np.ndarray, times: int = 1) -> np.ndarray:
+    """Each value up to ``times``. For integers, this is several times faster than ``np.unique``."""
     values = np.sort(values)
     is_new = np.ones(len(values), bool)
-    is_new[1:] = values[1:] != values[:-1]
+    is_new[times:] = values[times:] != values[:-times]
     return values[is_new]
 
 

@@ -1,3 +1,4 @@
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -40,7 +41,7 @@ def test_the_risk_on_clean_text_is_not_driven_below_zero():
     # Each confirmed text has a stem of its own, so a model could learn them all by heart.
     stems = [[at] for at in range(10)] + [[]]
     patterns = pa.table({"is_confirmed": [True] * 10 + [False], "stems": stems, "n": [1] * 11})
-    weights, bias = toxicity.minimise_risk(patterns, 10, prior=0.25, penalty=0)
+    weights, bias = toxicity.minimise_risk(patterns, prior=0.25, penalties=np.zeros(10))
     assert sigmoid(bias) - 0.25 * sigmoid(bias + weights).mean() == pytest.approx(0, abs=0.01)
 
 
