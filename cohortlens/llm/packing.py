@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.corpus import readable, with_row_numbers
 from cohortlens.llm.tokens import library_encoder
-from cohortlens.llm.words import offsets, slices
+from cohortlens.llm.words import offsets, prepare_for_texts, slices
 from cohortlens.operators.frames import aggregate, broadcast_if_small, collect_summary, small_table
 from cohortlens.operators.ordering import rank_within
-from cohortlens.operators.tasks import Batches, ship_package
+from cohortlens.operators.tasks import Batches
 
 WINDOW = 2048
 
@@ -55,7 +55,7 @@ def cut_pieces(docs: DataFrame, definition: str, end_id: int, window: int = WIND
                 encoded = encoder.encode(batch["text"][rows])
                 yield _pieces(batch["doc_id"][rows], encoded, end_id, window)
 
-    ship_package(docs.sparkSession)
+    prepare_for_texts(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
     return texts.mapInArrow(cut, _PIECES)
 

@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortlens.llm.bpe_automaton import TokenAutomaton
-from cohortlens.llm.words import Words, offsets, over_texts
-from cohortlens.operators.tasks import ship_package
+from cohortlens.llm.words import Words, offsets, over_texts, prepare_for_texts
 from cohortlens.sources.storage import Location
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -81,7 +80,7 @@ def decode(rows: DataFrame, definition: str) -> DataFrame:
     def compute(ids: pa.Array) -> pa.Array:
         return _automaton_codec(definition).decode(ids)
 
-    ship_package(rows.sparkSession)
+    prepare_for_texts(rows.sparkSession)
     ids = F.expr("coalesce(cast(ids AS array<int>), array())")
     return rows.withColumn("decoded", F.arrow_udf(compute, "string")(ids))
 

@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.corpus import sample_texts
-from cohortlens.llm.words import Words, offsets, over_texts, slices
+from cohortlens.llm.words import Words, offsets, over_texts, prepare_for_texts, slices
 from cohortlens.models.classifiers import sigmoid
 from cohortlens.operators.frames import aggregate
-from cohortlens.operators.tasks import Batches, ship_package
+from cohortlens.operators.tasks import Batches
 
 TOXIC_FROM = 0.3
 
@@ -134,7 +134,7 @@ def _telling_stems(
     sample: DataFrame, positives: int, others: int, count: int
 ) -> tuple[pa.Array, np.ndarray]:
     """The stems that are most surely commoner in confirmed texts, with their z-scores."""
-    ship_package(sample.sparkSession)
+    prepare_for_texts(sample.sparkSession)
     tallies = sample.mapInArrow(_count_stems, "stem string, hits bigint, n bigint")
     counts = aggregate(tallies, ["stem"], hits="sum(hits)", n="sum(n)")
     pooled = f"n / {positives + others}"

@@ -22,6 +22,20 @@ from cohortlens.operators.tasks import ship_package
 
 # A task's working memory is a small multiple of this, or of its longest text.
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_for_texts(spark: SparkSession) -> None:
+    """Ship the package and, unless the session chose a limit, keep its Arrow batches small.
+
+    Spark's default suits narrow rows. With texts, the JVM and Python each hold several copies of a
+    batch of tens of megabytes outside the heap, and keep that memory for later stages.
+    """
+    ship_package(spark)
+    if not spark.conf.get(_BATCH_SETTING, None):
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def over_texts(
@@ -35,7 +49,7 @@ def over_texts(
             for rows in slices(columns[0]):
                 yield compute(*(column[rows] for column in columns))
 
-    ship_package(spark)
+    prepare_for_texts(spark)
     # Catalyst would copy a deterministic function into later filters, and so compute it twice.
     vectorised = F.arrow_udf(apply, returns).asNondeterministic()
     return vectorised(readable("text"), *more)
@@ -44,7 +58,9 @@ def over_texts(
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts with about ``size`` bytes each."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy())
-    cuts = (np.flatnonzero(np.diff(ends // size)) + 1).tolist()
+    # Equal shares leave no tiny last run, which would cost a whole run's overhead.
+    total = ends.max(initial=0) + 1
+    cuts = (np.flatnonzero(np.diff(ends * round(total / size) // total)) + 1).tolist()
     return (slice(*pair) for pair in pairwise([0, *cuts, len(texts)]) if pair[0] < pair[1])
 
 
