@@ -3,11 +3,15 @@
 Nothing here deletes or overwrites. Every write goes to a new ``commit=N`` folder and counts only
 once its marker file exists, so readers never see half a write and a stopped job can simply be run
 again. Each output has one writer at a time.
+
+Appended commits are merged in tiers, like carries in counting. The number of folders that a reader
+opens, and of times that a row is rewritten, thus grows only with the logarithm of a table's age.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -22,7 +26,7 @@ from pyspark.sql.types import StructType
 from cohortlens.operators.frames import small_table
 from cohortlens.session import concurrently, shared_folder
 
-_MARKER = re.compile(r"_(\d+)\.(replace|append)\.(.*)")
+_MARKER = re.compile(r"_(\d+)\.(replace|append|merge)\.(.*)")
 _FOLDER = re.compile(r"commit=(\d+)")
 
 
@@ -85,7 +89,10 @@ class Location:
 
 
 class Commit(NamedTuple):
-    """A finished write. ``tag`` is the writer's own name for it, such as a batch id."""
+    """A finished write. ``tag`` is the writer's own name for it, such as a batch id.
+
+    The tag of a merge is the number of the first commit that it supersedes.
+    """
 
     number: int
     kind: str
@@ -110,8 +117,25 @@ class History:
         """The folders of the last replacement and of everything appended since."""
         if not self.commits:
             raise FileNotFoundError(f"Nothing has been saved at {self.location.path}.")
-        start = max((each.number for each in self.commits if each.kind == "replace"), default=0)
-        return [self.folder(each.number) for each in self.commits if each.number >= start]
+        return [self.folder(number) for number in self._tiers()]
+
+    def newest_peers(self) -> list[int]:
+        """The numbers of the last current commits, as far back as they are of one tier."""
+        tiers = self._tiers()
+        return [number for number, tier in tiers.items() if tier == tiers[max(tiers)]]
+
+    def _tiers(self) -> dict[int, float]:
+        """How often the rows of each current commit were merged. A replacement has no peers."""
+        tiers: dict[int, float] = {}
+        for number, kind, tag in self.commits:
+            if kind == "replace":
+                tiers = {number: math.inf}
+            elif kind == "append":
+                tiers[number] = 0
+            else:
+                merged = [tiers.pop(each) for each in list(tiers) if each >= int(tag)]
+                tiers[number] = max(merged) + 1
+        return tiers
 
     @contextmanager
     def commit(self, kind: str = "replace", tag: str = "done") -> Iterator[Location]:
@@ -126,6 +150,8 @@ class History:
 class Table:
     """A Parquet table that is replaced or appended to in whole commits."""
 
+    COMPACT_AFTER = 16
+
     def __init__(self, location: Location, schema: StructType | str | None = None):
         self.spark = location.spark
         self.history = History(location)
@@ -141,13 +167,16 @@ class Table:
         """The current rows. A table with a declared schema is empty until it is written."""
         if not self.exists() and self._schema is not None:
             return small_table(self.spark, [], self._schema)
-        return self._scan().drop("commit")
+        return self._scan(self.history.current()).drop("commit")
 
     def replace(self, rows: DataFrame, tag: str = "done") -> None:
         self._write(rows, "replace", tag)
 
     def append(self, rows: DataFrame, tag: str = "done") -> None:
         self._write(rows, "append", tag)
+        while len(peers := self.history.newest_peers()) > self.COMPACT_AFTER:
+            merged = self._scan([self.history.folder(number) for number in peers])
+            self._write(merged.drop("commit"), "merge", str(peers[0]))
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose keys are not stored yet, so that a rerun adds nothing twice."""
@@ -160,11 +189,11 @@ class Table:
         stored = self.read().select(*keys).distinct()
         return rows.join(stored, list(keys), "left_anti").select(rows.columns)
 
-    def _scan(self) -> DataFrame:
+    def _scan(self, folders: Sequence[Location]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.history.location.path)
         if self._schema is not None:
             reader = reader.schema(self._schema)
-        return reader.parquet(*(folder.path for folder in self.history.current()))
+        return reader.parquet(*(folder.path for folder in folders))
 
     def _write(self, rows: DataFrame, kind: str, tag: str) -> None:
         with self.history.commit(kind, tag) as folder:
@@ -175,8 +204,6 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per key. An upsert writes only the changed rows."""
 
-    COMPACT_AFTER = 16
-
     def __init__(
         self, location: Location, keys: Sequence[str], schema: StructType | str | None = None
     ):
@@ -186,12 +213,10 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, tag: str = "done") -> None:
         """Store ``rows``, which have distinct keys, in place of the older rows with those keys."""
         self.append(rows, tag)
-        if len(self.history.current()) > self.COMPACT_AFTER:
-            self.replace(self.read(), "compacted")
 
-    def _scan(self) -> DataFrame:
-        versions = super()._scan()
-        if len(self.history.current()) == 1:
+    def _scan(self, folders: Sequence[Location]) -> DataFrame:
+        versions = super()._scan(folders)
+        if len(folders) == 1:
             return versions
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("commit")))
         return versions.withColumn("_age", age).where("_age = 1").drop("_age")

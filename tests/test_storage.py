@@ -2,7 +2,9 @@ from pathlib import Path
 
 import pytest
 
-from cohortlens.sources.storage import KeyedTable, Workspace
+from cohortlens.sources.prediction_log import open_log
+from cohortlens.sources.storage import KeyedTable, Table, Workspace
+from cohortlens.sources.tables import read_table
 from tests.support import rows_of
 
 
@@ -49,6 +51,28 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, workspace, monkey
     assert reopened.has_commit("step-0")
 
 
+def test_appends_merge_in_tiers_and_leave_a_replacement_alone(spark, workspace, monkeypatch):
+    monkeypatch.setattr(Table, "COMPACT_AFTER", 1)
+    workspace.save("numbers", spark.range(10))
+    for step in range(10, 15):
+        workspace.table("numbers").append(spark.range(step, step + 1))
+    folders = workspace.table("numbers").history.current()
+    assert [spark.read.parquet(folder.path).count() for folder in folders] == [10, 4, 1]
+    assert ids(workspace.load("numbers")) == list(range(15))
+
+
+def test_a_merged_log_keeps_its_rows_and_highest_id(spark, workspace, small_data, monkeypatch):
+    monkeypatch.setattr(Table, "COMPACT_AFTER", 1)
+    entries, log = read_table(spark, small_data, "prediction_log").distinct(), open_log(workspace)
+    entries = entries.orderBy("log_id").limit(20)
+    for remainder in (0, 1):
+        log.append(entries.where(f"log_id % 2 = {remainder}"))
+    reopened, expected = open_log(workspace), rows_of(entries, "log_id")
+    assert len(reopened.history.current()) == 1
+    assert rows_of(reopened.read().select(entries.columns), "log_id") == expected
+    assert reopened.highest_id() == expected[-1]["log_id"]
+
+
 def test_unwritten_outputs(workspace):
     assert workspace.table("nothing", "id bigint").read().isEmpty()
     with pytest.raises(FileNotFoundError, match="Nothing has been saved"):
