@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 
 from cohortlens.llm.words import Words, mixed, offsets, sorted_distinct
 
+NO_MINIMUM = -1
+
 _MOST_TREES = 63
 _LONGEST_ROOT, _DIGITS_BELOW_ROOT = 6, 2
 _SHINGLES_AT_ONCE = 2048
@@ -81,6 +83,25 @@ class Forest:
         shifts = np.array([self.bits_below(at + 1) for at in range(self.depth)], np.uint64)
         return (digits.T.reshape(len(starts), self.trees, self.depth) << shifts).sum(axis=2)
 
+    def minima(self, shingles: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Per run and tree, a further MinHash of the shingles that count, or ``NO_MINIMUM``."""
+        numbers = np.arange(self.trees, dtype=np.uint64) + (self.seed << 32)
+        ignored = np.where(counts, 0, NO_MINIMUM).view(np.uint64)
+        permuted = (shingles * multiplier | ignored for multiplier in mixed(~numbers) | 1)
+        least = [np.minimum.reduceat(each, starts) for each in permuted]
+        return np.column_stack(least).view(np.int64)
+
+    def is_remote(self, own: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Whether the ``minima`` of a set's ``own`` shingles suffice to find all its links.
+
+        Take any common shingles out of two linked sets. If one loses c and keeps r, what is left of
+        them still has a similarity of t - (1 - t) c / r at the threshold t. That must be found so
+        surely that these misses and those of the labels together stay within the target recall.
+        """
+        spare = 1 - self.recall - (1 - self.threshold**self.root_depth) ** self.trees
+        needed = 1 - max(spare, 0) ** (1 / self.trees)
+        return (self.threshold - needed) * own > (1 - self.threshold) * (sizes - own)
+
     def search(self, tries: Tries, sizes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """The candidates among the ``wanted`` pairs of sets with these ``sizes``.
 
@@ -124,10 +145,10 @@ def shingle_sets(forest: Forest, texts: pa.Array) -> list[np.ndarray]:
     return [sorted_distinct(shingles[first:last]) for first, last in pairwise(bounds)]
 
 
-def consensus(sets: list[np.ndarray]) -> np.ndarray:
-    """The shingles that most of the sets hold."""
+def held_by_over(sets: list[np.ndarray], count: float) -> np.ndarray:
+    """The shingles that more than ``count`` of the sets hold, in order."""
     shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
-    return shingles[2 * holders > len(sets)]
+    return shingles[holders > count]
 
 
 def similarities(sets: list[np.ndarray]) -> np.ndarray:

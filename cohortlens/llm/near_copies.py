@@ -2,13 +2,11 @@
 
 1. Texts with the same shingles become one set, so copies cost nothing further.
 2. Spark groups the labels by their root prefix. Most such subtries hold one set and end there.
-3. Overlapping subtries move in with a common host, so that a text travels to a few hosts instead
-   of to every tree. A large host is cut into blocks, and each pair of blocks is a cell.
-4. The sets that lie close to a large host's consensus are its core. By the triangle inequality all
-   of them are linked, so a flood of near copies needs no cells of its own.
-5. A task searches a cell's tries and verifies the candidates on their shingles. It reports a count
+3. The others meet at hosts, as ``hosts`` describes. A large host is cut into blocks, and each pair
+   of blocks that has to meet is a cell.
+4. A task searches a cell's tries and verifies the candidates on their shingles. It reports a count
    of links and one connecting edge per set, never the pairs.
-6. The connected components of those edges are the classes.
+5. The connected components of those edges are the classes.
 """
 
 from __future__ import annotations
@@ -20,20 +18,21 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.corpus import TEXT_HASH, keep_rows, readable, with_row_numbers
 from cohortlens.llm.graphs import connected_components, join_salted
-from cohortlens.llm.lsh_forest import Forest, Tries, consensus, shingle_sets, similarities
+from cohortlens.llm.hosts import BLOCK_SETS, find_hosts, seat_guests
+from cohortlens.llm.lsh_forest import Forest, Tries, shingle_sets, similarities
 from cohortlens.llm.words import mixed, over_texts
 from cohortlens.operators.frames import aggregate, broadcast_if_small, cut_lineage
 from cohortlens.operators.tasks import from_matrix, to_matrix
 
-BLOCK_SETS = 384
-BLOCK_SHINGLES = 300_000
-
 _SIGNATURE = "shingles bigint, digest struct<low: bigint, high: bigint>, labels array<bigint>"
 _FINDINGS = "set_no bigint, joined_to bigint, links bigint"
 
 
 def find_near_copies(
-    docs: DataFrame, forest: Forest = Forest(), block_sets: int = BLOCK_SETS
+    docs: DataFrame,
+    forest: Forest = Forest(),
+    block_sets: int = BLOCK_SETS,
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per input row: doc_id, class_id, n_links, class_size, kept and text_hash.
 
@@ -42,24 +41,25 @@ def find_near_copies(
     A class is all that links connect. It is named after its smallest id, null ids last, and that
     one row is kept. A text shorter than a shingle is one shingle; a null or blank one has no links.
     Other columns are ignored, and an empty table gives no rows. ``block_sets`` bounds the work of
-    a task and changes no result.
+    a task and does not affect the promised recall. Without ``count_links`` there is no ``n_links``,
+    and the same classes take fewer comparisons.
     """
     signature = over_texts(docs.sparkSession, lambda texts: _sign(forest, texts), _SIGNATURE)
     signed = docs.select("doc_id", F.expr(TEXT_HASH), signature.alias("signature"))
     rows = with_row_numbers(signed.select("doc_id", "text_hash", "signature.*"))
     sets = _distinct_sets(rows)
-    guests = _find_hosts(sets, forest)
+    source_row = "struct(first.doc_id, first.text_hash) AS source_row"
+    described = sets.selectExpr("set_no", "shingles", "copies", "labels", source_row)
+    guests = cut_lineage(described.join(broadcast_if_small(find_hosts(sets, forest)), "set_no"))
     texts = _texts_of(guests, docs)
-    crowded = _in_blocks(guests, block_sets).where("blocks > 1")
-    cores = _find_cores(crowded.join(texts, "set_no"), forest)
-    guests = guests.join(broadcast_if_small(cores.drop("copies")), "set_no", "left")
-    placed = _in_blocks(guests, block_sets, in_core="core <=> host").join(texts, "set_no")
-    findings = cut_lineage(_search_cells(placed, forest).union(_links_within(cores)))
+    placed, cores = seat_guests(guests, texts, forest, block_sets, count_links)
+    searched = _search_cells(placed.join(texts, "set_no"), forest)
+    findings = cut_lineage(searched.union(_links_within(cores)))
     classed = join_salted(rows, _classes(sets, findings), "digest", "copies", "row_no", "left")
     return classed.selectExpr(
         "doc_id",
         "if(leader IS NULL, doc_id, leader.doc_id) AS class_id",
-        "coalesce(n_links, 0) AS n_links",
+        *(["coalesce(n_links, 0) AS n_links"] if count_links else []),
         "coalesce(class_size, 1) AS class_size",
         "coalesce(row_no = leader.row_no, true) AS kept",
         "text_hash",
@@ -68,7 +68,7 @@ def find_near_copies(
 
 def drop_near_copies(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """One row of each class that ``find_near_copies`` finds, with all its columns."""
-    return keep_rows(docs, find_near_copies(docs, forest))
+    return keep_rows(docs, find_near_copies(docs, forest, count_links=False))
 
 
 def _sign(forest: Forest, texts: pa.Array) -> pa.Array:
@@ -97,28 +97,6 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     return cut_lineage(groups.withColumn("set_no", F.col("first.row_no")))
 
 
-def _find_hosts(sets: DataFrame, forest: Forest) -> DataFrame:
-    """Rows of set_no, host and ``hosted``, which has a bit per tree whose subtrie is there."""
-    root = f"xxhash64(tree, shiftrightunsigned(label, {forest.bits_below(forest.root_depth)}))"
-    leaves = sets.selectExpr("set_no", "posexplode(labels) AS (tree, label)").selectExpr(
-        "set_no", "tree", f"{root} AS subtrie"
-    )
-    subtries = aggregate(leaves, ["subtrie"], members="count(*)", head="min(set_no)")
-    shared = join_salted(
-        leaves, cut_lineage(subtries.where("members > 1")), "subtrie", "members", "set_no"
-    )
-    by_head = cut_lineage(aggregate(shared, ["set_no", "head"], trees="bit_or(1L << tree)"))
-    # One step towards the least neighbour gathers a group, yet cannot chain up unrelated ones.
-    ends = by_head.selectExpr("head AS neighbour", "explode(array(set_no, head)) AS member")
-    least = aggregate(ends, ["member"], host="min(neighbour)", uses="count(*)")
-    hosts = least.withColumnRenamed("member", "head")
-    moved = join_salted(by_head, cut_lineage(hosts), "head", "uses", "set_no")
-    guests = aggregate(moved, ["set_no", "host"], hosted="bit_or(trees)")
-    source_row = "struct(first.doc_id, first.text_hash) AS source_row"
-    described = sets.selectExpr("set_no", "shingles", "copies", "labels", source_row)
-    return cut_lineage(described.join(broadcast_if_small(guests), "set_no"))
-
-
 def _texts_of(guests: DataFrame, docs: DataFrame) -> DataFrame:
     """Rows of set_no and text. The texts of sets without a host are not needed again."""
     sources = broadcast_if_small(guests.select("set_no", "source_row").distinct())
@@ -127,53 +105,6 @@ def _texts_of(guests: DataFrame, docs: DataFrame) -> DataFrame:
     return cut_lineage(found.select("set_no", readable("text").alias("text")))
 
 
-def _in_blocks(guests: DataFrame, block_sets: int, in_core: str = "false") -> DataFrame:
-    """Add a guest's ``block``. Of its host's ``blocks``, the first ``rim_blocks`` have no core."""
-
-    def needed(members: str) -> str:
-        by_size = f"sum(if({members}, shingles, 0)) / {BLOCK_SHINGLES}"
-        count = f"count_if({members})"
-        return f"int(least(ceil(greatest({count} / {block_sets}, {by_size})), {count}))"
-
-    counts = {"rim_blocks": needed(f"NOT ({in_core})"), "core_blocks": needed(in_core)}
-    loads = cut_lineage(aggregate(guests, ["host"], guests="count(*)", **counts))
-    block = f"""CASE WHEN {in_core} THEN rim_blocks + pmod(hash(set_no), core_blocks)
-        ELSE pmod(hash(set_no), rim_blocks) END"""
-    placed = join_salted(guests, loads, "host", "guests", "set_no")
-    return placed.selectExpr("*", f"{block} AS block", "rim_blocks + core_blocks AS blocks")
-
-
-def _find_cores(crowded: DataFrame, forest: Forest) -> DataFrame:
-    """Rows of set_no, copies and ``core``, the host whose consensus the set is close to.
-
-    Close means half the Jaccard distance that a link allows. That holds for any center, so taking
-    the consensus from a host's first block affects only how much work is saved.
-    """
-    least_similarity = (1 + forest.threshold) / 2 + 1e-9
-
-    def agree(members: pa.Table) -> pa.Table:
-        shared = consensus(shingle_sets(forest, members["text"].combine_chunks()))
-        center = from_matrix(shared.view(np.int64)[None])
-        return pa.table({"core": members["host"][:1], "n": members["blocks"][:1], "center": center})
-
-    def close_members(members: pa.Table, centers: pa.Table) -> pa.Table:
-        center = centers["center"].combine_chunks().flatten().to_numpy().view(np.uint64)
-        sets = shingle_sets(forest, members["text"].combine_chunks())
-        shared = np.array([np.isin(each, center, assume_unique=True).sum() for each in sets])
-        together = np.array(list(map(len, sets))) + len(center) - shared
-        return members.select(["set_no", "copies", "host"]).filter(
-            shared >= least_similarity * together
-        )
-
-    crowded = crowded.select("host", "block", "blocks", "set_no", "copies", "text")
-    first_blocks = crowded.where("block = 0").groupBy("host")
-    centers = first_blocks.applyInArrow(agree, "core bigint, n int, center array<bigint>")
-    offered = centers.selectExpr("core", "explode(sequence(0, n - 1)) AS part", "center")
-    paired = crowded.groupBy("host", "block").cogroup(offered.groupBy("core", "part"))
-    close = paired.applyInArrow(close_members, "set_no bigint, copies bigint, host bigint")
-    return cut_lineage(aggregate(close, ["set_no", "copies"], core="min(host)"))
-
-
 def _links_within(cores: DataFrame) -> DataFrame:
     totals = cut_lineage(aggregate(cores, ["core"], size="sum(copies)", joined_to="min(set_no)"))
     members = join_salted(cores, totals, "core", "size", "set_no")
@@ -181,7 +112,7 @@ def _links_within(cores: DataFrame) -> DataFrame:
 
 
 def _search_cells(placed: DataFrame, forest: Forest) -> DataFrame:
-    """Send each guest to the cells of its block. Two blocks of the core make no cell."""
+    """Send each guest to the cells of its block. Two blocks of passive guests make no cell."""
 
     def search(cell: tuple, members: pa.Table) -> pa.Table:
         return _search_cell(forest, members, one_block=cell[1] == cell[2])
@@ -190,22 +121,22 @@ def _search_cells(placed: DataFrame, forest: Forest) -> DataFrame:
     sent = placed.where("rim_blocks > 0").withColumn("other", others)
     cells = sent.selectExpr(
         *("host", "least(block, other) AS low", "greatest(block, other) AS high"),
-        *("set_no", "copies", "hosted", "block", "labels", "text"),
+        *("set_no", "copies", "block", "labels", "hosted", "minima", "annexed", "text"),
         "coalesce(core, -1 - set_no) AS circle",
     )
     return cells.groupBy("host", "low", "high").applyInArrow(search, _FINDINGS)
 
 
 def _search_cell(forest: Forest, members: pa.Table, one_block: bool) -> pa.Table:
-    """A pair counts only once: in its core, or else at the host of the first subtrie it shares."""
-    set_nos, copies, hosted, block, circle = (
-        members[name].to_numpy() for name in ("set_no", "copies", "hosted", "block", "circle")
+    """A pair counts only once: in its core, or else where its first shared subtrie is hosted."""
+    set_nos, copies, block, circle = (
+        members[name].to_numpy() for name in ("set_no", "copies", "block", "circle")
     )
-    tries = Tries(to_matrix(members["labels"]).view(np.uint64))
-    at_root = tries.share_node(forest.bits_below(forest.root_depth))
+    tries, minima = (Tries(to_matrix(members[at]).view(np.uint64)) for at in ("labels", "minima"))
     side = set_nos if one_block else block
-    linked = at_root.any(axis=0) & (side[:, None] != side) & (circle[:, None] != circle)
-    linked &= (hosted[:, None] >> at_root.argmax(axis=0)) & 1 == 1
+    linked = (side[:, None] != side) & (circle[:, None] != circle)
+    linked &= _first_meet(tries.share_node(forest.bits_below(forest.root_depth)), members["hosted"])
+    linked &= _first_meet(minima.share_node(0), members["annexed"])
     concerned = np.flatnonzero(linked.any(axis=1))
     if len(concerned):
         sets = shingle_sets(forest, members["text"].take(concerned).combine_chunks())
@@ -218,6 +149,12 @@ def _search_cell(forest: Forest, members: pa.Table, one_block: bool) -> pa.Table
     return pa.table(findings).filter(linked.any(axis=1))
 
 
+def _first_meet(share_node: np.ndarray, trees: pa.ChunkedArray) -> np.ndarray:
+    """Per pair, whether the first tree in which it shares a node has its bit set in ``trees``."""
+    is_here = (trees.to_numpy()[:, None] >> share_node.argmax(axis=0)) & 1 == 1
+    return is_here & share_node.any(axis=0)
+
+
 def _leaders(linked: np.ndarray) -> np.ndarray:
     """For each member, the first member that a chain of links reaches."""
     leaders = np.arange(len(linked))

@@ -64,20 +64,62 @@ def test_links_and_classes_match_comparing_all_pairs(spark):
     assert all(row["doc_id"] == row["class_id"] for row in found if row["kept"])
 
 
-def test_a_flood_of_near_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
-    search_cells, rims = near_copies._search_cells, []
+@pytest.fixture
+def rims(monkeypatch) -> list[int]:
+    """Per search, the most blocks of any host that have to meet each other."""
+    search_cells, found = near_copies._search_cells, []
 
     def watched(placed, forest):
-        rims.append(placed.selectExpr("max(rim_blocks)").first()[0])
+        found.append(placed.selectExpr("max(rim_blocks)").first()[0])
         return search_cells(placed, forest)
 
     monkeypatch.setattr(near_copies, "_search_cells", watched)
+    return found
+
+
+def test_a_flood_of_near_copies_is_linked_without_comparing_its_pairs(spark, rims):
     rows = [doc(number, edited(numbered(0, 120), number, 1)) for number in range(1500)]
     found = collect(find_near_copies(frame(spark, rows)), "class_id", "n_links")
     assert found == [{"class_id": 0, "n_links": 1499}] * 1500
     assert rims[0] <= 1
 
 
+def test_texts_that_share_a_passage_meet_only_their_own_near_copies(spark, rims):
+    texts = [f"{numbered(0, 100)} {numbered(100 * at, 100 * at + 50)}" for at in range(1, 801)]
+    texts += [edited(text, at, 1 + at % 4) for at, text in enumerate(texts[:200])]
+    # These are mostly the passage, yet close to the longer text that they were cut from.
+    texts += [text.rsplit(" ", 25)[0] for text in texts[200:220]]
+    rows = [doc(number, text) for number, text in enumerate(texts)]
+    found = collect(find_near_copies(frame(spark, rows), block_sets=64))
+    named = [(row["doc_id"], row["class_id"], row["n_links"], row["class_size"]) for row in found]
+    assert in_any_order(named) == in_any_order(classes_by_hand(rows))
+    assert (1000, 200, 1, 2) in named
+    assert rims[0] <= 1
+
+
+def test_the_class_of_a_loose_flood_needs_no_comparison_of_its_pairs(spark, rims):
+    rows = [doc(number, edited(numbered(0, 150), number, min(number, 3))) for number in range(500)]
+    rows += [doc(500 + number, edited(numbered(0, 150), -number, 5)) for number in range(1, 20)]
+    found = collect(find_near_copies(frame(spark, rows), block_sets=32, count_links=False))
+    expected = [(own, class_id, size) for own, class_id, _, size in classes_by_hand(rows)]
+    assert sorted((row["doc_id"], row["class_id"], row["class_size"]) for row in found) == expected
+    assert rims[0] <= 1
+
+
+def test_the_weakest_link_of_a_remote_set_is_found_as_often_as_promised():
+    forest, pairs = Forest(recall=0.99, trees=16), 4000
+    own = np.flatnonzero(forest.is_remote(np.arange(101), 100))[0]
+    shingles = np.random.default_rng(0).integers(0, 2**64, (pairs, 100), np.uint64)
+    roots, minima = [], []
+    # The partner lacks a fifth of the set, all of it taken from the set's own shingles.
+    for first in (0, 20):
+        part, starts = shingles[:, first:].ravel(), np.arange(pairs) * (100 - first)
+        roots.append(forest.labels(part, starts) >> forest.bits_below(forest.root_depth))
+        minima.append(forest.minima(part, starts, np.tile(np.arange(first, 100) < own, pairs)))
+    assert np.equal(*minima).mean() == pytest.approx((own - 20) / own, abs=0.01)
+    assert (np.equal(*roots).any(axis=1) & np.equal(*minima).any(axis=1)).mean() >= 0.985
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     text = prose(1, 200)
     rows = [doc(5, edited(text, 1, 1)), doc(3, text), doc(3, text), doc(4, prose(2, 200))]
