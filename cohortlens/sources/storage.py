@@ -28,6 +28,7 @@ from cohortlens.session import concurrently, shared_folder
 
 _MARKER = re.compile(r"_(\d+)\.(replace|append|merge)\.(.*)")
 _FOLDER = re.compile(r"commit=(\d+)")
+_KEYS = "_keys."
 
 
 class Location:
@@ -212,12 +213,21 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, tag: str = "done") -> None:
         """Store ``rows``, which have distinct keys, in place of the older rows with those keys."""
+        marker = self.history.location / (_KEYS + ".".join(self.keys))
+        if not marker.exists():
+            marker.write_bytes(b"")
         self.append(rows, tag)
 
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The current rows with the keys of ``wanted``. Only their versions are ranked."""
+        versions = super()._scan(self.history.current())
+        return self._newest(versions.join(wanted, self.keys, "left_semi")).drop("commit")
+
     def _scan(self, folders: Sequence[Location]) -> DataFrame:
         versions = super()._scan(folders)
-        if len(folders) == 1:
-            return versions
+        return versions if len(folders) == 1 else self._newest(versions)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("commit")))
         return versions.withColumn("_age", age).where("_age = 1").drop("_age")
 
@@ -251,6 +261,10 @@ class Workspace:
         return concurrently(self.spark, *saves)
 
     def load(self, name: str) -> DataFrame:
+        """A table's current rows; after upserts, the newest of each key."""
+        for entry in (self / name).names():
+            if entry.startswith(_KEYS):
+                return KeyedTable(self / name, entry.removeprefix(_KEYS).split(".")).read()
         return self.table(name).read()
 
     def has(self, name: str) -> bool:

@@ -84,6 +84,17 @@ def test_reports_can_be_merged_in_batches_and_twice(
     assert_matches_sql(result, job, small_data)
 
 
+def test_a_later_batch_writes_only_its_students(spark, small_data, data_dir, output_dir):
+    merged = JOBS["merge_new_outcomes"](spark, small_data, output_dir)
+    reports = table_rows(small_data, "outcome_reports")
+    repeated = next(row for row in reports if row["placement_status"] == "Placed")
+    add_file(data_dir, "outcome_reports", [repeated])
+    JOBS["merge_new_outcomes"](spark, data_dir, output_dir)
+    workspace = Workspace(spark, output_dir)
+    assert spark.read.parquet(workspace.table("training").history.current()[-1].path).count() == 1
+    assert workspace.load("training").count() == merged.count()
+
+
 def test_a_log_upgrade_survives_a_stop_and_a_rerun(spark, small_data, output_dir, monkeypatch):
     def stop(*arguments):
         raise InterruptedError

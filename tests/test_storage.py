@@ -49,6 +49,7 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, workspace, monkey
     assert [row["step"] for row in rows_of(reopened.read(), "id")] == [0, 1, 2, 3, 3]
     assert len(reopened.history.current()) == 2
     assert reopened.has_commit("step-0")
+    assert ids(workspace.load("latest")) == [0, 1, 2, 3, 4]
 
 
 def test_appends_merge_in_tiers_and_leave_a_replacement_alone(spark, workspace, monkeypatch):
