@@ -1,5 +1,6 @@
 """What keeps disk, memory and time in bounds when models are fitted on large tables."""
 
+import pickle
 from pathlib import Path
 
 import numpy as np
@@ -10,8 +11,10 @@ from cohortlens.learning import forest
 from cohortlens.learning.blocks import BinnedSet
 from cohortlens.learning.forest import ForestFit, fit_forests
 from cohortlens.learning.training_set import Batch, TrainingSet
+from cohortlens.models.classifiers import ForestModel
 from cohortlens.operators import tasks
 from cohortlens.operators.frames import cut_lineage
+from cohortlens.session import concurrently
 
 
 def made_up_rows(count: int, width: int = 12) -> Batch:
@@ -66,3 +69,24 @@ def test_waves_are_bounded_and_do_not_change_the_trees(binned, rows, monkeypatch
     (in_waves,) = fit_forests(binned, [fit])
     assert sizes == [8, 8, 4]
     np.testing.assert_array_equal(whole.output(rows.inputs), in_waves.output(rows.inputs))
+
+
+def test_forests_fitted_side_by_side_fetch_their_subtrees_in_turn(spark, binned, monkeypatch):
+    finish, events = forest.finish_subtrees, []
+
+    def finish_and_record(*arguments):
+        events.append("start")
+        found = finish(*arguments)
+        events.append("end")
+        return found
+
+    monkeypatch.setattr(forest, "finish_subtrees", finish_and_record)
+    concurrently(spark, *[lambda: fit_forests(binned, [ForestFit(8)])] * 3)
+    assert events == ["start", "end"] * 3
+
+
+def test_a_fitted_forest_is_small_and_scores_like_its_trees(binned, rows):
+    (model,) = fit_forests(binned, [ForestFit(16)])
+    assert len(pickle.dumps(model)) < 4 * len(model.trees.left)
+    expected = ForestModel(model.trees).output(rows.inputs)
+    np.testing.assert_array_equal(model.output(rows.inputs), expected)
