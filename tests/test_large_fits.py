@@ -90,3 +90,17 @@ def test_a_fitted_forest_is_small_and_scores_like_its_trees(binned, rows):
     assert len(pickle.dumps(model)) < 4 * len(model.trees.left)
     expected = ForestModel(model.trees).output(rows.inputs)
     np.testing.assert_array_equal(model.output(rows.inputs), expected)
+
+
+def test_shallow_trees_on_many_rows_shuffle_no_rows(binned, rows, monkeypatch):
+    fit, finish, parked = ForestFit(8, 3), forest.finish_subtrees, []
+
+    def finish_and_count(binned, growths, samples):
+        parked.append(sum(growth.parked().shape[1] for growth in growths))
+        return finish(binned, growths, samples)
+
+    monkeypatch.setattr(forest, "finish_subtrees", finish_and_count)
+    by_histograms = forest.out_of_bag_errors(binned, fit, (2, 8))
+    monkeypatch.setattr(forest, "_CELL_BYTES", 10**9)
+    np.testing.assert_array_equal(by_histograms, forest.out_of_bag_errors(binned, fit, (2, 8)))
+    assert parked[0] == 0 < parked[1]
