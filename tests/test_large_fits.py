@@ -13,6 +13,7 @@ from cohortlens.learning.forest import ForestFit, fit_forests
 from cohortlens.learning.training_set import Batch, TrainingSet
 from cohortlens.models.classifiers import ForestModel
 from cohortlens.operators import tasks
+from cohortlens.operators.balance import synthesise_minority
 from cohortlens.operators.frames import cut_lineage
 from cohortlens.session import concurrently
 
@@ -104,3 +105,11 @@ def test_shallow_trees_on_many_rows_shuffle_no_rows(binned, rows, monkeypatch):
     monkeypatch.setattr(forest, "_CELL_BYTES", 10**9)
     np.testing.assert_array_equal(by_histograms, forest.out_of_bag_errors(binned, fit, (2, 8)))
     assert parked[0] == 0 < parked[1]
+
+
+def test_oversampling_broadcasts_no_vectors(spark):
+    rows = made_up_rows(300)
+    sizes = dict(enumerate(np.bincount(rows.labels).tolist()))
+    synthetic = synthesise_minority(as_table(spark, rows), sizes)
+    assert len(synthetic.collect()) == abs(sizes[0] - sizes[1]) > 0
+    assert "Broadcast" not in synthetic._jdf.queryExecution().executedPlan().toString()
