@@ -2,6 +2,7 @@
 
 import pickle
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from cohortlens.operators import tasks
 from cohortlens.operators.balance import synthesise_minority
 from cohortlens.operators.frames import cut_lineage
 from cohortlens.session import concurrently
+from cohortlens.sources.storage import Location
 
 
 def made_up_rows(count: int, width: int = 12) -> Batch:
@@ -113,3 +115,11 @@ def test_oversampling_broadcasts_no_vectors(spark):
     synthetic = synthesise_minority(as_table(spark, rows), sizes)
     assert len(synthetic.collect()) == abs(sizes[0] - sizes[1]) > 0
     assert "Broadcast" not in synthetic._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_large_file_is_written_in_pieces(spark):
+    content, location = bytes(range(256)) * 10_000, Location(spark, "model.npz")
+    location._files = files = Mock()
+    location.write_bytes(content)
+    pieces = [call.args[0] for call in files.create.return_value.write.call_args_list]
+    assert b"".join(pieces) == content and max(map(len, pieces)) <= 2**20
