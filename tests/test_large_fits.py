@@ -123,3 +123,13 @@ def test_a_large_file_is_written_in_pieces(spark):
     location.write_bytes(content)
     pieces = [call.args[0] for call in files.create.return_value.write.call_args_list]
     assert b"".join(pieces) == content and max(map(len, pieces)) <= 2**20
+
+
+def test_a_large_file_is_read_in_pieces(spark, tmp_path):
+    content, location = bytes(range(256)) * 10_000, Location(spark, tmp_path / "model.npz")
+    location.write_bytes(content)
+    stream = location._files.open(location._path)
+    watched = Mock(readNBytes=Mock(side_effect=stream.readNBytes), close=stream.close)
+    location._files = Mock(**{"open.return_value": watched})
+    assert location.read_bytes() == content
+    assert max(call.args[0] for call in watched.readNBytes.call_args_list) <= 2**20
