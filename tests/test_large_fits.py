@@ -12,6 +12,7 @@ from cohortlens.learning import forest
 from cohortlens.learning.blocks import BinnedSet
 from cohortlens.learning.forest import ForestFit, fit_forests
 from cohortlens.learning.training_set import Batch, TrainingSet
+from cohortlens.models import shapley
 from cohortlens.models.classifiers import ForestModel
 from cohortlens.operators import tasks
 from cohortlens.operators.balance import synthesise_minority
@@ -133,3 +134,26 @@ def test_a_large_file_is_read_in_pieces(spark, tmp_path):
     location._files = Mock(**{"open.return_value": watched})
     assert location.read_bytes() == content
     assert max(call.args[0] for call in watched.readNBytes.call_args_list) <= 2**20
+
+
+def test_sampled_walks_skip_inputs_that_are_already_the_students():
+    scored = []
+
+    def output(inputs: np.ndarray) -> np.ndarray:
+        scored.append(len(inputs))
+        return inputs[:, 0] * inputs[:, 1]
+
+    pool, own = np.zeros((2, 50, 20))
+    pool[:, :2], own[:, :2] = 1, 3
+    estimates = shapley.sampled_shapley(output, pool, 1.0, 42, own, np.arange(50))
+    assert sum(scored) == 100 + 2 * 50 * shapley.WALKS
+    np.testing.assert_allclose(estimates[:, :2].sum(axis=1), 8)
+
+
+def test_shallow_trees_score_a_large_batch_exactly_like_small_ones(binned, rows):
+    trees = fit_forests(binned, [ForestFit(20, 5)])[0].trees
+    inputs = rows.inputs.copy()
+    inputs[::7, -1] = np.nan
+    expected = np.concatenate([trees.total(part) for part in np.array_split(inputs, 20)])
+    for layout in (inputs, np.asfortranarray(inputs)):
+        np.testing.assert_array_equal(trees.total(layout), expected)
