@@ -12,8 +12,9 @@ from cohortlens.learning import forest
 from cohortlens.learning.blocks import BinnedSet
 from cohortlens.learning.forest import ForestFit, fit_forests
 from cohortlens.learning.training_set import Batch, TrainingSet
-from cohortlens.models import shapley
+from cohortlens.models import classifiers, shapley
 from cohortlens.models.classifiers import ForestModel
+from cohortlens.models.packed import PackedTrees
 from cohortlens.operators import tasks
 from cohortlens.operators.balance import synthesise_minority
 from cohortlens.operators.frames import cut_lineage
@@ -157,3 +158,13 @@ def test_shallow_trees_score_a_large_batch_exactly_like_small_ones(binned, rows)
     expected = np.concatenate([trees.total(part) for part in np.array_split(inputs, 20)])
     for layout in (inputs, np.asfortranarray(inputs)):
         np.testing.assert_array_equal(trees.total(layout), expected)
+
+
+def test_a_forest_is_saved_and_reloaded_without_being_unpacked(binned, rows, monkeypatch):
+    (model,) = fit_forests(binned, [ForestFit(10)])
+    monkeypatch.delattr(PackedTrees, "unpacked")
+    reloaded = classifiers.from_bytes(classifiers.to_bytes(model))
+    classifiers.check_width(reloaded, binned.width)
+    with pytest.raises(ValueError, match="beyond the data's"):
+        classifiers.check_width(reloaded, binned.width - 1)
+    np.testing.assert_array_equal(reloaded.output(rows.inputs), model.output(rows.inputs))
