@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from cohortlens.learning import forest
-from cohortlens.learning.blocks import BinnedSet
+from cohortlens.learning.blocks import BinnedSet, SearchSample
 from cohortlens.learning.forest import ForestFit, fit_forests
 from cohortlens.learning.training_set import Batch, TrainingSet
 from cohortlens.models import classifiers, shapley
@@ -168,3 +168,20 @@ def test_a_forest_is_saved_and_reloaded_without_being_unpacked(binned, rows, mon
     with pytest.raises(ValueError, match="beyond the data's"):
         classifiers.check_width(reloaded, binned.width - 1)
     np.testing.assert_array_equal(reloaded.output(rows.inputs), model.output(rows.inputs))
+
+
+def test_assessing_many_forests_holds_one_shuffle_at_a_time(spark, binned, monkeypatch):
+    before, finish, left_over = shuffle_files(spark), forest.finish_subtrees, []
+
+    def finish_and_look(*arguments):
+        found = finish(*arguments)
+        left_over.append(shuffle_files(spark) - before)
+        return found
+
+    monkeypatch.setattr(forest, "finish_subtrees", finish_and_look)
+    monkeypatch.setattr(forest, "WAVE_BYTES", 1)
+    monkeypatch.setattr(tasks, "COLLECT_BYTES", 0)
+    fits = [ForestFit(24, 6, held_out=0, row_share=share) for share in (0.5, 1.0)]
+    counts = np.array(forest.assess_forests(binned, fits, on_fitted=True))
+    assert left_over == [set(), set()]
+    np.testing.assert_array_equal(counts[:, :, :1], forest.try_forests(SearchSample(binned), fits))
