@@ -13,8 +13,10 @@ from cohortlens.learning.blocks import BinnedSet, SearchSample
 from cohortlens.learning.forest import ForestFit, fit_forests
 from cohortlens.learning.training_set import Batch, TrainingSet
 from cohortlens.models import classifiers, shapley
+from cohortlens.models import trees as tree_arrays
 from cohortlens.models.classifiers import ForestModel
 from cohortlens.models.packed import PackedTrees
+from cohortlens.models.scoring import score_inputs
 from cohortlens.operators import tasks
 from cohortlens.operators.balance import synthesise_minority
 from cohortlens.operators.frames import cut_lineage
@@ -185,3 +187,13 @@ def test_assessing_many_forests_holds_one_shuffle_at_a_time(spark, binned, monke
     counts = np.array(forest.assess_forests(binned, fits, on_fitted=True))
     assert left_over == [set(), set()]
     np.testing.assert_array_equal(counts[:, :, :1], forest.try_forests(SearchSample(binned), fits))
+
+
+def test_calibrated_forests_score_beyond_the_limit_for_unpacked_trees(binned, rows, monkeypatch):
+    members = fit_forests(binned, [ForestFit(16, held_out=fold_no) for fold_no in range(2)])
+    model = classifiers.CalibratedModel(tuple(members), np.array([[4.0, -2.0]] * 2))
+    nodes = sum(len(member.unpacked().left) for member in members)
+    monkeypatch.setattr(tree_arrays, "MOST_NODES", nodes - 1)
+    scores = score_inputs(binned.data.rows, {"forest": model}, "name").toPandas()
+    found = scores.sort_values("student_id").probability
+    np.testing.assert_array_equal(found, model.probability(rows.inputs))
