@@ -197,3 +197,15 @@ def test_calibrated_forests_score_beyond_the_limit_for_unpacked_trees(binned, ro
     scores = score_inputs(binned.data.rows, {"forest": model}, "name").toPandas()
     found = scores.sort_values("student_id").probability
     np.testing.assert_array_equal(found, model.probability(rows.inputs))
+
+
+def test_a_forest_too_large_to_fetch_is_scored_wave_by_wave(binned, rows, monkeypatch):
+    fit = ForestFit(16, forest.UNLIMITED_DEPTH, min_leaf=1)
+    (whole,) = fit_forests(binned, [fit])
+    monkeypatch.setattr(tree_arrays, "MOST_NODES", len(whole.trees.left) // 2)
+    monkeypatch.setattr(forest, "WAVE_BYTES", 1)
+    monkeypatch.setattr(forest, "WAVE_TREES", 8)
+    scores, seconds = forest.score_while_growing(binned, fit, binned.data.rows)
+    found = scores.toPandas().sort_values("student_id").probability
+    np.testing.assert_allclose(found, whole.probability(rows.inputs), rtol=0, atol=1e-14)
+    assert seconds > 0
