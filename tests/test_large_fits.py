@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cohortlens.learning import forest
+from cohortlens.learning import forest, splits
 from cohortlens.learning.blocks import BinnedSet, SearchSample
 from cohortlens.learning.forest import ForestFit, fit_forests
 from cohortlens.learning.training_set import Batch, TrainingSet
@@ -209,3 +209,15 @@ def test_a_forest_too_large_to_fetch_is_scored_wave_by_wave(binned, rows, monkey
     found = scores.toPandas().sort_values("student_id").probability
     np.testing.assert_allclose(found, whole.probability(rows.inputs), rtol=0, atol=1e-14)
     assert seconds > 0
+
+
+@pytest.mark.parametrize("node_count", [1, 9, 700])
+def test_sums_over_joint_columns_equal_those_row_by_row(rows, node_count):
+    chance, bins = np.random.default_rng(2), (4 * rows.inputs).astype(np.uint8)
+    nodes = chance.integers(node_count + 2, size=(2, len(bins)))
+    signal, size = chance.integers(-512, 513, nodes.shape), chance.integers(257, size=nodes.shape)
+    by_columns = splits.ColumnSample(bins.T.copy(), nodes, signal, size)
+    flat = (each.ravel() for each in (nodes, signal, size))
+    by_rows = splits.Sample(bins, np.tile(np.arange(len(bins)), 2), *flat)
+    opened, tried = 1 + np.arange(node_count), np.tile(chance.permutation(12)[:10], (node_count, 1))
+    np.testing.assert_array_equal(by_columns.at(opened).sums(tried), by_rows.at(opened).sums(tried))
