@@ -1,6 +1,7 @@
 """What keeps disk, memory and time in bounds when models are fitted on large tables."""
 
 import pickle
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -221,3 +222,16 @@ def test_sums_over_joint_columns_equal_those_row_by_row(rows, node_count):
     by_rows = splits.Sample(bins, np.tile(np.arange(len(bins)), 2), *flat)
     opened, tried = 1 + np.arange(node_count), np.tile(chance.permutation(12)[:10], (node_count, 1))
     np.testing.assert_array_equal(by_columns.at(opened).sums(tried), by_rows.at(opened).sums(tried))
+
+
+def test_rows_of_a_large_block_walk_only_the_lower_levels(binned, monkeypatch):
+    fit, block = ForestFit(8, 9), SearchSample(binned).block
+    trees = replace(fit_forests(binned, [fit])[0], edges=None).trees
+    plan = forest.ForestPlan.of(binned, fit)
+    at_roots = plan.sample(np.arange(8), block)
+    expected = trees.descend(block.inputs, at_roots.rows, at_roots.nodes, 9)
+    descend = Mock(side_effect=trees.descend)
+    monkeypatch.setattr(tree_arrays.Trees, "descend", descend)
+    sample = plan.sample(np.arange(8), block, block.inputs.T.copy(), trees)
+    np.testing.assert_array_equal(sample.nodes, expected)
+    assert descend.call_args.args[-1] == 3
