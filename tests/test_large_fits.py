@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cohortlens.learning import forest, splits
+from cohortlens.learning import ablation, forest, splits
 from cohortlens.learning.blocks import BinnedSet, SearchSample
 from cohortlens.learning.forest import ForestFit, fit_forests
 from cohortlens.learning.training_set import Batch, TrainingSet
@@ -100,6 +100,26 @@ def test_a_fitted_forest_is_small_and_scores_like_its_trees(binned, rows):
     np.testing.assert_array_equal(model.output(rows.inputs), expected)
 
 
+@pytest.mark.parametrize("subset", ["log2", "0.5"])
+def test_refits_that_share_their_nodes_equal_separate_fits(binned, subset):
+    fit = ForestFit(9, 8, min_leaf=5, input_subset=subset, held_out=2)
+    fits = [fit, *(replace(fit, without_input=number) for number in range(binned.width))]
+    separate = np.reshape(forest.try_forests(SearchSample(binned), fits), (-1, 4))
+    np.testing.assert_array_equal(ablation.assess_without_each_input(binned, fit), separate)
+
+
+def test_refits_regrow_only_what_a_missing_input_changes(binned, monkeypatch):
+    grow, regrown = ablation.grow_wave, []
+
+    def grow_and_count(binned, wave):
+        regrown.extend(run.tree_count() for run in wave if run.without is not None)
+        return grow(binned, wave)
+
+    monkeypatch.setattr(ablation, "grow_wave", grow_and_count)
+    ablation.assess_without_each_input(binned, ForestFit(8, 3, held_out=2))
+    assert 0 < sum(regrown) < 8 * binned.width / 2
+
+
 def test_shallow_trees_on_many_rows_shuffle_no_rows(binned, rows, monkeypatch):
     fit, finish, parked = ForestFit(8, 3), forest.finish_subtrees, []
 
