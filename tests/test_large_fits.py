@@ -220,6 +220,15 @@ def test_calibrated_forests_score_beyond_the_limit_for_unpacked_trees(binned, ro
     np.testing.assert_array_equal(found, model.probability(rows.inputs))
 
 
+def test_a_forest_that_was_inspected_still_ships_packed(binned, rows):
+    (model,) = fit_forests(binned, [ForestFit(16)])
+    nodes = len(model.trees.left)
+    shipped = pickle.dumps(model)
+    assert len(shipped) < 4 * nodes
+    arrived = pickle.loads(shipped)
+    np.testing.assert_array_equal(arrived.output(rows.inputs), model.output(rows.inputs))
+
+
 def test_a_forest_too_large_to_fetch_is_scored_wave_by_wave(binned, rows, monkeypatch):
     fit = ForestFit(16, forest.UNLIMITED_DEPTH, min_leaf=1)
     (whole,) = fit_forests(binned, [fit])
