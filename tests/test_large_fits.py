@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cohortlens.learning import ablation, forest, splits
+from cohortlens.learning import ablation, forest, splits, subtrees
 from cohortlens.learning.blocks import BinnedSet, SearchSample
 from cohortlens.learning.forest import ForestFit, fit_forests
 from cohortlens.learning.training_set import Batch, TrainingSet
@@ -18,7 +18,7 @@ from cohortlens.models import trees as tree_arrays
 from cohortlens.models.classifiers import ForestModel
 from cohortlens.models.packed import PackedTrees
 from cohortlens.models.scoring import score_inputs
-from cohortlens.operators import tasks
+from cohortlens.operators import frames, tasks
 from cohortlens.operators.balance import synthesise_minority
 from cohortlens.operators.frames import cut_lineage
 from cohortlens.session import concurrently
@@ -51,10 +51,14 @@ def binned(spark, rows):
         yield binned
 
 
-def shuffle_files(spark) -> set[str]:
+def shuffle_paths(spark) -> list[Path]:
     folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     paths = (Path(folder.getPath()) for folder in folders.localDirs())
-    return {file.name for path in paths for file in path.glob("*/shuffle_*.data")}
+    return [file for path in paths for file in path.glob("*/shuffle_*.data")]
+
+
+def shuffle_files(spark) -> set[str]:
+    return {file.name for file in shuffle_paths(spark)}
 
 
 def test_a_forest_leaves_no_shuffle_files_behind(spark, binned):
@@ -210,6 +214,35 @@ def test_assessing_many_forests_holds_one_shuffle_at_a_time(spark, binned, monke
     np.testing.assert_array_equal(counts[:, :, :1], forest.try_forests(SearchSample(binned), fits))
 
 
+def test_more_trees_do_not_make_a_larger_shuffle(binned, rows, monkeypatch):
+    fit, release, shuffled = ForestFit(64, 8, min_leaf=5), frames.release_shuffles, []
+    (whole,) = fit_forests(binned, [fit])
+    before = shuffle_files(binned.data.spark)
+
+    def measure_and_release(fetched):
+        files = shuffle_paths(binned.data.spark)
+        shuffled.append(sum(file.stat().st_size for file in files if file.name not in before))
+        release(fetched)
+
+    monkeypatch.setattr(frames, "release_shuffles", measure_and_release)
+    monkeypatch.setattr(subtrees, "SHUFFLE_ROWS_PER_CORE", 1, raising=False)
+    (in_portions,) = fit_forests(binned, [fit])
+    table_bytes = len(rows.keys) * subtrees.RowLayout.of(binned).row_bytes
+    assert 0 < max(shuffled) < 10 * table_bytes
+    np.testing.assert_array_equal(in_portions.output(rows.inputs), whole.output(rows.inputs))
+
+
+def test_forests_assessed_side_by_side_keep_their_own_rows_and_order(binned, monkeypatch):
+    shares = (0.0001, 0.2, 1.0)
+    fits = [ForestFit(4, 7, held_out=no, row_share=share) for no, share in enumerate(shares)]
+    monkeypatch.setattr(forest, "NODES_AT_ONCE", 1)
+    counts = np.array(forest.assess_forests(binned, fits, on_fitted=True))
+    sample = SearchSample(binned)
+    np.testing.assert_array_equal(counts[:, :, :1], forest.try_forests(sample, fits))
+    sizes = [fit.fitted_rows(sample.block).sum() for fit in fits]
+    assert counts[:, 0, 1].sum(axis=1).tolist() == sizes
+
+
 def test_calibrated_forests_score_beyond_the_limit_for_unpacked_trees(binned, rows, monkeypatch):
     members = fit_forests(binned, [ForestFit(16, held_out=fold_no) for fold_no in range(2)])
     model = classifiers.CalibratedModel(tuple(members), np.array([[4.0, -2.0]] * 2))
