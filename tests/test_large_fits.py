@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cohortlens.learning import ablation, forest, splits, subtrees
+from cohortlens.learning import ablation, boosting, forest, splits, subtrees
 from cohortlens.learning.blocks import BinnedSet, SearchSample
+from cohortlens.learning.boosting import BoostedFit, fit_boosted
 from cohortlens.learning.forest import ForestFit, fit_forests
 from cohortlens.learning.training_set import Batch, TrainingSet
 from cohortlens.models import classifiers, shapley
@@ -197,6 +198,51 @@ def test_a_forest_is_saved_and_reloaded_without_being_unpacked(binned, rows, mon
     np.testing.assert_array_equal(reloaded.output(rows.inputs), model.output(rows.inputs))
 
 
+def test_a_boosting_pass_fetches_less_than_half_its_histograms_size(binned, monkeypatch):
+    frame, fetched = type(binned.rows), []
+    to_arrow = frame.toArrow
+
+    def fetch_and_measure(partials):
+        table = to_arrow(partials)
+        doubles = sum(np.prod(shape) for shape in table["shape"].to_pylist())
+        fetched.append(table.nbytes / (8 * doubles))
+        return table
+
+    monkeypatch.setattr(frame, "toArrow", fetch_and_measure)
+    fit_boosted(binned, [BoostedFit(trees=2, max_depth=3)])
+    assert len(fetched) == 4 and max(fetched) < 0.5
+
+
+def test_boosting_frees_its_superseded_checkpoints(spark, binned, monkeypatch):
+    folder, made = Location(spark, spark.sparkContext.getCheckpointDir()), set()
+
+    def cut_and_record(chunks):
+        before, computed = set(folder.names()), cut_lineage(chunks)
+        made.update(set(folder.names()) - before)
+        return computed
+
+    monkeypatch.setattr(boosting, "cut_lineage", cut_and_record)
+    monkeypatch.setattr(boosting, "REFRESH_AFTER", 1)
+    fit_boosted(binned, [BoostedFit(trees=16, max_depth=1)])
+    assert len(made) == 15 and len(made & set(folder.names())) < 10
+
+
+@pytest.mark.parametrize("collect_bytes", [0, 2**20])
+def test_sums_lose_nothing_by_travelling_in_narrow_types(spark, monkeypatch, collect_bytes):
+    limits = [[0, sign * (2**bits - 1), sign * 2**bits] for bits in (7, 15, 31) for sign in (1, -1)]
+    others = [[127, -127], [2**31 - 1], [3, 0.1], [1, np.nan], [-np.inf, 0], [0, 0], [], 5]
+    arrays = [*map(np.array, limits + others), np.arange(15.0).reshape(3, 5).T]
+
+    def measure(batches):
+        list(batches)
+        return enumerate(arrays)
+
+    monkeypatch.setattr(tasks, "COLLECT_BYTES", collect_bytes)
+    totals = tasks.sum_over_partitions(spark.range(0, 2, 1, 2), measure, 2, 1000)
+    for key, array in enumerate(arrays):
+        np.testing.assert_array_equal(totals[key], 2.0 * array, strict=True)
+
+
 def test_assessing_many_forests_holds_one_shuffle_at_a_time(spark, binned, monkeypatch):
     before, finish, left_over = shuffle_files(spark), forest.finish_subtrees, []
 
